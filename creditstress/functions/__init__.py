@@ -11,6 +11,8 @@ from creditstress.functions.numeric import (
     r4,
     ratio,
     safe_ratio,
+    scaled,
+    unscaled,
 )
 from creditstress.functions.scoring import (
     base_pd,

@@ -4,8 +4,8 @@ Spark's ``round`` on a double rounds half-up from the value's decimal string
 form, so ``r2``/``r4`` give the same answer on every engine that prints the
 shortest decimal form. Sums of doubles, however, depend on the order in which
 partitions are combined; ``exact_sum`` sums values that are already rounded to
-a fixed number of places as decimals, so a total never changes with the
-partitioning.
+a fixed number of places as integer units (cents for money), so a total never
+changes with the partitioning.
 """
 
 from __future__ import annotations
@@ -38,17 +38,28 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, places: int =
     return F.round(ratio(numerator, denominator), places)
 
 
+def scaled(c: Column | str, places: int) -> Column:
+    """A value rounded to ``places`` decimals as an integer count of 10**-places units.
+
+    Exact for values already rounded to ``places`` (and below 2**53 units), so
+    sums of it are exact and independent of the order rows are combined in.
+    """
+    return F.round(_col(c) * F.lit(float(10**places))).cast("long")
+
+
+def unscaled(c: Column | str, places: int) -> Column:
+    """Back from integer units to a double."""
+    return _col(c).cast("double") / F.lit(float(10**places))
+
+
 def exact_sum(c: Column | str, places: int) -> Column:
     """Sum of values rounded to ``places`` decimals, computed exactly, as a double.
 
     Ignores nulls; null when every value is null.
     """
-    return F.sum(_col(c).cast(f"decimal(18,{places})")).cast("double")
+    return unscaled(F.sum(scaled(c, places)), places)
 
 
 def exact_avg(c: Column | str, places: int) -> Column:
     """Mean of non-null values with an exact (partition-independent) sum."""
-    return F.try_divide(
-        F.sum(_col(c).cast(f"decimal(18,{places})")).cast("double"),
-        F.count(_col(c)).cast("double"),
-    )
+    return F.try_divide(exact_sum(c, places), F.count(_col(c)).cast("double"))

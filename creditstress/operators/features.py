@@ -27,13 +27,13 @@ APPLICATION_RENAMES = (
 
 # History column -> value used when a borrower has no history or it is null.
 HISTORY_DEFAULTS = (
-    ("total_installments", F.lit(0).cast("long")),
-    ("late_payment_count", F.lit(0).cast("long")),
-    ("default_event_count", F.lit(0).cast("long")),
-    ("avg_days_past_due", F.lit(0.0)),
-    ("max_days_past_due", F.lit(0)),
-    ("late_payment_ratio", F.lit(0.0)),
-    ("repayment_completion_ratio", F.lit(1.0)),
+    ("total_installments", 0, "long"),
+    ("late_payment_count", 0, "long"),
+    ("default_event_count", 0, "long"),
+    ("avg_days_past_due", 0.0, "double"),
+    ("max_days_past_due", 0, "int"),
+    ("late_payment_ratio", 0.0, "double"),
+    ("repayment_completion_ratio", 1.0, "double"),
 )
 
 
@@ -49,9 +49,11 @@ def attach_history(apps: DataFrame, history: DataFrame) -> DataFrame:
     completion ratio of 1); repayments without an application are dropped.
     The history has one row per borrower, so the join never multiplies rows.
     """
-    hist = history.select("customer_id", *[name for name, _ in HISTORY_DEFAULTS])
+    hist = history.select("customer_id", *[name for name, _, _ in HISTORY_DEFAULTS])
     joined = apps.join(hist, "customer_id", "left")
-    return joined.withColumns({name: F.coalesce(F.col(name), default) for name, default in HISTORY_DEFAULTS})
+    return joined.withColumns(
+        {name: F.coalesce(F.col(name), F.lit(value).cast(dtype)) for name, value, dtype in HISTORY_DEFAULTS}
+    )
 
 
 def score(features: DataFrame, policy: ScoringPolicy = DEFAULT_SCORING) -> DataFrame:

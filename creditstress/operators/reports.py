@@ -10,8 +10,9 @@ All grouped reports are one summary (``summarize``) with named measures:
 * ``rate``      -- loss / exposure, rounded to 4 places; null for zero exposure
 * ``max_loss``  -- largest expected loss, rounded to 2 places
 
-Sums of PD, LGD and loss are exact decimal sums of the already-rounded row
-values, so a report never changes with the number of partitions.
+Sums of PD, LGD and loss are exact integer sums of the already-rounded row
+values (in units of 10**-4 or cents), so a report never changes with the
+number of partitions and the aggregation stays on Spark's fast hash path.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditstress.functions.numeric import r2, r4
+from creditstress.functions.numeric import r2, r4, scaled, unscaled
 from creditstress.policy import DEFAULT_REPORTS, ReportPolicy
 
 
@@ -27,22 +28,22 @@ def _measure_aggs() -> dict[str, Column]:
     return {
         "_rows": F.count(F.lit(1)),
         "_exposure": F.sum("ead").cast("long"),
-        "_pd_sum": F.sum(F.col("stressed_pd").cast("decimal(18,4)")),
+        "_pd_sum": F.sum(scaled("stressed_pd", 4)),
         "_pd_n": F.count("stressed_pd"),
-        "_lgd_sum": F.sum(F.col("stressed_lgd").cast("decimal(18,4)")),
+        "_lgd_sum": F.sum(scaled("stressed_lgd", 4)),
         "_lgd_n": F.count("stressed_lgd"),
-        "_loss": F.sum(F.col("expected_loss").cast("decimal(18,2)")),
+        "_loss": F.sum(scaled("expected_loss", 2)),
         "_max_loss": F.max("expected_loss"),
     }
 
 
 def _measure_exprs() -> dict[str, Column]:
-    loss = F.col("_loss").cast("double")
+    loss = unscaled("_loss", 2)
     return {
         "rows": F.col("_rows"),
         "exposure": F.col("_exposure"),
-        "mean_pd": r4(F.try_divide(F.col("_pd_sum").cast("double"), F.col("_pd_n").cast("double"))),
-        "mean_lgd": r4(F.try_divide(F.col("_lgd_sum").cast("double"), F.col("_lgd_n").cast("double"))),
+        "mean_pd": r4(F.try_divide(unscaled("_pd_sum", 4), F.col("_pd_n").cast("double"))),
+        "mean_lgd": r4(F.try_divide(unscaled("_lgd_sum", 4), F.col("_lgd_n").cast("double"))),
         "loss": r2(loss),
         "rate": r4(F.try_divide(loss, F.col("_exposure").cast("double"))),
         "max_loss": r2(F.col("_max_loss")),
@@ -318,7 +319,7 @@ def stress_totals_reconciliation(results: DataFrame) -> DataFrame:
     sub = results.groupBy("scenario_name", "risk_segment", "risk_action").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("ead").cast("long").alias("_ead"),
-        F.sum(F.col("expected_loss").cast("decimal(18,2)")).alias("_loss"),
+        F.sum(scaled("expected_loss", 2)).alias("_loss"),
     )
     seg = sub.groupBy("scenario_name", "risk_segment").agg(
         F.sum("_ead").alias("_ead"), F.sum("_loss").alias("_loss")
@@ -329,9 +330,7 @@ def stress_totals_reconciliation(results: DataFrame) -> DataFrame:
 
     def roll(df: DataFrame, prefix: str) -> DataFrame:
         return df.groupBy("scenario_name").agg(
-            F.sum(F.coalesce(r2(F.col("_loss").cast("double")), F.lit(0.0)).cast("decimal(18,2)")).alias(
-                f"{prefix}_loss"
-            ),
+            F.sum(F.coalesce(F.col("_loss"), F.lit(0))).alias(f"{prefix}_loss"),
             F.sum(F.coalesce("_ead", F.lit(0))).cast("long").alias(f"{prefix}_exposure"),
             F.count(F.lit(1)).alias(f"{prefix}_groups"),
         )
@@ -341,9 +340,9 @@ def stress_totals_reconciliation(results: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_ead"), F.lit(0)).cast("long").alias("total_exposure"),
     )
     out = total.join(roll(seg, "segment"), "scenario_name").join(roll(act, "action"), "scenario_name")
-    tl = r2(F.col("total_loss").cast("double"))
-    sl = r2(F.col("segment_loss").cast("double"))
-    al = r2(F.col("action_loss").cast("double"))
+    tl = r2(unscaled("total_loss", 2))
+    sl = r2(unscaled("segment_loss", 2))
+    al = r2(unscaled("action_loss", 2))
     balanced = (
         (F.abs(tl - sl) <= 0.01 * F.col("segment_groups") + 1e-9)
         & (F.abs(tl - al) <= 0.01 * F.col("action_groups") + 1e-9)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditstress.functions.numeric import exact_sum
 from creditstress.operators import reports as rpt
 from creditstress.operators.history import loan_repayment_history as _loan_history
 from creditstress.operators.history import repayment_history as _history
@@ -177,7 +178,7 @@ def customer_scenario_pivot(spark: SparkSession, root: str) -> DataFrame:
     losses = _reference_losses(spark, root)
     return losses.groupBy("customer_id").agg(
         *[
-            F.round(F.sum(F.col(f"{n}_el").cast("decimal(18,2)")).cast("double"), 2).alias(f"{n}_el")
+            F.round(exact_sum(f"{n}_el", 2), 2).alias(f"{n}_el")
             for n in DEFAULT_REPORTS.reference_scenarios
         ]
     )

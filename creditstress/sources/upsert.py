@@ -1,0 +1,68 @@
+"""Keyed upserts into a Parquet table split into hash buckets.
+
+Rows are placed in ``bucket = pmod(xxhash64(keys), buckets)`` partitions. An
+upsert rewrites only the buckets that hold incoming keys (dynamic partition
+overwrite), so the cost of a small change does not grow with the table. The
+merged content is checkpointed to the session's reliable checkpoint folder
+before it is written back, which detaches it from the files being replaced.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditstress.workspace import checkpoint_dir
+
+BUCKET = "bucket"
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write ``df`` bucketed by ``keys``, replacing only the buckets it contains."""
+    (
+        df.withColumn(BUCKET, bucket_of(keys, buckets))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def upsert(
+    incoming: DataFrame,
+    path: str,
+    keys: list[str],
+    buckets: int,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Merge ``incoming`` into the bucketed table at ``path``.
+
+    ``resolve(stored, incoming)`` returns the rows to keep for the touched
+    buckets; ``stored`` holds the current rows of those buckets only.
+    """
+    spark = incoming.sparkSession
+    checkpoint_dir(spark)
+    tagged = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path)
+        touched = tagged.select(BUCKET).distinct()
+        current = stored.join(touched, BUCKET, "left_semi").drop(BUCKET)
+    else:
+        current = incoming.limit(0)
+    merged = resolve(current, incoming.select(*current.columns)).checkpoint(eager=True)
+    write_buckets(merged, path, keys, buckets)

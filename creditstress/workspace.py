@@ -8,6 +8,7 @@ cluster. Job outputs default to a folder beside it unless a caller names one.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -15,22 +16,32 @@ OUTPUT_ROOT_CONF = "creditstress.output.root"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder.
+
+    Uses ``spark.checkpoint.dir``. When it is unset and the session runs in
+    local mode (one machine, so a local folder is shared by every task), a
+    fresh scratch folder is created; on a cluster an unset folder is an error.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a folder shared by all executors"
+            )
+        path = tempfile.mkdtemp(prefix="creditstress-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir() or path
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``creditstress.output.root`` or the checkpoint folder."""
+    """Root folder for job outputs: ``creditstress.output.root``, else beside the checkpoints."""
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
-    return root.rstrip("/") if root else checkpoint_dir(spark).rstrip("/") + "/creditstress"
+    if root:
+        return root.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/creditstress-output"
 
 
 def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
