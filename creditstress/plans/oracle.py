@@ -566,6 +566,22 @@ UNION ALL SELECT 'vw_scenario_comparison', COUNT(DISTINCT scenario_name) FROM st
 UNION ALL SELECT 'vw_risk_action_summary', COUNT(*) FROM (SELECT DISTINCT scenario_name, risk_action FROM stress)"""
 
 
+REPAYMENTS_LANDING_SQL = """
+SELECT repayment_id, customer_id, loan_id, installment_no, due_date, paid_date, scheduled_amount, paid_amount,
+       days_past_due, is_late_payment, is_default_event, received_at
+FROM repayments"""
+
+DEFAULT_EVENT_ALERTS_SQL = """
+SELECT DISTINCT repayment_id, customer_id, loan_id, installment_no, due_date, paid_date, scheduled_amount,
+       paid_amount, days_past_due, is_late_payment, is_default_event, received_at
+FROM repayments WHERE is_default_event = 1"""
+
+DAILY_LEDGER_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_day, COUNT(*) AS row_count,
+       CAST(SUM(is_late_payment) AS BIGINT) AS late_count, CAST(SUM(is_default_event) AS BIGINT) AS default_count
+FROM repayments GROUP BY 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -621,4 +637,10 @@ def oracle_queries() -> dict[str, str]:
         "stage_inputs": STAGE_INPUTS_SQL,
         "write_results_by_scenario": WRITE_RESULTS_BY_SCENARIO_SQL,
         "reporting_views": REPORTING_VIEWS_SQL,
+        "repayments_landing_stream": REPAYMENTS_LANDING_SQL,
+        "repayment_history_stream": REPAYMENT_HISTORY_SQL,
+        "default_event_alerts_stream": DEFAULT_EVENT_ALERTS_SQL,
+        "daily_ledger_counts_stream": DAILY_LEDGER_COUNTS_SQL,
+        "upsert_staged_repayments": LATEST_REPAYMENT_RECORDS_SQL,
+        "incremental_customer_features": CUSTOMER_CREDIT_FEATURES_SQL,
     }
