@@ -17,7 +17,8 @@ def loan_key_prefix(customer_id: Column | str = "customer_id") -> Column:
 
     ``format_string`` pads without truncating, unlike ``lpad``.
     """
-    return F.format_string("L%05d_", _col(customer_id).cast("long"))
+    cid = _col(customer_id).cast("long")
+    return F.when(cid.isNotNull(), F.format_string("L%05d_", cid))
 
 
 def loan_key(customer_id: Column | str = "customer_id", loan_index: Column | str = "loan_index") -> Column:

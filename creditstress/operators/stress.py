@@ -45,7 +45,7 @@ def _empty_pairs(features: DataFrame) -> DataFrame:
 def _grid_pairs(features: DataFrame, scenarios: DataFrame, buckets: int) -> DataFrame:
     fb = features.withColumn("_fb", F.pmod(F.xxhash64(*features.columns), F.lit(buckets)))
     sb = scenarios.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("long").alias("_fb")
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("_fb")
     )
     return fb.join(sb, "_fb").drop("_fb")
 

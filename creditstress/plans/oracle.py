@@ -123,6 +123,12 @@ CUSTOMER_CREDIT_FEATURES_SQL = f"WITH {_features_ctes()}\nSELECT {FEATURE_COLUMN
 
 STRESS_TEST_RESULTS_SQL = f"WITH {_stress_ctes()}\nSELECT {STRESS_COLUMNS_SQL} FROM stress"
 
+CUSTOMER_FEATURES_DEDUPLICATED_SQL = f"""WITH current_ledger AS (
+    SELECT * FROM repayments
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY repayment_id ORDER BY received_at DESC NULLS LAST) = 1),
+{_features_ctes(ledger="current_ledger")}
+SELECT {FEATURE_COLUMNS_SQL} FROM features"""
+
 STRESS_WITH_ADDON_MAP_SQL = (
     "WITH "
     + _stress_ctes(
@@ -589,6 +595,7 @@ def oracle_queries() -> dict[str, str]:
         "loan_repayment_history": LOAN_REPAYMENT_HISTORY_SQL,
         "customer_credit_features": CUSTOMER_CREDIT_FEATURES_SQL,
         "stress_test_results": STRESS_TEST_RESULTS_SQL,
+        "customer_features_deduplicated": CUSTOMER_FEATURES_DEDUPLICATED_SQL,
         "stress_with_addon_map": STRESS_WITH_ADDON_MAP_SQL,
         "portfolio_stress_summary": PORTFOLIO_STRESS_SUMMARY_SQL,
         "credit_stress_end_to_end": PORTFOLIO_STRESS_SUMMARY_SQL,

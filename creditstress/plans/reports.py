@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from creditstress.functions.numeric import exact_sum
 from creditstress.operators import reports as rpt
+from creditstress.operators.features import customer_credit_features as score_features
+from creditstress.operators.ledger import latest_records
 from creditstress.operators.history import loan_repayment_history as _loan_history
 from creditstress.operators.history import repayment_history as _history
 from creditstress.operators.stress import scenario_losses
@@ -42,6 +44,16 @@ def customer_credit_features(spark: SparkSession, root: str, output_dir: str | N
     return spark.read.parquet(path)
 
 
+def customer_features_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Score every application against the current version of each repayment record.
+
+    Re-deliveries and superseded corrections are dropped first, so a record
+    delivered twice counts once in the borrower's history.
+    """
+    current = latest_records(table(spark, root, "repayments"))
+    return score_features(table(spark, root, "applications"), current)
+
+
 def stress_test_results(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Stress every scored borrower under every scenario.
 
