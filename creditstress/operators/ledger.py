@@ -39,11 +39,13 @@ def installment_schedule(loans: DataFrame) -> DataFrame:
     """Installments of every loan with consecutive ``repayment_id`` in
     (customer, loan index, installment) order.
 
-    Range partitioning on the full composite key splits a borrower with many
-    loans across tasks.
+    Repeated loan keys with different start dates are ordered by due date, so
+    ids are reproducible. Range partitioning on the full composite key splits
+    a borrower with many loans across tasks.
     """
     rows = schedule_rows(loans)
-    numbered = consecutive_ids(rows, ["customer_id", "loan_index", "installment_no"], "repayment_id")
+    order = ["customer_id", "loan_index", "installment_no", "due_date"]
+    numbered = consecutive_ids(rows, order, "repayment_id")
     return numbered.select("repayment_id", "customer_id", "loan_id", "installment_no", "due_date")
 
 

@@ -125,7 +125,10 @@ STRESS_TEST_RESULTS_SQL = f"WITH {_stress_ctes()}\nSELECT {STRESS_COLUMNS_SQL} F
 
 CUSTOMER_FEATURES_DEDUPLICATED_SQL = f"""WITH current_ledger AS (
     SELECT * FROM repayments
-    QUALIFY ROW_NUMBER() OVER (PARTITION BY repayment_id ORDER BY received_at DESC NULLS LAST) = 1),
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY repayment_id ORDER BY received_at DESC NULLS LAST,
+        customer_id NULLS FIRST, loan_id NULLS FIRST, installment_no NULLS FIRST, due_date NULLS FIRST,
+        paid_date NULLS FIRST, scheduled_amount NULLS FIRST, paid_amount NULLS FIRST, days_past_due NULLS FIRST,
+        is_late_payment NULLS FIRST, is_default_event NULLS FIRST) = 1),
 {_features_ctes(ledger="current_ledger")}
 SELECT {FEATURE_COLUMNS_SQL} FROM features"""
 
@@ -479,7 +482,8 @@ WITH s AS (
   WHERE l.installments >= 1)"""
 
 INSTALLMENT_SCHEDULE_SQL = _SCHEDULE + """
-SELECT ROW_NUMBER() OVER (ORDER BY customer_id, loan_index, installment_no) AS repayment_id,
+SELECT ROW_NUMBER() OVER (ORDER BY customer_id NULLS FIRST, loan_index NULLS FIRST, installment_no,
+                          due_date NULLS FIRST) AS repayment_id,
        customer_id, loan_id, installment_no, due_date
 FROM s"""
 

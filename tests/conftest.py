@@ -45,3 +45,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")

@@ -37,11 +37,10 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = job(name)(spark, sf001)
+def check(spark, root, name):
+    df = job(name)(spark, root)
     got = df.collect()
-    cols, want = duckdb_rows(sf001, oracle_queries()[name])
+    cols, want = duckdb_rows(root, oracle_queries()[name])
     assert list(df.columns) == cols
     assert same_multiset(got, want), first_difference(got, want)
     if name in ORDERED:
@@ -49,3 +48,13 @@ def test_job_matches_reference_sql(spark, sf001, name):
         assert [tuple(r[i] for i in idx) for r in normalise(got)] == [
             tuple(r[i] for i in idx) for r in normalise(want)
         ]
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_job_matches_reference_sql(spark, sf001, name):
+    check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    check(spark, odd, name)
