@@ -41,12 +41,53 @@ def _weighted_loss(el: Column) -> Column:
     return scaled(el, 2) * F.col("_n")
 
 
+def _grid_curve(combos: DataFrame, points: Column, lgd_addon: float) -> DataFrame:
+    """Portfolio loss per grid point (hundredths of a multiplier); point 0 is the baseline."""
+    grid = combos.select("*", F.explode(points).alias("_k"))
+    m = F.col("_k").cast("double") / F.lit(100.0)
+    el_m = scoring.expected_loss(
+        F.round(_capped(F.col("base_pd") * m), 4), F.round(F.col("lgd") + F.lit(lgd_addon), 4), F.col("ead")
+    )
+    el_base = scoring.expected_loss(F.round(_capped(F.col("base_pd")), 4), F.round(F.col("lgd"), 4), F.col("ead"))
+    el = F.when(F.col("_k") == 0, el_base).otherwise(el_m)
+    return grid.groupBy("_k").agg(unscaled(F.coalesce(F.sum(_weighted_loss(el)), F.lit(0)), 2).alias("_el"))
+
+
+def _first_hit(curve: DataFrame, severity: float) -> DataFrame:
+    """Target loss and the first grid point at or above it (one row)."""
+    summary = curve.agg(
+        F.max(F.when(F.col("_k") == 0, F.col("_el"))).alias("_base"),
+        F.collect_list(F.when(F.col("_k") > 0, F.struct("_k", "_el"))).alias("_curve"),
+    )
+    target = F.round(F.lit(severity) * F.coalesce(F.col("_base"), F.lit(0.0)), 2)
+    return summary.select(
+        target.alias("target_expected_loss"),
+        F.array_min(F.filter("_curve", lambda p: p["_el"] >= target)).alias("_hit"),
+    )
+
+
+def _monotone(combos: DataFrame, lgd_addon: float) -> bool:
+    """Whether portfolio loss cannot fall as the multiplier grows.
+
+    True when every PD, stressed LGD and EAD is non-negative: each rounded
+    term is then non-decreasing in the multiplier, and so is their sum.
+    """
+    lows = combos.agg(
+        F.min("base_pd").alias("pd"),
+        F.min(F.round(F.col("lgd") + F.lit(lgd_addon), 4)).alias("lgd"),
+        F.min("ead").alias("ead"),
+        F.min(F.round(F.col("lgd"), 4)).alias("base_lgd"),
+    ).first()
+    return all(v is None or v >= 0 for v in lows)
+
+
 def reverse_stress_multiplier(
     features: DataFrame,
     severity: float = 1.5,
     lgd_addon: float = 0.10,
     lo_hundredths: int = 100,
     hi_hundredths: int = 2000,
+    coarse_step: int = 10,
 ) -> DataFrame:
     """Smallest PD multiplier on the 0.01 grid at which portfolio loss reaches
     ``severity`` times baseline.
@@ -55,26 +96,31 @@ def reverse_stress_multiplier(
     baseline uses multiplier 1 and no add-on. Null terms are skipped. The
     baseline rides along as grid point 0, and the answer is picked from the
     per-point totals (one entry per grid point, a bounded array).
+
+    When loss cannot fall as m grows (no negative PD, LGD or EAD), the grid is
+    searched coarse-to-fine: every ``coarse_step``-th point first, then only
+    the points just below the first coarse hit. The answer is the same as a
+    full scan; otherwise every point is evaluated.
     """
-    combos = _combos(features)
-    points = F.concat(F.array(F.lit(0)), F.sequence(F.lit(lo_hundredths), F.lit(hi_hundredths)))
-    grid = combos.select("*", F.explode(points).alias("_k"))
-    m = F.col("_k").cast("double") / F.lit(100.0)
-    el_m = scoring.expected_loss(
-        F.round(_capped(F.col("base_pd") * m), 4), F.round(F.col("lgd") + F.lit(lgd_addon), 4), F.col("ead")
-    )
-    el_base = scoring.expected_loss(F.round(_capped(F.col("base_pd")), 4), F.round(F.col("lgd"), 4), F.col("ead"))
-    el = F.when(F.col("_k") == 0, el_base).otherwise(el_m)
-    by_k = grid.groupBy("_k").agg(unscaled(F.coalesce(F.sum(_weighted_loss(el)), F.lit(0)), 2).alias("_el"))
-    summary = by_k.agg(
-        F.max(F.when(F.col("_k") == 0, F.col("_el"))).alias("_base"),
-        F.collect_list(F.when(F.col("_k") > 0, F.struct("_k", "_el"))).alias("_curve"),
-    )
-    target = F.round(F.lit(severity) * F.coalesce(F.col("_base"), F.lit(0.0)), 2)
-    chosen = summary.select(
-        target.alias("target_expected_loss"),
-        F.array_min(F.filter("_curve", lambda p: p["_el"] >= target)).alias("_hit"),
-    )
+    combos = _combos(features).checkpoint(eager=True)
+    full = F.concat(F.array(F.lit(0)), F.sequence(F.lit(lo_hundredths), F.lit(hi_hundredths)))
+    if _monotone(combos, lgd_addon):
+        coarse_points = list(range(lo_hundredths, hi_hundredths + 1, coarse_step))
+        if coarse_points[-1] != hi_hundredths:
+            coarse_points.append(hi_hundredths)
+        coarse = _first_hit(_grid_curve(combos, F.array(*[F.lit(k) for k in [0, *coarse_points]]), lgd_addon),
+                            severity).first()
+        hit = coarse["_hit"]
+        if hit is None:
+            chosen = combos.sparkSession.createDataFrame(
+                [(coarse["target_expected_loss"], None)], "target_expected_loss double, _hit struct<_k:int,_el:double>"
+            )
+        else:
+            previous = max([k for k in coarse_points if k < hit["_k"]] or [lo_hundredths - 1])
+            fine = F.concat(F.array(F.lit(0)), F.sequence(F.lit(previous + 1), F.lit(hit["_k"])))
+            chosen = _first_hit(_grid_curve(combos, fine, lgd_addon), severity)
+    else:
+        chosen = _first_hit(_grid_curve(combos, full, lgd_addon), severity)
     return chosen.select(
         (F.col("_hit._k").cast("double") / F.lit(100.0)).alias("multiplier"),
         F.round(F.col("_hit._el"), 2).alias("portfolio_expected_loss"),

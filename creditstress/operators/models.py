@@ -8,6 +8,7 @@ k-means model is fitted over the partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -39,12 +40,11 @@ def _numeric(df: DataFrame, cols) -> DataFrame:
 def _feature_stages(numeric=NUMERIC_FEATURES, categories=CATEGORY_FEATURES) -> list:
     imputed = [f"_imp_{c}" for c in numeric]
     stages = [Imputer(inputCols=[f"_num_{c}" for c in numeric], outputCols=imputed, strategy="median")]
-    encoded = []
-    for c in categories:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"_idx_{c}", handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
-        encoded.append(f"_ohe_{c}")
+    encoded = [f"_ohe_{c}" for c in categories]
     if categories:
+        # One indexer over all code columns: a single pass to learn every vocabulary.
+        stages.append(StringIndexer(inputCols=list(categories), outputCols=[f"_idx_{c}" for c in categories],
+                                    handleInvalid="keep", stringOrderType="alphabetAsc"))
         stages.append(OneHotEncoder(inputCols=[f"_idx_{c}" for c in categories], outputCols=encoded,
                                     handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=imputed + encoded, outputCol="_raw", handleInvalid="keep"))
@@ -58,11 +58,21 @@ def labelled(features: DataFrame, good: str = "good", bad: str = "bad") -> DataF
     return rows.withColumn("_label", (F.col("risk_label") == bad).cast("double"))
 
 
+def _fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit with the training rows kept in executor memory (spilling to disk) for the
+    several passes the stages make; recomputed from lineage if an executor is lost."""
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def fit_pd_model(train: DataFrame, reg: float = 0.01, max_iter: int = 100) -> PipelineModel:
     """Logistic regression of the bad label on application and history features."""
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=reg, maxIter=max_iter,
                             standardization=False)
-    return Pipeline(stages=[*_feature_stages(), lr]).fit(_numeric(train, NUMERIC_FEATURES))
+    return _fit(Pipeline(stages=[*_feature_stages(), lr]), _numeric(train, NUMERIC_FEATURES))
 
 
 def predict_pd(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -83,7 +93,7 @@ def fit_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> PipelineMode
     """k-means over scaled repayment behaviour and application amounts."""
     km = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=50)
     stages = [*_feature_stages(BEHAVIOUR_FEATURES, ()), km]
-    return Pipeline(stages=stages).fit(_numeric(features, BEHAVIOUR_FEATURES))
+    return _fit(Pipeline(stages=stages), _numeric(features, BEHAVIOUR_FEATURES))
 
 
 def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
