@@ -75,7 +75,7 @@ def portfolio_stress_summary(results: DataFrame) -> DataFrame:
             ("expected_loss_rate", "rate"),
         ],
     )
-    return out.orderBy(F.asc("scenario_name"), F.desc_nulls_last("total_expected_loss"))
+    return out.orderBy(F.asc("scenario_name"), F.desc_nulls_last("total_expected_loss"), F.asc("risk_segment"))
 
 
 def scenario_comparison(results: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def scenario_comparison(results: DataFrame) -> DataFrame:
             ("average_lgd", "mean_lgd"),
         ],
     )
-    return out.orderBy(F.desc_nulls_last("total_expected_loss"))
+    return out.orderBy(F.desc_nulls_last("total_expected_loss"), F.asc("scenario_name"))
 
 
 def risk_action_summary(results: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def risk_action_summary(results: DataFrame) -> DataFrame:
     out = summarize(
         results, ["scenario_name", "risk_action"], [("customer_count", "rows"), ("expected_loss", "loss")]
     )
-    return out.orderBy(F.asc("scenario_name"), F.desc_nulls_last("expected_loss"))
+    return out.orderBy(F.asc("scenario_name"), F.desc_nulls_last("expected_loss"), F.asc("risk_action"))
 
 
 def vw_portfolio_risk_summary(results: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def loss_by_scenario(results: DataFrame) -> DataFrame:
             ("expected_loss_rate", "rate"),
         ],
     )
-    return out.orderBy(F.desc_nulls_last("total_expected_loss"))
+    return out.orderBy(F.desc_nulls_last("total_expected_loss"), F.asc("scenario_name"))
 
 
 def loss_by_segment(results: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def loss_by_segment(results: DataFrame) -> DataFrame:
             ("total_expected_loss", "loss"),
         ],
     )
-    return out.orderBy(F.asc("scenario_name"), F.desc_nulls_last("total_expected_loss"))
+    return out.orderBy(F.asc("scenario_name"), F.desc_nulls_last("total_expected_loss"), F.asc("risk_segment"))
 
 
 def loss_by_purpose(results: DataFrame) -> DataFrame:
