@@ -201,3 +201,74 @@ def late_arrivals_by_month(repayments: DataFrame, late_after_days: int = 30) ->
         F.count_if(F.col("_lag") > late_after_days).alias("late_rows"),
         F.max("_lag").cast("int").alias("max_lag_days"),
     )
+
+
+def loan_cohorts(loans: DataFrame) -> DataFrame:
+    """One start month per loan id (the earliest start of repeated loan rows)."""
+    keyed = loans.where(F.col("start_date").isNotNull()).select(
+        L.loan_key("customer_id", "loan_index").alias("loan_id"), "start_date"
+    )
+    return keyed.groupBy("loan_id").agg(F.trunc(F.min("start_date"), "month").alias("cohort_month"))
+
+
+def vintage_default_curves(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Late and default rates by loan start month (cohort) and months on book.
+
+    Months on book is the installment number. The current version of each
+    ledger record is used, so re-deliveries do not inflate the rates. Loans are
+    rolled up to one row per loan id before the join, and the join key is the
+    loan id, so a borrower with many loans does not skew it.
+    """
+    current = latest_records(repayments).where(F.col("loan_id").isNotNull())
+    joined = current.join(loan_cohorts(loans), "loan_id")
+    curves = joined.groupBy("cohort_month", F.col("installment_no").alias("months_on_book")).agg(
+        F.count(F.lit(1)).alias("installments"),
+        F.sum("is_late_payment").cast("long").alias("late_count"),
+        F.sum("is_default_event").cast("long").alias("default_count"),
+    )
+    return curves.select(
+        "cohort_month",
+        "months_on_book",
+        "installments",
+        "late_count",
+        "default_count",
+        F.round(F.col("late_count") / F.col("installments"), 4).alias("late_rate"),
+        F.round(F.col("default_count") / F.col("installments"), 4).alias("default_rate"),
+    )
+
+
+# Days-past-due buckets, lowest first: (label, upper bound inclusive).
+DPD_BUCKETS = (("current", 0), ("1-15", 15), ("16-30", 30), ("31-60", 60), ("61-90", 90))
+OVER_BUCKET = "90+"
+UNPAID_BUCKET = "unpaid"
+
+
+def dpd_bucket(dpd: str = "days_past_due", paid_amount: str = "paid_amount"):
+    """Delinquency bucket of a ledger row; nothing paid is its own bucket."""
+    expr = F.when((F.col(paid_amount) == 0) | F.col(dpd).isNull(), F.lit(UNPAID_BUCKET))
+    for label, upper in DPD_BUCKETS:
+        expr = expr.when(F.col(dpd) <= upper, F.lit(label))
+    return expr.otherwise(F.lit(OVER_BUCKET))
+
+
+def delinquency_roll_rates(repayments: DataFrame) -> DataFrame:
+    """How installments move between delinquency buckets from one installment to the next.
+
+    Within each loan (current record versions, ordered by installment number),
+    each installment is paired with the previous one. ``roll_rate`` is the
+    share of transitions out of ``from_bucket`` that land in ``to_bucket``.
+    The window is partitioned by loan id, so each window holds one loan's
+    installments, however many loans a borrower has.
+    """
+    current = latest_records(repayments).where(F.col("loan_id").isNotNull() & F.col("installment_no").isNotNull())
+    w = Window.partitionBy("loan_id").orderBy("installment_no", "repayment_id")
+    bucketed = current.select("loan_id", "installment_no", "repayment_id", dpd_bucket().alias("to_bucket"))
+    paired = bucketed.withColumn("from_bucket", F.lag("to_bucket").over(w)).where(F.col("from_bucket").isNotNull())
+    counts = paired.groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("transitions"))
+    totals = Window.partitionBy("from_bucket")
+    return counts.select(
+        "from_bucket",
+        "to_bucket",
+        "transitions",
+        F.round(F.col("transitions") / F.sum("transitions").over(totals), 4).alias("roll_rate"),
+    )

@@ -33,8 +33,18 @@ CATEGORY_FEATURES = ("loan_purpose", "sex", "housing", "job_type", "saving_accou
 BEHAVIOUR_FEATURES = NUMERIC_FEATURES
 
 
-def _numeric(df: DataFrame, cols) -> DataFrame:
-    return df.withColumns({f"_num_{c}": F.col(c).cast("double") for c in cols})
+# Heavy-tailed columns enter clustering as log(1 + max(x, 0)), so one very
+# large borrower does not claim a cluster of its own.
+LOG_SCALED = ("credit_amount", "total_installments", "late_payment_count", "default_event_count",
+              "max_days_past_due", "avg_days_past_due")
+
+
+def _numeric(df: DataFrame, cols, log_scaled: tuple[str, ...] = ()) -> DataFrame:
+    def value(c):
+        x = F.col(c).cast("double")
+        return F.log1p(F.greatest(x, F.lit(0.0))) if c in log_scaled else x
+
+    return df.withColumns({f"_num_{c}": value(c) for c in cols})
 
 
 def _feature_stages(numeric=NUMERIC_FEATURES, categories=CATEGORY_FEATURES) -> list:
@@ -93,8 +103,20 @@ def fit_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> PipelineMode
     """k-means over scaled repayment behaviour and application amounts."""
     km = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=50)
     stages = [*_feature_stages(BEHAVIOUR_FEATURES, ()), km]
-    return _fit(Pipeline(stages=stages), _numeric(features, BEHAVIOUR_FEATURES))
+    return _fit(Pipeline(stages=stages), _numeric(features, BEHAVIOUR_FEATURES, LOG_SCALED))
 
 
 def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
-    return model.transform(_numeric(features, BEHAVIOUR_FEATURES))
+    return model.transform(_numeric(features, BEHAVIOUR_FEATURES, LOG_SCALED))
+
+
+def cluster_profiles(assigned: DataFrame) -> DataFrame:
+    """Per cluster: borrower rows, mean base PD, bad-label share and mean repayment behaviour."""
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("borrower_rows"),
+        F.round(F.avg("base_pd"), 4).alias("avg_base_pd"),
+        F.round(F.avg((F.col("risk_label") == "bad").cast("double")), 4).alias("bad_share"),
+        F.round(F.avg("late_payment_ratio"), 4).alias("avg_late_payment_ratio"),
+        F.round(F.avg("max_days_past_due"), 2).alias("avg_max_days_past_due"),
+        F.round(F.avg("credit_amount"), 2).alias("avg_credit_amount"),
+    )

@@ -31,6 +31,20 @@ def bounded_rows(df: DataFrame, limit: int) -> list[Row] | None:
     return rows if len(rows) <= limit else None
 
 
+# The three published macroeconomic scenarios:
+# (scenario_name, unemployment_rate, inflation_rate, interest_rate, pd_multiplier).
+REFERENCE_SCENARIOS = (
+    ("baseline", 0.04, 0.025, 0.03, 1.0),
+    ("mild_stress", 0.065, 0.04, 0.045, 1.25),
+    ("severe_stress", 0.1, 0.065, 0.065, 1.75),
+)
+
+
+def reference_scenarios(spark) -> DataFrame:
+    """The published baseline, mild and severe scenarios as a scenario table."""
+    return spark.createDataFrame(list(REFERENCE_SCENARIOS), SCENARIOS)
+
+
 def _scenario_literal(row: Row) -> Column:
     return F.struct(
         *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in SCENARIOS.fields]

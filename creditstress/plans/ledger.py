@@ -114,3 +114,13 @@ def approx_distinct_ledger_counts(spark: SparkSession, root: str) -> DataFrame:
 def heavy_borrowers(spark: SparkSession, root: str) -> DataFrame:
     """Borrowers holding a large share of ledger rows."""
     return approx.heavy_borrowers(table(spark, root, "repayments"))
+
+
+def vintage_default_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Late and default rates by loan start cohort and months on book."""
+    return ledger.vintage_default_curves(table(spark, root, "loans"), table(spark, root, "repayments"))
+
+
+def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Transitions between delinquency buckets from one installment to the next."""
+    return ledger.delinquency_roll_rates(table(spark, root, "repayments"))

@@ -51,3 +51,11 @@ def borrower_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return models.assign_clusters(model, feats).select(
         "customer_id", F.col("cluster").cast("int").alias("cluster"), "risk_segment", "base_pd"
     )
+
+
+def borrower_cluster_profiles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Profile of each behavioural cluster, to compare with the fixed risk segments."""
+    feats = features(spark, root)
+    model = models.fit_clusters(feats, k=k)
+    assigned = models.assign_clusters(model, feats).withColumn("cluster", F.col("cluster").cast("int"))
+    return models.cluster_profiles(assigned)

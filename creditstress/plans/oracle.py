@@ -592,6 +592,60 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_day, COUNT(*) AS r
 FROM repayments GROUP BY 1"""
 
 
+_CURRENT_LEDGER = """current_ledger AS (
+    SELECT * FROM repayments
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY repayment_id ORDER BY received_at DESC NULLS LAST,
+        customer_id NULLS FIRST, loan_id NULLS FIRST, installment_no NULLS FIRST, due_date NULLS FIRST,
+        paid_date NULLS FIRST, scheduled_amount NULLS FIRST, paid_amount NULLS FIRST, days_past_due NULLS FIRST,
+        is_late_payment NULLS FIRST, is_default_event NULLS FIRST) = 1)"""
+
+VINTAGE_DEFAULT_CURVES_SQL = f"""WITH {_CURRENT_LEDGER},
+cohorts AS (
+    SELECT printf('L%05d_', customer_id) || CAST(loan_index AS VARCHAR) AS loan_id,
+           CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort_month
+    FROM loans WHERE start_date IS NOT NULL AND customer_id IS NOT NULL AND loan_index IS NOT NULL
+    GROUP BY 1)
+SELECT c.cohort_month, r.installment_no AS months_on_book, COUNT(*) AS installments,
+       CAST(SUM(r.is_late_payment) AS BIGINT) AS late_count, CAST(SUM(r.is_default_event) AS BIGINT) AS default_count,
+       {r4("CAST(SUM(r.is_late_payment) AS DOUBLE) / COUNT(*)")} AS late_rate,
+       {r4("CAST(SUM(r.is_default_event) AS DOUBLE) / COUNT(*)")} AS default_rate
+FROM current_ledger r JOIN cohorts c ON r.loan_id = c.loan_id
+GROUP BY 1, 2"""
+
+DELINQUENCY_ROLL_RATES_SQL = f"""WITH {_CURRENT_LEDGER},
+b AS (
+    SELECT loan_id, installment_no, repayment_id,
+           CASE WHEN paid_amount = 0 OR days_past_due IS NULL THEN 'unpaid'
+                WHEN days_past_due <= 0 THEN 'current' WHEN days_past_due <= 15 THEN '1-15'
+                WHEN days_past_due <= 30 THEN '16-30' WHEN days_past_due <= 60 THEN '31-60'
+                WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS to_bucket
+    FROM current_ledger WHERE loan_id IS NOT NULL AND installment_no IS NOT NULL),
+p AS (
+    SELECT LAG(to_bucket) OVER (PARTITION BY loan_id ORDER BY installment_no, repayment_id) AS from_bucket, to_bucket
+    FROM b),
+c AS (SELECT from_bucket, to_bucket, COUNT(*) AS transitions FROM p WHERE from_bucket IS NOT NULL GROUP BY 1, 2)
+SELECT from_bucket, to_bucket, transitions,
+       {r4("CAST(transitions AS DOUBLE) / SUM(transitions) OVER (PARTITION BY from_bucket)")} AS roll_rate
+FROM c"""
+
+EXPOSURE_CONCENTRATION_SQL = f"""WITH {_stress_ctes()},
+pb AS (SELECT scenario_name, customer_id, SUM(CAST(expected_loss AS DECIMAL(18,2))) AS loss,
+              CAST(SUM(ead) AS BIGINT) AS ead
+       FROM stress GROUP BY scenario_name, customer_id),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY scenario_name ORDER BY loss DESC NULLS LAST, customer_id)
+                     AS rk FROM pb)
+SELECT scenario_name, COUNT(*) AS borrowers, {r2("CAST(SUM(loss) AS DOUBLE)")} AS total_expected_loss,
+       {r4("CAST(SUM(loss) FILTER (WHERE rk <= 10) AS DOUBLE) / NULLIF(CAST(SUM(loss) AS DOUBLE), 0)")}
+           AS top10_loss_share,
+       {r4("CAST(SUM(ead) FILTER (WHERE rk <= 10) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")}
+           AS top10_exposure_share,
+       {r4("CAST(SUM(loss) FILTER (WHERE rk <= 100) AS DOUBLE) / NULLIF(CAST(SUM(loss) AS DOUBLE), 0)")}
+           AS top100_loss_share,
+       {r4("CAST(SUM(ead) FILTER (WHERE rk <= 100) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")}
+           AS top100_exposure_share
+FROM ranked GROUP BY scenario_name"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -654,4 +708,7 @@ def oracle_queries() -> dict[str, str]:
         "daily_ledger_counts_stream": DAILY_LEDGER_COUNTS_SQL,
         "upsert_staged_repayments": LATEST_REPAYMENT_RECORDS_SQL,
         "incremental_customer_features": CUSTOMER_CREDIT_FEATURES_SQL,
+        "vintage_default_curves": VINTAGE_DEFAULT_CURVES_SQL,
+        "delinquency_roll_rates": DELINQUENCY_ROLL_RATES_SQL,
+        "exposure_concentration": EXPOSURE_CONCENTRATION_SQL,
     }

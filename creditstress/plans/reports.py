@@ -14,6 +14,7 @@ from creditstress.functions.numeric import exact_sum
 from creditstress.operators import reports as rpt
 from creditstress.operators.features import customer_credit_features as score_features
 from creditstress.operators.ledger import latest_records
+from creditstress.operators.portfolio import exposure_concentration as concentration
 from creditstress.operators.history import loan_repayment_history as _loan_history
 from creditstress.operators.history import repayment_history as _history
 from creditstress.operators.stress import scenario_losses
@@ -226,3 +227,8 @@ def el_monotonicity_violations(spark: SparkSession, root: str) -> DataFrame:
     return losses.where(falls).select(
         "customer_id", b.alias("baseline_el"), m.alias("mild_stress_el"), s.alias("severe_stress_el")
     )
+
+
+def exposure_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of exposure and expected loss held by the largest borrowers per scenario."""
+    return concentration(results(spark, root))

@@ -2,6 +2,7 @@
 
 from creditstress.sources.tables import (
     SchemaMismatch,
+    read_csv_table,
     read_raw,
     read_table,
     schema_violations,
@@ -12,6 +13,7 @@ from creditstress.sources.coded import parse_coded_lines, read_coded_text
 
 __all__ = [
     "SchemaMismatch",
+    "read_csv_table",
     "read_raw",
     "read_table",
     "schema_violations",

@@ -16,8 +16,18 @@ def write_parquet(df: DataFrame, path: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Overwrite a CSV folder with a header line per file."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a CSV folder with a header line per file.
+
+    Values are written as they are: leading and trailing spaces are kept, and
+    an empty string is quoted so it reads back as empty rather than null.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 

@@ -61,3 +61,28 @@ def read_table(
         if problems:
             raise SchemaMismatch(f"{name}: " + "; ".join(problems))
     return spark.read.schema(declared).parquet(path)
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    name: str | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Read a CSV folder or file with a header line.
+
+    With a declared schema (``schema`` or the one registered for ``name``),
+    header names are checked against it (``enforceSchema`` off), so a file
+    whose columns come in another order fails instead of silently swapping
+    values; a value that does not parse becomes null. With neither, types are
+    inferred, which costs an extra pass over the data.
+    """
+    declared = schema or (TABLES[name] if name else None)
+    reader = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if declared is None:
+        return reader.option("inferSchema", True).csv(path)
+    return reader.schema(declared).option("enforceSchema", False).csv(path)

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from creditstress.plans import analysis, ledger, pipeline, reports
+from creditstress.plans import analysis, ledger, models, pipeline, reports
 from creditstress.streaming import ledger as streams
 from creditstress.plans.oracle import oracle_queries
 from tests.compare import duckdb_rows, first_difference, normalise, same_multiset
 
-MODULES = (reports, ledger, analysis, pipeline, streams)
+MODULES = (reports, ledger, analysis, pipeline, streams, models)
 
 # Jobs whose row order is defined, with the columns that define it.
 ORDERED = {
