@@ -5,6 +5,9 @@ upsert rewrites only the buckets that hold incoming keys (dynamic partition
 overwrite), so the cost of a small change does not grow with the table. The
 merged content is checkpointed to the session's reliable checkpoint folder
 before it is written back, which detaches it from the files being replaced.
+
+The bucket count is part of a table's layout: keep it fixed for the life of
+the table, or rows of one key could end up in two buckets.
 """
 
 from __future__ import annotations
