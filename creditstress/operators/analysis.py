@@ -25,15 +25,24 @@ def _capped(pd: Column, cap: float = 1.0) -> Column:
 
 
 def _combos(features: DataFrame) -> DataFrame:
-    """Distinct (base PD, LGD, EAD) with row counts, spread over the shuffle width.
+    """Distinct (base PD, LGD, EAD) with row counts."""
+    return features.groupBy("base_pd", "lgd", "ead").agg(F.count(F.lit(1)).alias("_n"))
+
+
+# Grid evaluations per task when a roll-up is spread before its grid is unrolled.
+EVALUATIONS_PER_TASK = 4_000_000
+
+
+def _spread(combos: DataFrame, rows: int, points: int) -> DataFrame:
+    """Spread a roll-up over enough tasks for ``rows * points`` grid evaluations.
 
     The explicit repartition keeps adaptive execution from packing the small
-    roll-up into one task before it is multiplied by the grid.
+    roll-up into one task before it is multiplied by the grid; the count is
+    capped at the shuffle width.
     """
-    spark = features.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    combos = features.groupBy("base_pd", "lgd", "ead").agg(F.count(F.lit(1)).alias("_n"))
-    return combos.repartition(width)
+    width = int(combos.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(width, -(-rows * points // EVALUATIONS_PER_TASK)))
+    return combos.repartition(parts)
 
 
 def _weighted_loss(el: Column) -> Column:
@@ -102,9 +111,11 @@ def reverse_stress_multiplier(
     the points just below the first coarse hit. The answer is the same as a
     full scan; otherwise every point is evaluated.
     """
-    combos = _combos(features).checkpoint(eager=True)
+    pinned = _combos(features).checkpoint(eager=True)
+    rows = pinned.count()
     full = F.concat(F.array(F.lit(0)), F.sequence(F.lit(lo_hundredths), F.lit(hi_hundredths)))
-    if _monotone(combos, lgd_addon):
+    combos = _spread(pinned, rows, hi_hundredths - lo_hundredths + 2)
+    if _monotone(pinned, lgd_addon):
         coarse_points = list(range(lo_hundredths, hi_hundredths + 1, coarse_step))
         if coarse_points[-1] != hi_hundredths:
             coarse_points.append(hi_hundredths)
@@ -140,7 +151,9 @@ def pd_calibration_multiplier(
     per_pd = labelled.groupBy("base_pd").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("risk_label") == bad).alias("_bad")
     )
-    grid = per_pd.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k"))
+    pinned = per_pd.checkpoint(eager=True)
+    spread = _spread(pinned, pinned.count(), steps)
+    grid = spread.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k"))
     m = F.col("_k").cast("double") / F.lit(float(per_unit))
     by_k = grid.groupBy("_k").agg(
         F.sum(_capped(F.col("base_pd") * m) * F.col("_n")).alias("_pd_sum"),
