@@ -53,9 +53,12 @@ def missing_installments(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     """Distinct scheduled installments with no ledger row of the same loan id and number.
 
     An anti join on (loan_id, installment_no); null loan ids match nothing.
+    Both sides are de-duplicated first (inside each map task, before the
+    shuffle), so repeated deliveries of one installment never pile up on one
+    join key.
     """
     sched = schedule_rows(loans).select("customer_id", "loan_id", "installment_no", "due_date").distinct()
-    seen = repayments.select("loan_id", "installment_no")
+    seen = repayments.select("loan_id", "installment_no").where(F.col("loan_id").isNotNull()).distinct()
     return sched.join(seen, ["loan_id", "installment_no"], "left_anti").select(
         "customer_id", "loan_id", "installment_no", "due_date"
     )

@@ -144,7 +144,7 @@ def contract_check(
     )
 
 
-def quarantine_reason(prefix_len_min: int = 5) -> Column:
+def quarantine_reason() -> Column:
     """Why a landed repayment row must not be staged; null for a clean row.
 
     First match: a missing required value, a loan id that does not belong to

@@ -6,7 +6,7 @@ takes a policy object so a team can run the same job with other thresholds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,6 @@ class ReportPolicy:
     top_k: int = 50
     action_watchlist: tuple[str, ...] = ("Review Immediately", "Monitor Closely")
     reference_scenarios: tuple[str, ...] = ("baseline", "mild_stress", "severe_stress")
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_SCORING = ScoringPolicy()

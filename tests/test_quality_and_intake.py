@@ -10,7 +10,7 @@ from creditstress.operators import quality
 from creditstress.operators.decode import decode_categories
 from creditstress.operators.keys import consecutive_ids
 from creditstress.operators.ledger import installment_schedule
-from creditstress.plans.pipeline import coded_applications
+from creditstress.plans.jobs import coded_applications
 from creditstress.schemas import APPLICATIONS, CATEGORY_CODES, CREDIT_LINES, LOANS, REPAYMENTS
 from creditstress.sources.coded import read_coded_text
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditstress.operators.stress import reference_scenarios
-from creditstress.plans import pipeline
+from creditstress.plans import jobs
 from creditstress.sources import tables
 from creditstress.sources.sinks import write_csv, write_parquet, write_partitioned
 from creditstress.schemas import APPLICATIONS, SCENARIOS
@@ -64,9 +64,9 @@ def test_partitioned_write_replaces_only_written_partitions(spark):
 
 def test_end_to_end_rerun_gives_identical_outputs(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/e2e"
-    first = pipeline.credit_stress_end_to_end(spark, sf0001, output_dir=out).collect()
+    first = jobs.credit_stress_end_to_end(spark, sf0001, output_dir=out).collect()
     stored = spark.read.parquet(out + "/stress_test_results").collect()
-    second = pipeline.credit_stress_end_to_end(spark, sf0001, output_dir=out).collect()
+    second = jobs.credit_stress_end_to_end(spark, sf0001, output_dir=out).collect()
     assert first == second
     assert same_multiset(spark.read.parquet(out + "/stress_test_results").collect(), stored)
     for report in ("portfolio_stress_summary", "top_risk_customers", "scenario_comparison", "risk_action_summary",
@@ -78,7 +78,7 @@ def test_end_to_end_rerun_gives_identical_outputs(spark, sf0001):
 
 def test_reporting_views_are_queryable(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/views"
-    sizes = {r.view_name: r.row_count for r in pipeline.reporting_views(spark, sf0001, output_dir=out).collect()}
+    sizes = {r.view_name: r.row_count for r in jobs.reporting_views(spark, sf0001, output_dir=out).collect()}
     assert len(sizes) == 7
     for name, n in sizes.items():
         assert spark.sql(f"SELECT COUNT(*) FROM {name}").first()[0] == n
