@@ -23,25 +23,30 @@ from creditstress.streaming import ledger as streams
 JOB_MODULES = (reports, ledger, analysis, jobs, models, streams)
 
 
+def _is_job(module, name: str, fn) -> bool:
+    """A public function of ``module`` whose only required arguments are (spark, root)."""
+    if name.startswith("_") or not inspect.isfunction(fn) or inspect.getmodule(fn) is not module:
+        return False
+    required = [p.name for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+    return required == ["spark", "root"]
+
+
 def find_job(name: str):
     """The job function called ``name`` in the plan modules."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_") and inspect.getmodule(fn) is module:
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
-                return fn
+        if _is_job(module, name, fn):
+            return fn
     raise SystemExit(f"unknown job: {name}")
 
 
 def job_names() -> list[str]:
-    names = []
-    for module in JOB_MODULES:
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if inspect.getmodule(fn) is module and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
-                    names.append(name)
-    return sorted(names)
+    return sorted(
+        name
+        for module in JOB_MODULES
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if _is_job(module, name, fn)
+    )
 
 
 def main(argv: list[str] | None = None) -> None:
