@@ -151,3 +151,51 @@ def test_clusters_assign_every_row_once(spark, sf001):
     got = models.borrower_clusters(spark, sf001, k=4)
     assert got.count() == common.features(spark, sf001).count()
     assert {r.cluster for r in got.select("cluster").distinct().collect()} <= set(range(4))
+
+
+def test_model_stress_summary_matches_brute_force(spark, sf0001):
+    from creditstress.operators import models as model_ops
+
+    feats = common.features(spark, sf0001)
+    model = model_ops.fit_pd_model(model_ops.labelled(feats))
+    rows = model_ops.predict_pd(model, feats).select("predicted_pd", "lgd", "ead").collect()
+    scenarios = common.table(spark, sf0001, "scenarios").collect()
+    addon = {"severe_stress": 0.10, "mild_stress": 0.05}
+    groups = {}
+    for r in rows:
+        pd = round_half_up(r.predicted_pd, 4)
+        segment = "High Risk" if pd >= 0.15 else "Medium Risk" if pd >= 0.08 else "Low Risk"
+        for s in scenarios:
+            g = groups.setdefault((s.scenario_name, segment), {"n": 0, "ead": None, "loss": 0, "nloss": 0})
+            g["n"] += 1
+            if r.ead is None:
+                continue
+            g["ead"] = (g["ead"] or 0) + r.ead
+            if s.pd_multiplier is None:
+                continue
+            spd = round_half_up(1.0 if pd * s.pd_multiplier > 1 else pd * s.pd_multiplier, 4)
+            slgd = round_half_up(r.lgd + addon.get(s.scenario_name, 0.0), 4)
+            g["loss"] += round(round_half_up((spd * slgd) * float(r.ead), 2) * 100)
+            g["nloss"] += 1
+    got = {(r.scenario_name, r.risk_segment): r for r in models.model_pd_stress_summary(spark, sf0001).collect()}
+    assert set(got) == set(groups)
+    for key, g in groups.items():
+        row = got[key]
+        assert (row.customer_count, row.total_exposure) == (g["n"], g["ead"])
+        want = round_half_up(g["loss"] / 100, 2) if g["nloss"] else None
+        assert row.total_expected_loss == want, key
+
+
+def test_cluster_profiles_match_assignments(spark, sf001):
+    profiles = {r.cluster: r for r in models.borrower_cluster_profiles(spark, sf001, k=4).collect()}
+    assigned = models.borrower_clusters(spark, sf001, k=4).collect()
+    feats = {}
+    for r in common.features(spark, sf001).select("customer_id", "risk_label").collect():
+        feats.setdefault(r.customer_id, []).append(r.risk_label)
+    counts = {}
+    for r in assigned:
+        counts[r.cluster] = counts.get(r.cluster, 0) + 1
+    assert {c: p.borrower_rows for c, p in profiles.items()} == counts
+    for c, p in profiles.items():
+        pds = [r.base_pd for r in assigned if r.cluster == c]
+        assert p.avg_base_pd == round_half_up(sum(pds) / len(pds), 4) or abs(p.avg_base_pd - sum(pds) / len(pds)) < 1e-4
