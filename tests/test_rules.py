@@ -172,14 +172,12 @@ def test_large_scenario_table_uses_grid_join(spark):
 
 
 def test_stress_plan_has_no_join_or_python(spark):
-    a = apps(spark, [(1, 30, 1000, 12, "A40", "A93", "own", "A173", "A61", "A11", "good")])
     scen = scenarios(spark, [("baseline", 0.1, 0.1, 0.1, 1.0), ("severe_stress", 0.1, 0.1, 0.1, 1.75)])
     feats = spark.createDataFrame([(1, 0.1, 0.45, 100)], "customer_id long, base_pd double, lgd double, ead int")
     plan = apply_stress(expand_scenarios(feats, scen))._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "Generate" in plan
-    del a
 
 
 def test_rows_equal_product_of_borrowers_and_scenarios(spark, sf0001):
