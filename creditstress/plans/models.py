@@ -59,3 +59,23 @@ def borrower_cluster_profiles(spark: SparkSession, root: str, k: int = 5) -> Dat
     model = models.fit_clusters(feats, k=k)
     assigned = models.assign_clusters(model, feats).withColumn("cluster", F.col("cluster").cast("int"))
     return models.cluster_profiles(assigned)
+
+
+def model_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """How borrower rows move between rule-based and model-based risk segments.
+
+    The PD model is trained on every labelled application; each features row's
+    modelled PD (rounded to 4 places) is segmented with the same thresholds as
+    the rule-based base PD. One row per (rule segment, model segment) pair with
+    the row count and both mean PDs.
+    """
+    feats = features(spark, root)
+    model = models.fit_pd_model(models.labelled(feats))
+    scored = models.predict_pd(model, feats).withColumn("model_pd", F.round("predicted_pd", 4))
+    return scored.groupBy(
+        F.col("risk_segment").alias("rule_segment"), scoring.risk_segment("model_pd").alias("model_segment")
+    ).agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        F.round(F.avg("base_pd"), 4).alias("avg_rule_pd"),
+        F.round(F.avg("model_pd"), 4).alias("avg_model_pd"),
+    )

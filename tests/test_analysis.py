@@ -199,3 +199,11 @@ def test_cluster_profiles_match_assignments(spark, sf001):
     for c, p in profiles.items():
         pds = [r.base_pd for r in assigned if r.cluster == c]
         assert p.avg_base_pd == round_half_up(sum(pds) / len(pds), 4) or abs(p.avg_base_pd - sum(pds) / len(pds)) < 1e-4
+
+
+def test_model_segment_migration_covers_every_row(spark, sf001):
+    rows = models.model_segment_migration(spark, sf001).collect()
+    assert sum(r.customer_count for r in rows) == common.features(spark, sf001).count()
+    segments = {"High Risk", "Medium Risk", "Low Risk"}
+    assert all(r.rule_segment in segments and r.model_segment in segments for r in rows)
+    assert len({(r.rule_segment, r.model_segment) for r in rows}) == len(rows)
