@@ -50,13 +50,39 @@ def _measure_exprs() -> dict[str, Column]:
     }
 
 
+CUBE_KEYS = ("scenario_name", "risk_segment", "risk_action")
+
+
+def summary_cube(results: DataFrame, keys: tuple[str, ...] = CUBE_KEYS) -> DataFrame:
+    """Additive partial measures by scenario, segment and action.
+
+    Every report measure is a sum, count or maximum, so any report grouped by a
+    subset of these keys can be rolled up from this small table instead of
+    scanning the results again. Pass it to the report functions in place of
+    the results.
+    """
+    return results.groupBy(*keys).agg(*[expr.alias(name) for name, expr in _measure_aggs().items()])
+
+
+def _is_cube(df: DataFrame) -> bool:
+    return "_rows" in df.columns
+
+
+def _roll_up(cube: DataFrame, keys: list[str]) -> DataFrame:
+    sums = [F.sum(c).alias(c) for c in ("_rows", "_exposure", "_pd_sum", "_pd_n", "_lgd_sum", "_lgd_n", "_loss")]
+    return cube.groupBy(*keys).agg(*sums, F.max("_max_loss").alias("_max_loss"))
+
+
 def summarize(results: DataFrame, keys: list[str], columns: list[tuple[str, str]]) -> DataFrame:
-    """Group ``results`` by ``keys`` and output ``(alias, measure)`` columns in order.
+    """Group ``results`` (or a ``summary_cube`` of them) by ``keys`` and output
+    ``(alias, measure)`` columns in order.
 
     Only the aggregates the chosen measures need survive column pruning.
     """
-    aggs = _measure_aggs()
-    grouped = results.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
+    if _is_cube(results):
+        grouped = _roll_up(results, keys)
+    else:
+        grouped = results.groupBy(*keys).agg(*[expr.alias(name) for name, expr in _measure_aggs().items()])
     exprs = _measure_exprs()
     return grouped.select(*keys, *[exprs[measure].alias(alias) for alias, measure in columns])
 

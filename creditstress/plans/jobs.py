@@ -127,7 +127,8 @@ def credit_stress_end_to_end(spark: SparkSession, root: str, output_dir: str | N
     Stages, in order: staging with declared schemas; the quality report (which
     never stops the run); the features and stress results tables; the
     customer-level results CSV and four CSV reports. Reports read the stored
-    results table, so the stress plan runs once.
+    results table, so the stress plan runs once, and the grouped reports are
+    rolled up from one small summary of it.
     """
     out = _out(spark, "credit_stress_end_to_end", root, output_dir)
     staged = stage_tables(spark, root, out + "/staging")
@@ -140,9 +141,11 @@ def credit_stress_end_to_end(spark: SparkSession, root: str, output_dir: str | N
     res = spark.read.parquet(out + "/stress_test_results")
     write_csv(res, out + "/customer_level_stress_results")
     write_csv(rpt.top_risk_customers(res).coalesce(1), out + "/top_risk_customers")
-    write_csv(rpt.scenario_comparison(res).coalesce(1), out + "/scenario_comparison")
-    write_csv(rpt.risk_action_summary(res).coalesce(1), out + "/risk_action_summary")
-    summary = materialize(rpt.portfolio_stress_summary(res).coalesce(1))
+    # One pass over the results feeds every grouped report.
+    cube = materialize(rpt.summary_cube(res))
+    write_csv(rpt.scenario_comparison(cube).coalesce(1), out + "/scenario_comparison")
+    write_csv(rpt.risk_action_summary(cube).coalesce(1), out + "/risk_action_summary")
+    summary = materialize(rpt.portfolio_stress_summary(cube).coalesce(1))
     write_csv(summary, out + "/portfolio_stress_summary")
     return summary
 

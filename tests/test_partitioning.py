@@ -41,3 +41,15 @@ def test_skewed_borrower_is_not_one_task(spark, sf001):
     assert "PythonUDF" not in text
     top = ledger.groupBy("customer_id").count().orderBy(F.desc("count")).first()
     assert top["count"] > 0.05 * ledger.count()
+
+
+def test_reports_from_summary_cube_equal_reports_from_rows(spark, odd):
+    res = stress_test_results(
+        customer_credit_features(common.table(spark, odd, "applications"), common.table(spark, odd, "repayments")),
+        common.table(spark, odd, "scenarios"),
+    )
+    cube = rpt.summary_cube(res)
+    for report in (rpt.portfolio_stress_summary, rpt.scenario_comparison, rpt.risk_action_summary,
+                   rpt.vw_portfolio_risk_summary, rpt.vw_risk_segment_summary, rpt.vw_scenario_comparison,
+                   rpt.vw_risk_action_summary, rpt.loss_by_scenario, rpt.loss_by_segment):
+        assert sorted(report(cube).collect()) == sorted(report(res).collect()), report.__name__
