@@ -22,7 +22,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local mode (one machine, so a local folder is shared by every task), a
     fresh scratch folder is created; on a cluster an unset folder is an error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no SparkContext; the server reads the setting.
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a folder shared by all executors")
+        return path
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
