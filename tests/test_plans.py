@@ -41,3 +41,29 @@ def test_focus_scenario_is_filtered_before_pairing(spark, sf0001):
     rows = reports.severe_stress_results(spark, sf0001)
     assert {r.scenario_name for r in rows.select("scenario_name").distinct().collect()} == {"severe_stress"}
     assert rows.count() == common.features(spark, sf0001).count()
+
+
+def _executed(df) -> str:
+    df.collect()
+    return _plan(df)
+
+
+def test_top_k_is_a_per_partition_top_k(spark, sf0001):
+    from creditstress.plans import reports
+
+    assert "TakeOrderedAndProject" in _executed(rpt.top_risk_customers(common.results(spark, sf0001)))
+    assert "TakeOrderedAndProject" in _executed(reports.el_uplift_top(spark, sf0001))
+
+
+def test_latest_version_and_concentration_limit_rows_before_the_shuffle(spark, sf0001):
+    from creditstress.plans import ledger, reports
+
+    for df in (ledger.latest_repayment_records(spark, sf0001), reports.exposure_concentration(spark, sf0001)):
+        plan = _executed(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", job_names())
+def test_no_job_pairs_rows_without_a_key(spark, sf0001, name):
+    plan = _executed(find_job(name)(spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
