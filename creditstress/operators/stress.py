@@ -5,9 +5,11 @@ The scenario table is a small dimension (a handful of rows). Up to
 turned into a literal array and unrolled onto each feature row with
 ``inline``: a Generate step with no join and no shuffle, so the borrower
 partitions stream straight through. A larger scenario table is paired through
-a bucket grid equi-join: borrowers are hashed into ``b`` buckets, scenarios
-are copied into each bucket, and each reducer pairs one slice of borrowers
-with one slice of scenarios, so no task ever holds all borrowers.
+a bucket grid equi-join: borrowers are hashed into ``bf`` buckets and copied
+once per scenario bucket, scenarios are hashed into ``bs`` buckets and copied
+once per borrower bucket, and the join on (borrower bucket, scenario bucket)
+gives each reducer one slice of borrowers and one slice of scenarios, so no
+task holds all borrowers or all scenarios. Every pair meets exactly once.
 """
 
 from __future__ import annotations
@@ -56,12 +58,22 @@ def _empty_pairs(features: DataFrame) -> DataFrame:
     return features.select("*", *nulls).where(F.lit(False))
 
 
-def _grid_pairs(features: DataFrame, scenarios: DataFrame, buckets: int) -> DataFrame:
-    fb = features.withColumn("_fb", F.pmod(F.xxhash64(*features.columns), F.lit(buckets)))
-    sb = scenarios.select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).alias("_fb")
+def _copies(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def _bucket(cols: list[str], n: int) -> Column:
+    return F.pmod(F.xxhash64(*cols), F.lit(n)).cast("int")
+
+
+def _grid_pairs(features: DataFrame, scenarios: DataFrame, feature_buckets: int, scenario_buckets: int) -> DataFrame:
+    fb = features.withColumn("_fb", _bucket(features.columns, feature_buckets)).withColumn(
+        "_sb", _copies(scenario_buckets)
+    )
+    sb = scenarios.withColumn("_sb", _bucket(scenarios.columns, scenario_buckets)).withColumn(
+        "_fb", _copies(feature_buckets)
     )
-    return fb.join(sb, "_fb").drop("_fb")
+    return fb.join(sb, ["_fb", "_sb"]).drop("_fb", "_sb")
 
 
 def expand_scenarios(
@@ -77,8 +89,9 @@ def expand_scenarios(
     scen = scenarios.select(*[F.col(f.name).cast(f.dataType) for f in SCENARIOS.fields])
     rows = bounded_rows(scen, max_inline)
     if rows is None:
-        buckets = grid_buckets or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return _grid_pairs(features, scen, max(1, buckets))
+        width = grid_buckets or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        scenario_buckets = -(-scen.count() // max_inline)
+        return _grid_pairs(features, scen, max(1, width), scenario_buckets)
     if not rows:
         return _empty_pairs(features)
     return features.select("*", F.inline(F.array(*[_scenario_literal(r) for r in rows])))
