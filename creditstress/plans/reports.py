@@ -123,42 +123,52 @@ def severe_stress_results(spark: SparkSession, root: str, scenario_name: str = "
 
 
 def vw_high_risk_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in any scenario whose action is review or close monitoring, with their drivers."""
     return rpt.vw_high_risk_customers(results(spark, root))
 
 
 def vw_portfolio_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolio totals per scenario with average PD and LGD and the loss rate."""
     return rpt.vw_portfolio_risk_summary(results(spark, root))
 
 
 def vw_risk_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per scenario and risk segment with averages and loss rate."""
     return rpt.vw_risk_segment_summary(results(spark, root))
 
 
 def vw_scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Scenario comparison including the largest single borrower loss."""
     return rpt.vw_scenario_comparison(results(spark, root))
 
 
 def vw_risk_action_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, exposure and loss per scenario and risk action."""
     return rpt.vw_risk_action_summary(results(spark, root))
 
 
 def loss_by_scenario(spark: SparkSession, root: str) -> DataFrame:
+    """Loss and loss rate per scenario, largest loss first."""
     return rpt.loss_by_scenario(results(spark, root))
 
 
 def loss_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Loss with average PD and LGD per scenario and segment."""
     return rpt.loss_by_segment(results(spark, root))
 
 
 def loss_by_purpose(spark: SparkSession, root: str) -> DataFrame:
+    """Loss, exposure and loss rate per scenario and raw loan purpose code."""
     return rpt.loss_by_purpose(results(spark, root))
 
 
 def loss_by_housing(spark: SparkSession, root: str) -> DataFrame:
+    """Loss and mean stressed LGD per scenario and housing value exactly as stored."""
     return rpt.loss_by_housing(results(spark, root))
 
 
 def stress_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario, whether segment and action subtotals add up to the scenario total."""
     return rpt.stress_totals_reconciliation(results(spark, root))
 
 

@@ -157,3 +157,14 @@ def test_decode_keeps_unknown_values_and_is_idempotent(spark):
     assert sorted(decode_categories(once, book).collect()) == sorted(once.collect())
     joined = {r.customer_id: (r.Purpose, r.Housing) for r in decode_categories(apps, book, max_inline=1).collect()}
     assert joined == rows
+
+
+def test_coded_text_files_to_staged_applications(spark, tmp_path):
+    # Made-up landing files of coded records, with a blank line and a junk line.
+    (tmp_path / "b.dat").write_text(GOOD + "\n")
+    (tmp_path / "a.dat").write_text(GOOD + "\n\n" + "junk\n" + GOOD.replace(" 1169 ", " 2000 ") + "\n")
+    lines = read_coded_text(spark, str(tmp_path))
+    staged = coded_applications(lines).orderBy("customer_id").collect()
+    assert [r.customer_id for r in staged] == [1, 2, 3, 4]
+    assert [r.CreditAmount for r in staged] == [1169, None, 2000, 1169]
+    assert staged[1].CheckingAccount == "junk" and staged[1].Risk is None
