@@ -30,6 +30,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
         .config("creditstress.output.root", scratch + "/outputs")
+        .config("spark.sql.warehouse.dir", scratch + "/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -82,3 +82,15 @@ def test_reporting_views_are_queryable(spark, sf0001):
     assert len(sizes) == 7
     for name, n in sizes.items():
         assert spark.sql(f"SELECT COUNT(*) FROM {name}").first()[0] == n
+
+
+def test_published_reporting_tables_match_views(spark, sf0001):
+    from creditstress.operators import reports as rpt
+    from creditstress.plans import reports as report_jobs
+
+    res = report_jobs.stress_test_results(spark, sf0001, output_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    names = jobs.publish_reporting_tables(res, database="credit_reports")
+    assert len(names) == 7
+    got = spark.table("credit_reports.vw_portfolio_risk_summary").collect()
+    assert sorted(got) == sorted(rpt.vw_portfolio_risk_summary(res).collect())
+    assert spark.table("credit_reports.stress_test_results").count() == res.count()
