@@ -207,3 +207,13 @@ def test_model_segment_migration_covers_every_row(spark, sf001):
     segments = {"High Risk", "Medium Risk", "Low Risk"}
     assert all(r.rule_segment in segments and r.model_segment in segments for r in rows)
     assert len({(r.rule_segment, r.model_segment) for r in rows}) == len(rows)
+
+
+def test_sketch_distinct_counts_within_two_percent(spark, sf001):
+    from creditstress.operators.approx import distinct_ledger_counts
+
+    ledger_rows = common.table(spark, sf001, "repayments")
+    exact = distinct_ledger_counts(ledger_rows).first()
+    sketch = distinct_ledger_counts(ledger_rows, exact=False).first()
+    for name in ("borrowers", "loans", "records"):
+        assert abs(sketch[name] - exact[name]) <= 0.02 * exact[name], name
