@@ -26,14 +26,12 @@ from pyspark.sql import functions as F
 
 from creditstress.operators.features import application_features, attach_history, score
 from creditstress.operators.history import history_measures, with_history_ratios
-from creditstress.operators.ledger import latest_records, utc_date
+from creditstress.operators.ledger import LEDGER_COLUMNS, latest_records, utc_date
 from creditstress.schemas import APPLICATIONS, FEATURE_COLUMNS, HISTORY_MEASURES, REPAYMENTS
 from creditstress.sources.tables import read_table
 from creditstress.sources.upsert import BUCKET, table_exists, upsert, write_buckets
 from creditstress.workspace import job_dir
 
-LEDGER_COLUMNS = [f.name for f in REPAYMENTS.fields]
-
 
 def landing_glob(root: str, name: str = "repayments") -> str:
     """File pattern of a landed table (a single file or a folder of files)."""
@@ -97,7 +95,7 @@ def repayment_history_stream(spark: SparkSession, root: str, output_dir: str | N
 def stream_default_alerts(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
     """One alert per distinct ledger row flagged as a default event."""
     flagged = ledger_stream(spark, source, files_per_batch).where(F.col("is_default_event") == 1)
-    alerts = flagged.dropDuplicates(LEDGER_COLUMNS)
+    alerts = flagged.dropDuplicates(list(LEDGER_COLUMNS))
     sink = out + "/default_alerts"
     _run(alerts.writeStream.format("parquet").option("path", sink), out + "/_checkpoint")
     return spark.read.schema(REPAYMENTS).parquet(sink)
