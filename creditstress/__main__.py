@@ -58,12 +58,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("root", help="folder holding <table>.parquet inputs")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     run.add_argument("--write", help="also write the result as Parquet to this folder (replacing it)")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(job_names()))
         return
     spark = SparkSession.builder.appName(f"creditstress-{args.job}").getOrCreate()
     result = find_job(args.job)(spark, args.root)
+    if args.explain:
+        result.explain("formatted")
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
     if args.show:
