@@ -275,3 +275,34 @@ def delinquency_roll_rates(repayments: DataFrame) -> DataFrame:
         "transitions",
         F.round(F.col("transitions") / F.sum("transitions").over(totals), 4).alias("roll_rate"),
     )
+
+
+def cure_rates(repayments: DataFrame, delinquent_after_days: int = 30, on_time_days: int = 15) -> DataFrame:
+    """Share of seriously late installments followed by an on-time one, per due month.
+
+    An installment is seriously late when more than ``delinquent_after_days``
+    days past due; it is cured when the next installment of the same loan (by
+    installment number, current record versions) was paid with at most
+    ``on_time_days`` of delay. Installments with no next installment are not
+    counted. The window is per loan, so it never holds a whole borrower.
+    """
+    current = latest_records(repayments).where(
+        F.col("loan_id").isNotNull() & F.col("installment_no").isNotNull() & F.col("due_date").isNotNull()
+    )
+    w = Window.partitionBy("loan_id").orderBy("installment_no", "repayment_id")
+    paired = current.select(
+        "due_date",
+        "days_past_due",
+        F.lead("days_past_due").over(w).alias("_next_dpd"),
+        F.lead("paid_amount").over(w).alias("_next_paid"),
+        F.lead("repayment_id").over(w).alias("_next_id"),
+    )
+    late = paired.where((F.col("days_past_due") > delinquent_after_days) & F.col("_next_id").isNotNull())
+    cured = (F.col("_next_dpd") <= on_time_days) & (F.col("_next_paid") > 0)
+    monthly = late.groupBy(F.trunc("due_date", "month").alias("due_month")).agg(
+        F.count(F.lit(1)).alias("delinquent_installments"),
+        F.count_if(cured).alias("cured_installments"),
+    )
+    return monthly.withColumn(
+        "cure_rate", F.round(F.col("cured_installments") / F.col("delinquent_installments"), 4)
+    )

@@ -244,6 +244,32 @@ def loss_by_housing(results: DataFrame) -> DataFrame:
     )
 
 
+# Loan term bands in months: (label, upper bound inclusive); longer terms are "over 36".
+DURATION_BANDS = (("up to 12", 12), ("13-24", 24), ("25-36", 36))
+
+
+def duration_band(months: str = "duration_months") -> Column:
+    """Term band of a loan; a null term is its own band ("unknown")."""
+    expr = F.when(F.col(months).isNull(), F.lit("unknown"))
+    for label, upper in DURATION_BANDS:
+        expr = expr.when(F.col(months) <= upper, F.lit(label))
+    return expr.otherwise(F.lit("over 36"))
+
+
+def loss_by_duration_band(results: DataFrame) -> DataFrame:
+    """Loss, exposure and loss rate per scenario and loan term band."""
+    return summarize(
+        results.withColumn("duration_band", duration_band()),
+        ["scenario_name", "duration_band"],
+        [
+            ("customer_count", "rows"),
+            ("total_exposure", "exposure"),
+            ("total_expected_loss", "loss"),
+            ("expected_loss_rate", "rate"),
+        ],
+    )
+
+
 TOP_RISK_COLUMNS = (
     "customer_id",
     "scenario_name",

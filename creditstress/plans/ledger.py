@@ -124,3 +124,8 @@ def vintage_default_curves(spark: SparkSession, root: str) -> DataFrame:
 def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
     """Transitions between delinquency buckets from one installment to the next."""
     return ledger.delinquency_roll_rates(table(spark, root, "repayments"))
+
+
+def cure_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of seriously late installments followed by an on-time one, per due month."""
+    return ledger.cure_rates(table(spark, root, "repayments"))

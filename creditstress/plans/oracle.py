@@ -646,6 +646,31 @@ SELECT scenario_name, COUNT(*) AS borrowers, {r2("CAST(SUM(loss) AS DOUBLE)")} A
 FROM ranked GROUP BY scenario_name"""
 
 
+LOSS_BY_DURATION_BAND_SQL = f"""WITH {_stress_ctes()},
+banded AS (
+    SELECT *, CASE WHEN duration_months IS NULL THEN 'unknown' WHEN duration_months <= 12 THEN 'up to 12'
+                   WHEN duration_months <= 24 THEN '13-24' WHEN duration_months <= 36 THEN '25-36'
+                   ELSE 'over 36' END AS duration_band
+    FROM stress)
+SELECT scenario_name, duration_band, {N} AS customer_count, {EXP} AS total_exposure, {LOSS} AS total_expected_loss,
+       {RATE} AS expected_loss_rate
+FROM banded GROUP BY scenario_name, duration_band"""
+
+CURE_RATES_SQL = f"""WITH {_CURRENT_LEDGER},
+p AS (
+    SELECT due_date, days_past_due,
+           LEAD(days_past_due) OVER w AS next_dpd, LEAD(paid_amount) OVER w AS next_paid,
+           LEAD(repayment_id) OVER w AS next_id
+    FROM current_ledger
+    WHERE loan_id IS NOT NULL AND installment_no IS NOT NULL AND due_date IS NOT NULL
+    WINDOW w AS (PARTITION BY loan_id ORDER BY installment_no, repayment_id))
+SELECT CAST(date_trunc('month', due_date) AS DATE) AS due_month, COUNT(*) AS delinquent_installments,
+       COUNT(*) FILTER (WHERE next_dpd <= 15 AND next_paid > 0) AS cured_installments,
+       {r4("CAST(COUNT(*) FILTER (WHERE next_dpd <= 15 AND next_paid > 0) AS DOUBLE) / COUNT(*)")} AS cure_rate
+FROM p WHERE days_past_due > 30 AND next_id IS NOT NULL
+GROUP BY 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -711,4 +736,6 @@ def oracle_queries() -> dict[str, str]:
         "vintage_default_curves": VINTAGE_DEFAULT_CURVES_SQL,
         "delinquency_roll_rates": DELINQUENCY_ROLL_RATES_SQL,
         "exposure_concentration": EXPOSURE_CONCENTRATION_SQL,
+        "loss_by_duration_band": LOSS_BY_DURATION_BAND_SQL,
+        "cure_rates": CURE_RATES_SQL,
     }

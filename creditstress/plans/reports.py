@@ -242,3 +242,8 @@ def el_monotonicity_violations(spark: SparkSession, root: str) -> DataFrame:
 def exposure_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Share of exposure and expected loss held by the largest borrowers per scenario."""
     return concentration(results(spark, root))
+
+
+def loss_by_duration_band(spark: SparkSession, root: str) -> DataFrame:
+    """Loss, exposure and loss rate per scenario and loan term band."""
+    return rpt.loss_by_duration_band(results(spark, root))
