@@ -188,3 +188,30 @@ def test_rows_equal_product_of_borrowers_and_scenarios(spark, sf0001):
     res = stress_test_results(feats, scen)
     assert res.count() == feats.count() * scen.count()
     assert res.where(F.col("stressed_pd") > 1).count() == 0
+
+
+def test_zero_exposure_group_has_null_rate(spark):
+    from creditstress.operators import reports as rpt
+
+    zero = ("s", "Low Risk", "Standard Monitoring", 0, 0.1, 0.45, 0.0)
+    res = spark.createDataFrame(
+        [zero, zero],
+        "scenario_name string, risk_segment string, risk_action string, ead int, stressed_pd double, "
+        "stressed_lgd double, expected_loss double",
+    )
+    row = rpt.vw_portfolio_risk_summary(res).first()
+    assert row.total_exposure == 0 and row.expected_loss_rate is None and row.total_expected_loss == 0.0
+
+
+def test_top_fifty_ties_take_lowest_ids(spark):
+    from creditstress.operators import reports as rpt
+
+    rows = [(cid, "severe_stress", "High Risk", 1000, 0.315, 0.55, 1000, 173.25, "Standard Monitoring")
+            for cid in range(51, 0, -1)]
+    res = spark.createDataFrame(
+        rows,
+        "customer_id long, scenario_name string, risk_segment string, credit_amount int, stressed_pd double, "
+        "stressed_lgd double, ead int, expected_loss double, risk_action string",
+    ).repartition(7)
+    top = rpt.top_risk_customers(res).collect()
+    assert [r.customer_id for r in top] == list(range(1, 51))
