@@ -671,6 +671,46 @@ FROM p WHERE days_past_due > 30 AND next_id IS NOT NULL
 GROUP BY 1"""
 
 
+# The declared ledger columns with their DuckDB types.
+_LEDGER_DECLARED = (
+    ("repayment_id", "BIGINT"),
+    ("customer_id", "BIGINT"),
+    ("loan_id", "VARCHAR"),
+    ("installment_no", "INTEGER"),
+    ("due_date", "DATE"),
+    ("paid_date", "DATE"),
+    ("scheduled_amount", "INTEGER"),
+    ("paid_amount", "INTEGER"),
+    ("days_past_due", "INTEGER"),
+    ("is_late_payment", "INTEGER"),
+    ("is_default_event", "INTEGER"),
+    ("received_at", "TIMESTAMP WITH TIME ZONE"),
+)
+
+CONTRACT_CHECK_SQL = f"""WITH declared(name, type) AS (VALUES {", ".join(f"('{n}', '{t}')" for n, t in _LEDGER_DECLARED)}),
+actual AS (SELECT column_name AS name, data_type AS type FROM information_schema.columns
+           WHERE table_name = 'repayments'),
+schema_problems AS (
+    SELECT (SELECT COUNT(*) FROM declared d LEFT JOIN actual a USING (name) WHERE a.type IS DISTINCT FROM d.type)
+         + (SELECT COUNT(*) FROM actual WHERE name NOT IN (SELECT name FROM declared)) AS n)
+SELECT 'schema' AS check_name, '*' AS column_name, CAST(n AS BIGINT) AS violations FROM schema_problems
+UNION ALL SELECT 'null', 'repayment_id', COUNT(*) FILTER (WHERE repayment_id IS NULL) FROM repayments
+UNION ALL SELECT 'null', 'customer_id', COUNT(*) FILTER (WHERE customer_id IS NULL) FROM repayments
+UNION ALL SELECT 'null', 'loan_id', COUNT(*) FILTER (WHERE loan_id IS NULL) FROM repayments
+UNION ALL SELECT 'null', 'installment_no', COUNT(*) FILTER (WHERE installment_no IS NULL) FROM repayments
+UNION ALL SELECT 'null', 'due_date', COUNT(*) FILTER (WHERE due_date IS NULL) FROM repayments
+UNION ALL SELECT 'null', 'scheduled_amount', COUNT(*) FILTER (WHERE scheduled_amount IS NULL) FROM repayments
+UNION ALL SELECT 'null', 'paid_amount', COUNT(*) FILTER (WHERE paid_amount IS NULL) FROM repayments
+UNION ALL SELECT 'range', 'installment_no', COUNT(*) FILTER (WHERE installment_no < 1) FROM repayments
+UNION ALL SELECT 'range', 'scheduled_amount', COUNT(*) FILTER (WHERE scheduled_amount < 100 OR scheduled_amount > 900)
+    FROM repayments
+UNION ALL SELECT 'range', 'paid_amount', COUNT(*) FILTER (WHERE paid_amount < 0) FROM repayments
+UNION ALL SELECT 'range', 'days_past_due', COUNT(*) FILTER (WHERE days_past_due < 0) FROM repayments
+UNION ALL SELECT 'range', 'is_late_payment', COUNT(*) FILTER (WHERE is_late_payment NOT IN (0, 1)) FROM repayments
+UNION ALL SELECT 'range', 'is_default_event', COUNT(*) FILTER (WHERE is_default_event NOT IN (0, 1)) FROM repayments
+UNION ALL SELECT 'row_count', '*', CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END FROM repayments"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -738,4 +778,5 @@ def oracle_queries() -> dict[str, str]:
         "exposure_concentration": EXPOSURE_CONCENTRATION_SQL,
         "loss_by_duration_band": LOSS_BY_DURATION_BAND_SQL,
         "cure_rates": CURE_RATES_SQL,
+        "contract_check": CONTRACT_CHECK_SQL,
     }
