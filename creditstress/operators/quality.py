@@ -68,6 +68,24 @@ def quality_report(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [table_quality(n, df, k) for n, df, k in tables])
 
 
+class QualityFailure(ValueError):
+    """A quality check exceeded what the caller allows."""
+
+
+def fail_on(report: DataFrame, checks: tuple[str, ...] = ("duplicate_keys",), tolerance: int = 0) -> DataFrame:
+    """Opt-in failure: raise when a listed check of a quality report exceeds ``tolerance``.
+
+    Checks never stop a run by themselves; a pipeline that must not continue
+    on, say, duplicated keys wraps its report with this. At most 20 offending
+    rows are read back for the message. Returns the report unchanged.
+    """
+    offending = report.where(F.col("check_name").isin(*checks) & (F.col("value") > tolerance)).limit(20).collect()
+    if offending:
+        detail = "; ".join(f"{r.table_name}.{r.column_name} {r.check_name}={r.value}" for r in offending)
+        raise QualityFailure(detail)
+    return report
+
+
 # Value bounds of the repayment ledger: column -> (low, high), None for open.
 LEDGER_BOUNDS = (
     ("installment_no", 1, None),

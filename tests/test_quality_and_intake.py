@@ -168,3 +168,15 @@ def test_coded_text_files_to_staged_applications(spark, tmp_path):
     assert [r.customer_id for r in staged] == [1, 2, 3, 4]
     assert [r.CreditAmount for r in staged] == [1169, None, 2000, 1169]
     assert staged[1].CheckingAccount == "junk" and staged[1].Risk is None
+
+
+def test_failing_on_findings_is_opt_in(spark):
+    import pytest
+
+    dup = spark.createDataFrame([(1,), (1,), (2,)], "k long")
+    report = quality.quality_report([("t", dup, ["k"])])
+    assert report.count() == 3  # row count, one null count, duplicate keys: no exception
+    with pytest.raises(quality.QualityFailure):
+        quality.fail_on(report)
+    assert quality.fail_on(report, tolerance=1) is report
+    assert quality.fail_on(report, checks=("null_count",)) is report
