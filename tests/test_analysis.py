@@ -217,3 +217,9 @@ def test_sketch_distinct_counts_within_two_percent(spark, sf001):
     sketch = distinct_ledger_counts(ledger_rows, exact=False).first()
     for name in ("borrowers", "loans", "records"):
         assert abs(sketch[name] - exact[name]) <= 0.02 * exact[name], name
+
+
+def test_cluster_assignments_are_repeatable(spark, sf0001):
+    first = sorted(models.borrower_clusters(spark, sf0001, k=4).collect())
+    second = sorted(models.borrower_clusters(spark, sf0001, k=4).collect())
+    assert first == second
