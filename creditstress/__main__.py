@@ -57,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("root", help="folder holding <table>.parquet inputs")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
-    run.add_argument("--write", help="also write the result as Parquet to this folder (replacing it)")
+    run.add_argument("--write", help="also write the result as Parquet to this new folder")
+    run.add_argument("--replace", action="store_true", help="allow --write to replace an existing folder")
     run.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.explain:
         result.explain("formatted")
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.write)
     if args.show:
         result.show(args.show, truncate=False)
 
