@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,3 +77,8 @@ def amount_before(rows: DataFrame, group: str | None, cell: str, order: list[Col
 def unit_interval(*columns: Column | str) -> Column:
     """A hash of the columns as a double, uniform in [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(2**53))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))

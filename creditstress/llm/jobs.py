@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditstress.llm.pieces import vocabulary_words
+from creditstress.llm.pseudonyms import pseudonymise
+from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
 from creditstress.llm.shards import write_shards
 from creditstress.llm.url_rules import PATTERN_RULES, judge_urls, site_rule
@@ -20,6 +22,9 @@ from creditstress.sources.tables import read_raw
 #: The SentencePiece model in the folder that the environment names.
 PIECE_MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
+#: Session setting that holds the secret key of pseudonyms.
+PSEUDONYM_KEY = "creditstress.pseudonym.key"
+
 SITE_RULES = (
     site_rule("allow", "com/"),
     site_rule("block", "example.com/en/"),
@@ -83,3 +88,16 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Judge the url of every page by the site rules and, where none fits, by the pattern rules."""
     return judge_urls(read_raw(spark, root, "pages"), [*SITE_RULES, *PATTERN_RULES])
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Measure all documents by the quality rules and judge them together with the sources they come from."""
+    return judge_documents(read_raw(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "symbols_failed", "failure_rate",
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the personal data in all documents by pseudonyms under the session's key."""
+    return pseudonymise(read_raw(spark, root, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
