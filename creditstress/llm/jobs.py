@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditstress.llm.near_duplicates import near_duplicate_classes
 from creditstress.llm.pieces import vocabulary_words
 from creditstress.llm.pseudonyms import pseudonymise
 from creditstress.llm.quality import judge_documents
@@ -101,3 +102,8 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Replace the personal data in all documents by pseudonyms under the session's key."""
     return pseudonymise(read_raw(spark, root, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Find the near-duplicates of all documents and give each document the smallest id of its class."""
+    return near_duplicate_classes(read_raw(spark, root, "documents"))
