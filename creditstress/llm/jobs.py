@@ -17,6 +17,7 @@ from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
 from creditstress.llm.shards import write_shards
 from creditstress.llm.url_rules import PATTERN_RULES, judge_urls, site_rule
+from creditstress.llm.vector_search import nearest_vectors
 from creditstress.llm.warc import read_archives, write_archives
 from creditstress.sources.tables import read_raw
 
@@ -107,3 +108,8 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Find the near-duplicates of all documents and give each document the smallest id of its class."""
     return near_duplicate_classes(read_raw(spark, root, "documents"))
+
+
+def neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth vec_id."""
+    return nearest_vectors(read_raw(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
