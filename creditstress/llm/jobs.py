@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditstress.llm.mixture import mixture_epochs, token_count
 from creditstress.llm.near_duplicates import near_duplicate_classes
 from creditstress.llm.pieces import vocabulary_words
 from creditstress.llm.pseudonyms import pseudonymise
@@ -113,3 +114,9 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 def neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings by inner product for every twentieth vec_id."""
     return nearest_vectors(read_raw(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def document_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to as many tokens as they hold, with small sources repeated and large ones cut."""
+    docs = read_raw(spark, root, "documents")
+    return mixture_epochs(docs, budget=docs.agg(F.sum(token_count(F.col("text")))).first()[0] or 0)
