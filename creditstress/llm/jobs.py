@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditstress.llm.mixture import mixture_epochs, token_count
 from creditstress.llm.near_duplicates import near_duplicate_classes
-from creditstress.llm.pieces import vocabulary_words
+from creditstress.llm.pieces import decoded, encode_documents, vocabulary_words
 from creditstress.llm.pseudonyms import pseudonymise
 from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
@@ -120,3 +120,9 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents to as many tokens as they hold, with small sources repeated and large ones cut."""
     docs = read_raw(spark, root, "documents")
     return mixture_epochs(docs, budget=docs.agg(F.sum(token_count(F.col("text")))).first()[0] or 0)
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents into token ids, and decode these back into text."""
+    encoded = encode_documents(read_raw(spark, root, "documents"), PIECE_MODEL)
+    return encoded.withColumn("decoded", decoded(F.col("tokens"), PIECE_MODEL))
