@@ -166,7 +166,9 @@ class Vocabulary:
         return apart
 
 
-vocabulary = lru_cache(2)(Vocabulary)
+@lru_cache(2)
+def vocabulary(model: str) -> Vocabulary:
+    return Vocabulary(model)
 
 
 def packed(texts: np.ndarray, width: int) -> list[np.ndarray]:
