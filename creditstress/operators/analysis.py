@@ -18,6 +18,10 @@ from creditstress.functions import scoring
 from creditstress.functions.numeric import scaled, unscaled
 from creditstress.operators.stress import apply_stress, expand_scenarios
 from creditstress.policy import DEFAULT_STRESS, StressPolicy
+from creditstress.workspace import checkpoint_dir
+
+# Base PDs are whole numbers of this part.
+PD_UNITS = 10_000
 
 
 def _capped(pd: Column, cap: float = 1.0) -> Column:
@@ -111,6 +115,7 @@ def reverse_stress_multiplier(
     the points just below the first coarse hit. The answer is the same as a
     full scan; otherwise every point is evaluated.
     """
+    checkpoint_dir(features.sparkSession)
     pinned = _combos(features).checkpoint(eager=True)
     rows = pinned.count()
     full = F.concat(F.array(F.lit(0)), F.sequence(F.lit(lo_hundredths), F.lit(hi_hundredths)))
@@ -146,7 +151,12 @@ def pd_calibration_multiplier(
     steps: int = 10_000,
     per_unit: int = 1000,
 ) -> DataFrame:
-    """Smallest PD scaling (grid of 1/per_unit steps) at which the mean capped base PD reaches the bad-label share."""
+    """Smallest PD scaling (grid of 1/per_unit steps) at which the mean capped base PD reaches the bad-label share.
+
+    Base PDs have four decimals, so sums of scaled PDs are exact as whole
+    numbers of ``PD_UNITS * per_unit`` to one, and a tie with the bad-label share counts as reached.
+    """
+    checkpoint_dir(features.sparkSession)
     labelled = features.where(F.col("risk_label").isin(good, bad) & F.col("base_pd").isNotNull())
     per_pd = labelled.groupBy("base_pd").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("risk_label") == bad).alias("_bad")
@@ -154,24 +164,25 @@ def pd_calibration_multiplier(
     pinned = per_pd.checkpoint(eager=True)
     spread = _spread(pinned, pinned.count(), steps)
     grid = spread.select("*", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_k"))
-    m = F.col("_k").cast("double") / F.lit(float(per_unit))
+    one = PD_UNITS * per_unit
+    scaled = F.least(F.round(F.col("base_pd") * PD_UNITS).cast("long") * F.col("_k"), F.lit(one))
     by_k = grid.groupBy("_k").agg(
-        F.sum(_capped(F.col("base_pd") * m) * F.col("_n")).alias("_pd_sum"),
+        F.sum(scaled * F.col("_n")).alias("_pd_sum"),
         F.sum("_n").alias("_total"),
         F.sum("_bad").alias("_bads"),
     )
     summary = by_k.agg(
         F.max("_total").alias("_total"),
         F.max("_bads").alias("_bads"),
-        F.collect_list(F.struct("_k", (F.col("_pd_sum") / F.col("_total")).alias("_mean"))).alias("_curve"),
+        F.collect_list(F.struct("_k", "_pd_sum")).alias("_curve"),
     )
     rate = F.try_divide(F.col("_bads").cast("double"), F.col("_total").cast("double"))
     chosen = summary.select(
-        "_bads", "_total", F.array_min(F.filter("_curve", lambda p: p["_mean"] >= rate)).alias("_hit")
+        "_bads", "_total", F.array_min(F.filter("_curve", lambda p: p["_pd_sum"] >= F.col("_bads") * one)).alias("_hit")
     )
     return chosen.select(
         (F.col("_hit._k").cast("double") / F.lit(float(per_unit))).alias("multiplier"),
-        F.round(F.col("_hit._mean"), 4).alias("calibrated_mean_pd"),
+        F.round(F.col("_hit._pd_sum") / F.lit(float(one)) / F.col("_total"), 4).alias("calibrated_mean_pd"),
         F.round(rate, 4).alias("observed_bad_rate"),
     )
 

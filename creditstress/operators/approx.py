@@ -7,15 +7,15 @@ many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUANTILES = (0.5, 0.9, 0.99)
 # Rank error of percentile_approx is about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch:
-# two standard deviations stay within 2%.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches as a power of two: at 15 their relative
+# standard error is about 0.5%, so three estimates stay within 2% together.
+DISTINCT_LOG_SIZE = 15
 
 
 def _quantile_cols(value: str, names: tuple[str, ...]):
@@ -38,16 +38,17 @@ def dpd_quantiles(repayments: DataFrame) -> DataFrame:
     return grouped.select("due_year", *cols)
 
 
-def distinct_ledger_counts(repayments: DataFrame, exact: bool = True) -> DataFrame:
+def distinct_ledger_counts(repayments: DataFrame, exact: bool = False) -> DataFrame:
     """Distinct borrowers, loans and repayment records in the ledger.
 
-    By default the counts are exact: each value is de-duplicated inside its
-    map task before the shuffle, so only distinct values move. With
-    ``exact=False`` a HyperLogLog++ sketch (``DISTINCT_RSD``) is used instead,
-    which moves no values at all; its code generation has a fixed start-up
-    cost of several seconds, so it pays off only on very large ledgers.
+    Each task keeps one sketch per column, and only the sketches are shuffled.
+    With ``exact=True`` all distinct values are instead.
     """
-    count = F.count_distinct if exact else (lambda c: F.approx_count_distinct(c, DISTINCT_RSD))
+
+    def estimate(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(DISTINCT_LOG_SIZE))), F.lit(0).cast("long"))
+
+    count = F.count_distinct if exact else estimate
     return repayments.agg(
         count("customer_id").alias("borrowers"),
         count("loan_id").alias("loans"),

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditstress.functions import ledger as L
-from creditstress.operators.keys import consecutive_ids
+from creditstress.operators.keys import running_total
 from creditstress.policy import DEFAULT_DELINQUENCY, DelinquencyPolicy
 from creditstress.schemas import REPAYMENTS
 
@@ -39,25 +39,49 @@ def installment_schedule(loans: DataFrame) -> DataFrame:
     """Installments of every loan with consecutive ``repayment_id`` in
     (customer, loan index, installment) order.
 
-    Repeated loan keys with different start dates are ordered by due date, so
-    ids are reproducible. Range partitioning on the full composite key splits
-    a borrower with many loans across tasks.
+    Only loans are sorted and numbered: each learns how many installments come
+    before its own, and then expands into numbered rows where it lies. Repeated
+    loan keys take turns installment by installment, ordered by due date, so ids
+    are reproducible.
     """
-    rows = schedule_rows(loans)
-    order = ["customer_id", "loan_index", "installment_no", "due_date"]
-    numbered = consecutive_ids(rows, order, "repayment_id")
-    return numbered.select("repayment_id", "customer_id", "loan_id", "installment_no", "due_date")
+    keys = ["customer_id", "loan_index"]
+    # Versions of one loan key are numbered together: they share their installment numbers.
+    versions = loans.where(F.col("installments") >= 1).groupBy(*keys, "start_date", "installments").agg(F.count(F.lit(1)).alias("times"))
+    counted = versions.groupBy(*keys).agg(
+        F.sum(F.col("installments") * F.col("times")).alias("amount"),
+        F.sort_array(F.collect_list(F.struct("start_date", "installments", "times"))).alias("versions"),
+    )
+    placed = running_total(counted, keys, "amount", "before")
+    own = placed.select(*keys, "before", "versions", F.posexplode("versions").alias("place", "own"))
+    copies = own.select("*", F.explode(F.sequence(F.lit(0), F.col("own.times") - 1)).alias("copy"))
+    rows = copies.select("*", F.explode(F.sequence(F.lit(1), F.col("own.installments"))).alias("installment_no"))
+
+    def earlier(version: Column, at: Column) -> Column:
+        """Installments of a version before this row: those with lower numbers, and this number's if the version is earlier."""
+        upto = F.when(at < F.col("place"), F.col("installment_no")).otherwise(F.col("installment_no") - 1)
+        return F.least(version["installments"], upto) * version["times"]
+
+    others = F.aggregate(F.transform("versions", earlier), F.lit(0).cast("long"), lambda total, x: total + x)
+    return rows.select(
+        (F.col("before") + others + F.col("copy") + 1).cast("long").alias("repayment_id"),
+        "customer_id",
+        L.loan_key("customer_id", "loan_index").alias("loan_id"),
+        F.col("installment_no").cast("int").alias("installment_no"),
+        F.date_add("own.start_date", F.col("installment_no") * 30).alias("due_date"),
+    )
 
 
 def missing_installments(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     """Distinct scheduled installments with no ledger row of the same loan id and number.
 
     An anti join on (loan_id, installment_no); null loan ids match nothing.
-    Both sides are de-duplicated first (inside each map task, before the
-    shuffle), so repeated deliveries of one installment never pile up on one
-    join key.
+    Repeated loan rows are reduced to the longest before they are expanded:
+    the installments of a shorter one with the same start are among its own.
+    Repeated deliveries are reduced inside each map task, so they never pile up
+    on one join key.
     """
-    sched = schedule_rows(loans).select("customer_id", "loan_id", "installment_no", "due_date").distinct()
+    longest = loans.groupBy("customer_id", "loan_index", "start_date").agg(F.max("installments").alias("installments"))
+    sched = schedule_rows(longest).select("customer_id", "loan_id", "installment_no", "due_date")
     seen = repayments.select("loan_id", "installment_no").where(F.col("loan_id").isNotNull()).distinct()
     return sched.join(seen, ["loan_id", "installment_no"], "left_anti").select(
         "customer_id", "loan_id", "installment_no", "due_date"
@@ -81,9 +105,10 @@ def latest_records(repayments: DataFrame) -> DataFrame:
 def duplicate_repayment_ids(repayments: DataFrame) -> DataFrame:
     """Repayment ids delivered more than once, with copies, distinct versions and arrival span.
 
-    Two partial aggregations: distinct row versions first, then per id.
+    Rows are placed by id once; both the distinct versions and the ids are then
+    counted where they lie.
     """
-    versions = repayments.groupBy(*repayments.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = repayments.repartition("repayment_id").groupBy(*repayments.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("repayment_id").agg(
         F.sum("_copies").cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_versions"),
@@ -258,7 +283,8 @@ def delinquency_roll_rates(repayments: DataFrame) -> DataFrame:
     """How installments move between delinquency buckets from one installment to the next.
 
     Within each loan (current record versions, ordered by installment number),
-    each installment is paired with the previous one. ``roll_rate`` is the
+    each installment is paired with the one numbered just before it; where that
+    one never arrived there is no transition. ``roll_rate`` is the
     share of transitions out of ``from_bucket`` that land in ``to_bucket``.
     The window is partitioned by loan id, so each window holds one loan's
     installments, however many loans a borrower has.
@@ -266,7 +292,8 @@ def delinquency_roll_rates(repayments: DataFrame) -> DataFrame:
     current = latest_records(repayments).where(F.col("loan_id").isNotNull() & F.col("installment_no").isNotNull())
     w = Window.partitionBy("loan_id").orderBy("installment_no", "repayment_id")
     bucketed = current.select("loan_id", "installment_no", "repayment_id", dpd_bucket().alias("to_bucket"))
-    paired = bucketed.withColumn("from_bucket", F.lag("to_bucket").over(w)).where(F.col("from_bucket").isNotNull())
+    before = F.when(F.lag("installment_no").over(w) == F.col("installment_no") - 1, F.lag("to_bucket").over(w))
+    paired = bucketed.withColumn("from_bucket", before).where(F.col("from_bucket").isNotNull())
     counts = paired.groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("transitions"))
     totals = Window.partitionBy("from_bucket")
     return counts.select(
@@ -283,21 +310,19 @@ def cure_rates(repayments: DataFrame, delinquent_after_days: int = 30, on_time_d
     An installment is seriously late when more than ``delinquent_after_days``
     days past due; it is cured when the next installment of the same loan (by
     installment number, current record versions) was paid with at most
-    ``on_time_days`` of delay. Installments with no next installment are not
-    counted. The window is per loan, so it never holds a whole borrower.
+    ``on_time_days`` of delay. Installments whose next one is not in the ledger
+    are not counted. The window is per loan, so it never holds a whole borrower.
     """
-    current = latest_records(repayments).where(
-        F.col("loan_id").isNotNull() & F.col("installment_no").isNotNull() & F.col("due_date").isNotNull()
-    )
+    current = latest_records(repayments).where(F.col("loan_id").isNotNull() & F.col("installment_no").isNotNull())
     w = Window.partitionBy("loan_id").orderBy("installment_no", "repayment_id")
     paired = current.select(
         "due_date",
         "days_past_due",
         F.lead("days_past_due").over(w).alias("_next_dpd"),
         F.lead("paid_amount").over(w).alias("_next_paid"),
-        F.lead("repayment_id").over(w).alias("_next_id"),
+        (F.lead("installment_no").over(w) == F.col("installment_no") + 1).alias("_followed"),
     )
-    late = paired.where((F.col("days_past_due") > delinquent_after_days) & F.col("_next_id").isNotNull())
+    late = paired.where((F.col("days_past_due") > delinquent_after_days) & F.col("_followed") & F.col("due_date").isNotNull())
     cured = (F.col("_next_dpd") <= on_time_days) & (F.col("_next_paid") > 0)
     monthly = late.groupBy(F.trunc("due_date", "month").alias("due_month")).agg(
         F.count(F.lit(1)).alias("delinquent_installments"),

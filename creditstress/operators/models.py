@@ -111,11 +111,11 @@ def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(assigned: DataFrame) -> DataFrame:
-    """Per cluster: borrower rows, mean base PD, bad-label share and mean repayment behaviour."""
+    """Per cluster: borrower rows, mean base PD, share of bad among good and bad labels, and mean repayment behaviour."""
     return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("borrower_rows"),
         F.round(F.avg("base_pd"), 4).alias("avg_base_pd"),
-        F.round(F.avg((F.col("risk_label") == "bad").cast("double")), 4).alias("bad_share"),
+        F.round(F.avg(F.when(F.col("risk_label").isin("good", "bad"), (F.col("risk_label") == "bad").cast("double"))), 4).alias("bad_share"),
         F.round(F.avg("late_payment_ratio"), 4).alias("avg_late_payment_ratio"),
         F.round(F.avg("max_days_past_due"), 2).alias("avg_max_days_past_due"),
         F.round(F.avg("credit_amount"), 2).alias("avg_credit_amount"),

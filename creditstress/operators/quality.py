@@ -126,9 +126,12 @@ def contract_check(
     Rules: ``schema`` (declared columns missing or mistyped plus undeclared
     columns), ``null`` per required column, ``range`` per bounded column and
     ``row_count`` (1 when the table is empty). All counts come from one pass.
-    A required column that is missing counts every row as null.
+    A required column that is missing counts every row as null. Bounds are
+    checked on values cast to the declared type, so a mistyped column is
+    reported without stopping the run; values that don't cast break no bound.
     """
     schema_count = len(schema_violations(df.schema, declared))
+    types = {f.name: f.dataType for f in declared.fields}
     present = set(df.columns)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     rules = [("schema", "*", F.lit(schema_count).cast("long"))]
@@ -140,7 +143,7 @@ def contract_check(
             rules.append(("null", c, F.col("_rows")))
     for c, low, high in bounds:
         if c in present:
-            aggs.append(F.count_if(_outside(F.col(c), low, high)).alias(f"range_{c}"))
+            aggs.append(F.count_if(_outside(F.col(c).try_cast(types.get(c, df.schema[c].dataType)), low, high)).alias(f"range_{c}"))
             rules.append(("range", c, F.col(f"range_{c}")))
         else:
             rules.append(("range", c, F.lit(0).cast("long")))

@@ -129,13 +129,16 @@ def scenario_losses(
 ) -> DataFrame:
     """Expected loss and action of each feature row under the named scenarios, side by side.
 
-    Adds ``<name>_el`` and ``<name>_action`` for each name. The named scenario
-    rows are looked up once (at most ``len(names)`` rows); a missing scenario
-    gives a null loss. No rows are multiplied, so this is a single pass over
+    Adds ``<name>_el`` and ``<name>_action`` for each name. A missing scenario
+    gives a null loss; one that occurs more than once has no single loss and
+    raises ``ValueError``. No rows are multiplied, so this is a single pass over
     the features.
     """
-    wanted = scenarios.where(F.col("scenario_name").isin(*names)).select("scenario_name", "pd_multiplier")
-    found = {r["scenario_name"]: r["pd_multiplier"] for r in bounded_rows(wanted, len(names)) or []}
+    wanted = scenarios.where(F.col("scenario_name").isin(*names)).groupBy("scenario_name")
+    rows = wanted.agg(F.count(F.lit(1)).alias("times"), F.first("pd_multiplier").alias("pd_multiplier")).collect()
+    if repeated := sorted(r["scenario_name"] for r in rows if r["times"] > 1):
+        raise ValueError(f"scenarios occur more than once: {', '.join(repeated)}")
+    found = {r["scenario_name"]: r["pd_multiplier"] for r in rows}
     out = features
     for name in names:
         mult = F.lit(found.get(name)).cast("double")

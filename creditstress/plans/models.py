@@ -9,7 +9,7 @@ from creditstress.functions import scoring
 from creditstress.operators import models
 from creditstress.operators import reports as rpt
 from creditstress.operators.stress import stress_test_results
-from creditstress.plans.common import features, table
+from creditstress.plans.common import features, materialize, table
 from creditstress.schemas import FEATURE_COLUMNS
 from creditstress.workspace import job_dir
 
@@ -22,7 +22,7 @@ def pd_model_scores(spark: SparkSession, root: str, output_dir: str | None = Non
     batches can be scored with the same model.
     """
     out = output_dir or job_dir(spark, "pd_model_scores", root)
-    rows = models.labelled(features(spark, root))
+    rows = models.labelled(materialize(features(spark, root)))
     train, held = models.holdout_split(rows)
     model = models.fit_pd_model(train)
     model.write().overwrite().save(out + "/pd_model")
@@ -37,7 +37,7 @@ def model_pd_stress_summary(spark: SparkSession, root: str) -> DataFrame:
     then scored, its PD rounded to 4 places, and segmented and stressed with
     the usual rules.
     """
-    feats = features(spark, root)
+    feats = materialize(features(spark, root))
     model = models.fit_pd_model(models.labelled(feats))
     modelled = models.predict_pd(model, feats).withColumn("base_pd", F.round("predicted_pd", 4))
     modelled = modelled.withColumn("risk_segment", scoring.risk_segment("base_pd")).select(*FEATURE_COLUMNS)
@@ -46,7 +46,7 @@ def model_pd_stress_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def borrower_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Behavioural cluster of each borrower row, next to its rule-based segment."""
-    feats = features(spark, root)
+    feats = materialize(features(spark, root))
     model = models.fit_clusters(feats, k=k)
     return models.assign_clusters(model, feats).select(
         "customer_id", F.col("cluster").cast("int").alias("cluster"), "risk_segment", "base_pd"
@@ -55,7 +55,7 @@ def borrower_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def borrower_cluster_profiles(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Profile of each behavioural cluster, to compare with the fixed risk segments."""
-    feats = features(spark, root)
+    feats = materialize(features(spark, root))
     model = models.fit_clusters(feats, k=k)
     assigned = models.assign_clusters(model, feats).withColumn("cluster", F.col("cluster").cast("int"))
     return models.cluster_profiles(assigned)
@@ -69,7 +69,7 @@ def model_segment_migration(spark: SparkSession, root: str) -> DataFrame:
     the rule-based base PD. One row per (rule segment, model segment) pair with
     the row count and both mean PDs.
     """
-    feats = features(spark, root)
+    feats = materialize(features(spark, root))
     model = models.fit_pd_model(models.labelled(feats))
     scored = models.predict_pd(model, feats).withColumn("model_pd", F.round("predicted_pd", 4))
     return scored.groupBy(

@@ -621,8 +621,9 @@ b AS (
                 WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS to_bucket
     FROM current_ledger WHERE loan_id IS NOT NULL AND installment_no IS NOT NULL),
 p AS (
-    SELECT LAG(to_bucket) OVER (PARTITION BY loan_id ORDER BY installment_no, repayment_id) AS from_bucket, to_bucket
-    FROM b),
+    SELECT CASE WHEN LAG(installment_no) OVER w = installment_no - 1 THEN LAG(to_bucket) OVER w END AS from_bucket,
+           to_bucket
+    FROM b WINDOW w AS (PARTITION BY loan_id ORDER BY installment_no, repayment_id)),
 c AS (SELECT from_bucket, to_bucket, COUNT(*) AS transitions FROM p WHERE from_bucket IS NOT NULL GROUP BY 1, 2)
 SELECT from_bucket, to_bucket, transitions,
        {r4("CAST(transitions AS DOUBLE) / SUM(transitions) OVER (PARTITION BY from_bucket)")} AS roll_rate
@@ -633,15 +634,17 @@ pb AS (SELECT scenario_name, customer_id, SUM(CAST(expected_loss AS DECIMAL(18,2
               CAST(SUM(ead) AS BIGINT) AS ead
        FROM stress GROUP BY scenario_name, customer_id),
 ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY scenario_name ORDER BY loss DESC NULLS LAST, customer_id)
-                     AS rk FROM pb)
+                     AS rk,
+                     ROW_NUMBER() OVER (PARTITION BY scenario_name ORDER BY ead DESC NULLS LAST, customer_id)
+                     AS ead_rk FROM pb)
 SELECT scenario_name, COUNT(*) AS borrowers, {r2("CAST(SUM(loss) AS DOUBLE)")} AS total_expected_loss,
        {r4("CAST(SUM(loss) FILTER (WHERE rk <= 10) AS DOUBLE) / NULLIF(CAST(SUM(loss) AS DOUBLE), 0)")}
            AS top10_loss_share,
-       {r4("CAST(SUM(ead) FILTER (WHERE rk <= 10) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")}
+       {r4("CAST(SUM(ead) FILTER (WHERE ead_rk <= 10) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")}
            AS top10_exposure_share,
        {r4("CAST(SUM(loss) FILTER (WHERE rk <= 100) AS DOUBLE) / NULLIF(CAST(SUM(loss) AS DOUBLE), 0)")}
            AS top100_loss_share,
-       {r4("CAST(SUM(ead) FILTER (WHERE rk <= 100) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")}
+       {r4("CAST(SUM(ead) FILTER (WHERE ead_rk <= 100) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")}
            AS top100_exposure_share
 FROM ranked GROUP BY scenario_name"""
 
@@ -660,14 +663,14 @@ CURE_RATES_SQL = f"""WITH {_CURRENT_LEDGER},
 p AS (
     SELECT due_date, days_past_due,
            LEAD(days_past_due) OVER w AS next_dpd, LEAD(paid_amount) OVER w AS next_paid,
-           LEAD(repayment_id) OVER w AS next_id
+           LEAD(installment_no) OVER w = installment_no + 1 AS followed
     FROM current_ledger
-    WHERE loan_id IS NOT NULL AND installment_no IS NOT NULL AND due_date IS NOT NULL
+    WHERE loan_id IS NOT NULL AND installment_no IS NOT NULL
     WINDOW w AS (PARTITION BY loan_id ORDER BY installment_no, repayment_id))
 SELECT CAST(date_trunc('month', due_date) AS DATE) AS due_month, COUNT(*) AS delinquent_installments,
        COUNT(*) FILTER (WHERE next_dpd <= 15 AND next_paid > 0) AS cured_installments,
        {r4("CAST(COUNT(*) FILTER (WHERE next_dpd <= 15 AND next_paid > 0) AS DOUBLE) / COUNT(*)")} AS cure_rate
-FROM p WHERE days_past_due > 30 AND next_id IS NOT NULL
+FROM p WHERE days_past_due > 30 AND followed AND due_date IS NOT NULL
 GROUP BY 1"""
 
 

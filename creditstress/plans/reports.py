@@ -195,16 +195,14 @@ def _reference_losses(spark: SparkSession, root: str, policy: StressPolicy = DEF
 def customer_scenario_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Each borrower's expected loss under baseline, mild and severe stress side by side.
 
-    Losses are computed per feature row for the three scenarios at once (no
-    expansion), then summed per borrower so a repeated application adds up.
+    Summed over the stress results, so repeated applications and repeated
+    scenario rows add up, and borrowers appear only if there is a scenario.
     """
-    losses = _reference_losses(spark, root)
-    return losses.groupBy("customer_id").agg(
-        *[
-            F.round(exact_sum(f"{n}_el", 2), 2).alias(f"{n}_el")
-            for n in DEFAULT_REPORTS.reference_scenarios
-        ]
+    names = DEFAULT_REPORTS.reference_scenarios
+    losses = results(spark, root).select(
+        "customer_id", *[F.when(F.col("scenario_name") == n, F.col("expected_loss")).alias(f"{n}_el") for n in names]
     )
+    return losses.groupBy("customer_id").agg(*[F.round(exact_sum(f"{n}_el", 2), 2).alias(f"{n}_el") for n in names])
 
 
 def risk_action_migration(spark: SparkSession, root: str) -> DataFrame:
