@@ -1,49 +1,52 @@
-"""Keyed upserts into a Parquet table split into hash buckets.
-
-Rows are placed in ``bucket = pmod(xxhash64(keys), buckets)`` partitions. An
-upsert rewrites only the buckets that hold incoming keys (dynamic partition
-overwrite), so the cost of a small change does not grow with the table. The
-merged content is checkpointed to the session's reliable checkpoint folder
-before it is written back, which detaches it from the files being replaced.
-
-The bucket count is part of a table's layout: keep it fixed for the life of
-the table, or rows of one key could end up in two buckets.
+"""Keyed upserts into a Parquet table of hash buckets that is never half-written.
+
+Rows are placed in ``bucket = pmod(xxhash64(keys), buckets)``. An upsert reads
+only the buckets that hold incoming keys, writes their new contents to a folder
+of its own and then adds an entry to the table's log that names this folder for
+those buckets. Readers take each bucket from the newest entry that holds it. So
+a stop at any point leaves the table as it was, and files in use are never
+overwritten. Folders that no entry needs any more can be removed by the storage's
+own retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditstress.workspace import checkpoint_dir
-
 BUCKET = "bucket"
+LOG = "_log"
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+def bucket_folders(spark: SparkSession, path: str) -> dict[int, tuple[int, str, int]]:
+    """For every bucket of the table at ``path``: its entry's number, its folder, and the table's bucket count."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        log = spark.read.schema("entry long, folder string, bucket int, buckets int").parquet(f"{path}/{LOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    newest = log.groupBy(BUCKET).agg(F.max(F.struct("entry", "folder", "buckets")).alias("newest")).collect()
+    return {r[BUCKET]: tuple(r["newest"]) for r in newest}
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether an upsert into the table at ``path`` has been completed."""
+    return bool(bucket_folders(spark, path))
 
 
-def write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Write ``df`` bucketed by ``keys``, replacing only the buckets it contains."""
-    (
-        df.withColumn(BUCKET, bucket_of(keys, buckets))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def read_buckets(spark: SparkSession, path: str, only: set[int] | None = None) -> DataFrame | None:
+    """The table's current rows, or those of some buckets; None if no bucket is there."""
+    folders = [f"{path}/{folder}/{BUCKET}={b}" for b, (_, folder, _) in bucket_folders(spark, path).items() if only is None or b in only]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def upsert(
@@ -52,20 +55,36 @@ def upsert(
     keys: list[str],
     buckets: int,
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    changed: DataFrame | None = None,
 ) -> None:
-    """Merge ``incoming`` into the bucketed table at ``path``.
+    """Merge ``incoming`` into the table at ``path``.
 
     ``resolve(stored, incoming)`` returns the rows to keep for the touched
-    buckets; ``stored`` holds the current rows of those buckets only.
+    buckets; ``stored`` holds the current rows of those buckets. Buckets are
+    touched by the keys of ``changed``, by default those of ``incoming``. The
+    bucket count of a table is that of its first upsert. One writer at a time.
     """
     spark = incoming.sparkSession
-    checkpoint_dir(spark)
-    tagged = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = tagged.select(BUCKET).distinct()
-        current = stored.join(touched, BUCKET, "left_semi").drop(BUCKET)
-    else:
-        current = incoming.limit(0)
-    merged = resolve(current, incoming.select(*current.columns)).checkpoint(eager=True)
-    write_buckets(merged, path, keys, buckets)
+    current = bucket_folders(spark, path)
+    buckets = next((count for _, _, count in current.values()), buckets)
+    touched = {r[0] for r in (changed or incoming).select(bucket_of(keys, buckets)).distinct().collect()}
+    if not touched:
+        return
+    stored = read_buckets(spark, path, touched)
+    merged = resolve(incoming.limit(0) if stored is None else stored.select(*incoming.columns), incoming)
+    entry = 1 + max((number for number, _, _ in current.values()), default=0)
+    folder = f"entry-{entry:08d}-{uuid.uuid4().hex[:8]}"
+    tagged = merged.withColumn(BUCKET, bucket_of(keys, buckets))
+    tagged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    # A bucket that lost all its rows has no folder; it gets an empty one, so that its old rows are not read.
+    held = {r[0] for r in spark.read.schema(tagged.schema).parquet(f"{path}/{folder}").select(BUCKET).distinct().collect()}
+    for bucket in touched - held:
+        merged.limit(0).write.parquet(f"{path}/{folder}/{BUCKET}={bucket}")
+    rows = [(entry, folder, bucket, buckets) for bucket in sorted(touched)]
+    log = spark.createDataFrame(rows, "entry long, folder string, bucket int, buckets int")
+    log.coalesce(1).write.mode("append").parquet(f"{path}/{LOG}")
+
+
+def replace_rows(keys: DataFrame, on: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A rule for ``upsert``: stored rows with one of ``keys`` give way to the incoming rows."""
+    return lambda stored, incoming: stored.join(keys.select(*on).distinct(), on, "left_anti").unionByName(incoming)

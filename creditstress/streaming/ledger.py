@@ -9,11 +9,11 @@ Sinks are chosen per job:
 * the landing copy and the default alerts use Spark's Parquet file sink,
   which commits each micro-batch exactly once;
 * per-borrower and per-day roll-ups keep running totals in the state store
-  and emit only changed groups (update mode); each micro-batch's changes are
-  written to its own ``batch_id`` partition of a change log (overwritten if
-  the batch is replayed), and the current table is the latest change per key;
-* the staged ledger and the incremental features table are keyed upserts
-  that rewrite only the hash buckets holding changed keys.
+  and emit only changed groups (update mode), whose new totals replace the
+  old ones in a keyed table;
+* these tables, the staged ledger and the incremental features are keyed
+  upserts that rewrite only the hash buckets holding changed keys. Merging a
+  batch again changes nothing, so a batch that is replayed after a stop is safe.
 
 No watermark is set: rows may arrive in any order and none may be dropped
 for arriving late, so state is kept per key for the life of the stream.
@@ -21,15 +21,17 @@ for arriving late, so state is kept per key for the life of the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditstress.operators.features import application_features, attach_history, score
 from creditstress.operators.history import history_measures, with_history_ratios
 from creditstress.operators.ledger import LEDGER_COLUMNS, latest_records, utc_date
+from creditstress.plans.common import materialize
 from creditstress.schemas import APPLICATIONS, FEATURE_COLUMNS, HISTORY_MEASURES, REPAYMENTS
 from creditstress.sources.tables import read_table
-from creditstress.sources.upsert import BUCKET, table_exists, upsert, write_buckets
+from creditstress.sources.upsert import read_buckets, replace_rows, upsert
 from creditstress.workspace import job_dir
 
 
@@ -46,43 +48,67 @@ def ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def check_landed_files(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """The landed files as they are now; raises ``ValueError`` if one that an earlier run read has changed since.
+
+    A stream reads each path once, so rows of a file rewritten in place would be missed.
+    """
+    now = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    try:
+        read = spark.read.schema(now.schema).parquet(out + "/landed_files")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return now
+    changed = read.exceptAll(read.intersect(now)).join(now, "path", "left_semi").select("path").limit(5).collect()
+    if changed:
+        raise ValueError(f"landed files were changed after they had been read: {', '.join(r['path'] for r in changed)}")
+    return now.join(read, "path", "left_anti")
+
+
+def _run(writer, spark: SparkSession, source: str, out: str) -> None:
+    """Process all files that have landed since the last run, and note them as read."""
+    new = [tuple(r) for r in check_landed_files(spark, source, out).collect()]
+    query = writer.option("checkpointLocation", out + "/_checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
+    if new:
+        files = spark.createDataFrame(new, "path string, modificationTime timestamp, length long")
+        files.coalesce(1).write.mode("append").parquet(out + "/landed_files")
+
 
+def _current_sink(path: str, keys: list[str], buckets: int):
+    """Keeps the newest totals of each group that a batch reports."""
 
-def _changes_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.persist()
+        upsert(batch, path, keys, buckets, replace_rows(batch, keys))
+        batch.unpersist()
 
     return write
 
 
-def current_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest change per key from a change log partitioned by ``batch_id``."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return changes.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "batch_id")
-
-
-def land_repayments(spark: SparkSession, source: str, staged: str, checkpoint: str, files_per_batch=None) -> DataFrame:
+def land_repayments(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
     """Append every landed row to the staged ledger exactly once."""
     stream = ledger_stream(spark, source, files_per_batch)
-    _run(stream.writeStream.format("parquet").option("path", staged), checkpoint)
+    staged = out + "/staged_repayments"
+    _run(stream.writeStream.format("parquet").option("path", staged), spark, source, out)
     return spark.read.schema(REPAYMENTS).parquet(staged)
 
 
 def repayments_landing_stream(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Move landed ledger files into the staged ledger continuously."""
     out = output_dir or job_dir(spark, "repayments_landing_stream", root)
-    return land_repayments(spark, landing_glob(root), out + "/staged_repayments", out + "/_checkpoint")
+    return land_repayments(spark, landing_glob(root), out)
 
 
-def stream_history(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
+def stream_history(spark: SparkSession, source: str, out: str, files_per_batch=None, buckets: int = 16) -> DataFrame:
     """Per-borrower running repayment history; returns the current table."""
     agg = ledger_stream(spark, source, files_per_batch).groupBy("customer_id").agg(*history_measures())
-    changes = out + "/history_changes"
-    _run(agg.writeStream.outputMode("update").foreachBatch(_changes_sink(changes)), out + "/_checkpoint")
-    current = current_rows(spark.read.parquet(changes), ["customer_id"])
+    table = out + "/history"
+    _run(agg.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["customer_id"], buckets)), spark, source, out)
+    current = read_buckets(spark, table)
+    if current is None:
+        current = spark.createDataFrame([], REPAYMENTS).groupBy("customer_id").agg(*history_measures())
     return with_history_ratios(current).select("customer_id", *HISTORY_MEASURES)
 
 
@@ -97,7 +123,7 @@ def stream_default_alerts(spark: SparkSession, source: str, out: str, files_per_
     flagged = ledger_stream(spark, source, files_per_batch).where(F.col("is_default_event") == 1)
     alerts = flagged.dropDuplicates(list(LEDGER_COLUMNS))
     sink = out + "/default_alerts"
-    _run(alerts.writeStream.format("parquet").option("path", sink), out + "/_checkpoint")
+    _run(alerts.writeStream.format("parquet").option("path", sink), spark, source, out)
     return spark.read.schema(REPAYMENTS).parquet(sink)
 
 
@@ -109,18 +135,20 @@ def default_event_alerts_stream(spark: SparkSession, root: str, output_dir: str
 
 def stream_daily_counts(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
     """Rows, late payments and default events per UTC day of arrival."""
-    daily = (
-        ledger_stream(spark, source, files_per_batch)
-        .groupBy(utc_date("received_at").alias("received_day"))
-        .agg(
+    table = out + "/daily_counts"
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(utc_date("received_at").alias("received_day")).agg(
             F.count(F.lit(1)).alias("row_count"),
             F.sum("is_late_payment").cast("long").alias("late_count"),
             F.sum("is_default_event").cast("long").alias("default_count"),
         )
-    )
-    changes = out + "/daily_changes"
-    _run(daily.writeStream.outputMode("update").foreachBatch(_changes_sink(changes)), out + "/_checkpoint")
-    return current_rows(spark.read.parquet(changes), ["received_day"])
+
+    daily = counted(ledger_stream(spark, source, files_per_batch))
+    # A few thousand days at most: one bucket.
+    _run(daily.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["received_day"], 1)), spark, source, out)
+    current = read_buckets(spark, table)
+    return counted(spark.createDataFrame([], REPAYMENTS)) if current is None else current
 
 
 def daily_ledger_counts_stream(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -147,16 +175,17 @@ def stream_upsert_repayments(
     marks = out + "/high_marks"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         incoming = latest_records(batch)
         upsert(incoming, table, ["repayment_id"], buckets, _keep_latest)
         batch.agg(F.max("received_at").alias("received_at_high_mark"), F.count(F.lit(1)).alias("rows")).write.mode(
             "overwrite"
         ).parquet(f"{marks}/batch_id={batch_id}")
+        batch.unpersist()
 
-    _run(ledger_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), out + "/_checkpoint")
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], REPAYMENTS)
-    return spark.read.parquet(table).select(*LEDGER_COLUMNS)
+    _run(ledger_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), spark, source, out)
+    current = read_buckets(spark, table)
+    return spark.createDataFrame([], REPAYMENTS) if current is None else current.select(*LEDGER_COLUMNS)
 
 
 def upsert_staged_repayments(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -173,38 +202,42 @@ def stream_customer_features(
     buckets: int = 16,
     files_per_batch=None,
 ) -> DataFrame:
-    """Keep the scored features table current as ledger rows land.
+    """Keep the scored features table current as ledger rows land and applications change.
 
-    The table starts with every application scored on a clean history. Each
-    micro-batch carries the running history of the borrowers it touched; only
-    their application rows are rescored and upserted.
+    Each micro-batch carries the running history of the borrowers it touched.
+    Their histories are stored, and their applications scored anew. Every run
+    begins with the applications that are new, changed or gone since the last
+    one: their borrowers are scored on the stored histories.
     """
-    table = out + "/customer_credit_features"
+    table, histories, known = (f"{out}/{name}" for name in ("customer_credit_features", "history", "applications"))
+    key = ["customer_id"]
     apps = application_features(applications.select(*[f.name for f in APPLICATIONS.fields]))
-    empty_history = spark.createDataFrame([], "customer_id long").select(
-        "customer_id", *[F.lit(None).alias(c) for c in ("total_installments", "late_payment_count",
-                                                        "default_event_count", "avg_days_past_due",
-                                                        "max_days_past_due", "late_payment_ratio",
-                                                        "repayment_completion_ratio")]
-    )
-    if not table_exists(spark, table):
-        initial = score(attach_history(apps, empty_history)).select(*FEATURE_COLUMNS)
-        write_buckets(initial, table, ["customer_id"], buckets)
+    no_history = spark.createDataFrame([], REPAYMENTS).groupBy(*key).agg(*history_measures())
+
+    def rescore(borrowers: DataFrame, history: DataFrame) -> None:
+        """Replace the feature rows of some borrowers."""
+        touched = apps.join(borrowers, key, "left_semi")
+        rescored = score(attach_history(touched, with_history_ratios(history))).select(*FEATURE_COLUMNS)
+        upsert(rescored, table, key, buckets, replace_rows(borrowers, key), changed=borrowers)
+
+    digests = apps.groupBy(*key).agg(F.sum(F.xxhash64(*apps.columns).cast("decimal(38,0)")).alias("digest"), F.count(F.lit(1)).alias("times"))
+    before = read_buckets(spark, known)
+    changed = digests if before is None else digests.exceptAll(before.select(*digests.columns)).unionByName(before.join(digests, key, "left_anti"))
+    changed = materialize(changed)
+    stored = read_buckets(spark, histories)
+    rescore(changed.select(*key), no_history if stored is None else stored)
+    upsert(digests.join(changed.select(*key), key, "left_semi"), known, key, buckets, replace_rows(changed, key), changed=changed)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        history = with_history_ratios(batch)
-        touched_apps = apps.join(history.select("customer_id"), "customer_id", "left_semi")
-        rescored = score(attach_history(touched_apps, history)).select(*FEATURE_COLUMNS)
-
-        def replace(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            kept = stored.join(history.select("customer_id"), "customer_id", "left_anti")
-            return kept.unionByName(incoming)
-
-        upsert(rescored, table, ["customer_id"], buckets, replace)
-
-    agg = ledger_stream(spark, source, files_per_batch).groupBy("customer_id").agg(*history_measures())
-    _run(agg.writeStream.outputMode("update").foreachBatch(refresh), out + "/_checkpoint")
-    return spark.read.parquet(table).drop(BUCKET).select(*FEATURE_COLUMNS)
+        batch.persist()
+        upsert(batch, histories, key, buckets, replace_rows(batch, key))
+        rescore(batch.select(*key), batch)
+        batch.unpersist()
+
+    agg = ledger_stream(spark, source, files_per_batch).groupBy(*key).agg(*history_measures())
+    _run(agg.writeStream.outputMode("update").foreachBatch(refresh), spark, source, out)
+    current = read_buckets(spark, table)
+    return score(attach_history(apps.limit(0), with_history_ratios(no_history))).select(*FEATURE_COLUMNS) if current is None else current.select(*FEATURE_COLUMNS)
 
 
 def incremental_customer_features(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from creditstress.operators.features import customer_credit_features
 from creditstress.operators.history import repayment_history
 from creditstress.operators.ledger import latest_records, utc_date
+from creditstress.sources import upsert
 from creditstress.sources.tables import read_table
 from creditstress.streaming import ledger as streams
 from tests.compare import first_difference, same_multiset
@@ -39,10 +40,10 @@ def _glob(source):
     return f"{source}/*/*.parquet"
 
 
-def _redeliver(spark, ledger, source):
+def _redeliver(spark, ledger, source, part="part-9"):
     # A re-delivery of existing rows: every 10th repayment id arrives again unchanged.
     again = ledger.where(F.pmod("repayment_id", F.lit(10)) == 0)
-    again.coalesce(1).write.mode("overwrite").parquet(f"{source}/part-9")
+    again.coalesce(1).write.mode("overwrite").parquet(f"{source}/{part}")
     return ledger.unionByName(again)
 
 
@@ -63,8 +64,8 @@ def test_history_stream_survives_restart_and_redelivery(spark, landing):
 def test_landing_stream_keeps_every_row_once(spark, landing):
     ledger, root, source = landing
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    staged = streams.land_repayments(spark, _glob(source), out + "/staged", out + "/ck", files_per_batch=2)
-    staged_again = streams.land_repayments(spark, _glob(source), out + "/staged", out + "/ck", files_per_batch=2)
+    staged = streams.land_repayments(spark, _glob(source), out, files_per_batch=2)
+    staged_again = streams.land_repayments(spark, _glob(source), out, files_per_batch=2)
     landed = spark.read.parquet(_glob(source))
     assert staged.count() == landed.count() == staged_again.count()
     assert same_multiset(staged.collect(), landed.select(*staged.columns).collect())
@@ -73,6 +74,8 @@ def test_landing_stream_keeps_every_row_once(spark, landing):
 def test_alerts_are_distinct_flagged_rows(spark, landing):
     ledger, root, source = landing
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streams.stream_default_alerts(spark, _glob(source), out, files_per_batch=1)
+    _redeliver(spark, ledger, source, "part-7")
     got = streams.stream_default_alerts(spark, _glob(source), out, files_per_batch=1).collect()
     landed = spark.read.schema(ledger.schema).parquet(_glob(source))
     want = landed.where("is_default_event = 1").distinct().collect()
@@ -82,6 +85,8 @@ def test_alerts_are_distinct_flagged_rows(spark, landing):
 def test_daily_counts_match_batch(spark, landing):
     ledger, root, source = landing
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streams.stream_daily_counts(spark, _glob(source), out, files_per_batch=1)
+    _redeliver(spark, ledger, source, "part-8")
     got = streams.stream_daily_counts(spark, _glob(source), out, files_per_batch=1).collect()
     landed = spark.read.schema(ledger.schema).parquet(_glob(source))
     want = landed.groupBy(utc_date("received_at").alias("received_day")).agg(
@@ -111,3 +116,61 @@ def test_incremental_features_equal_full_rebuild(spark, landing, sf0001):
     landed = spark.read.schema(ledger.schema).parquet(_glob(source))
     want = customer_credit_features(apps, landed).collect()
     assert same_multiset(got, want), first_difference(got, want)
+
+
+def test_features_follow_new_corrected_and_withdrawn_applications(spark, landing, sf0001):
+    ledger, root, source = landing
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    apps = read_table(spark, sf0001, "applications")
+    landed = spark.read.schema(ledger.schema).parquet(_glob(source))
+    early = apps.where("customer_id % 7 != 0")
+    corrected = apps.where("customer_id % 5 != 0").withColumn("Housing", F.when(F.col("customer_id") % 3 == 0, "own").otherwise(F.col("Housing")))
+    for table in (early, corrected):
+        got = streams.stream_customer_features(spark, table, _glob(source), out, buckets=4).collect()
+        want = customer_credit_features(table, landed).collect()
+        assert same_multiset(got, want), first_difference(got, want)
+
+
+def test_a_stopped_upsert_leaves_the_table_as_it_was(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k long, v string")
+    keep = lambda df: upsert.replace_rows(df, ["k"])
+    first = rows(*[(i, "old") for i in range(50)])
+    upsert.upsert(first, path, ["k"], 8, keep(first))
+
+    def stops(stored, incoming):
+        """Writes some of the new bucket files and then fails."""
+        return stored.unionByName(incoming).withColumn("v", F.when(F.col("k") == 1, F.raise_error(F.lit("stopped"))).otherwise("half"))
+
+    change = rows((1, "new"), (2, "new"))
+    with pytest.raises(Exception, match="stopped"):
+        upsert.upsert(change, path, ["k"], 8, stops)
+    current = lambda: dict(upsert.read_buckets(spark, path).select("k", "v").collect())
+    assert current() == {i: "old" for i in range(50)}
+    for _ in range(2):  # a replayed batch changes nothing more
+        upsert.upsert(change, path, ["k"], 8, keep(change))
+        assert current() == {i: "new" if i in (1, 2) else "old" for i in range(50)}
+    gone = rows(*[(i, "") for i in range(50)])
+    upsert.upsert(gone.limit(0), path, ["k"], 8, keep(gone), changed=gone)
+    assert current() == {}
+
+
+def test_only_touched_buckets_are_written(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    first = spark.range(1000).withColumn("v", F.lit(0))
+    upsert.upsert(first, path, ["id"], 16, upsert.replace_rows(first, ["id"]))
+    one = first.where("id = 5").withColumn("v", F.lit(1))
+    upsert.upsert(one, path, ["id"], 16, upsert.replace_rows(one, ["id"]))
+    entries = [entry for entry, _, _ in upsert.bucket_folders(spark, path).values()]
+    assert sorted(entries) == [1] * 15 + [2]
+
+
+def test_files_rewritten_in_place_are_an_error(spark, sf0001):
+    ledger = read_table(spark, sf0001, "repayments")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = base + "/landed.parque[t]"
+    ledger.limit(10).toPandas().to_parquet(base + "/landed.parquet", coerce_timestamps="us")
+    streams.land_repayments(spark, source, base + "/out")
+    ledger.limit(500).toPandas().to_parquet(base + "/landed.parquet", coerce_timestamps="us")
+    with pytest.raises(ValueError, match="changed after they had been read"):
+        streams.land_repayments(spark, source, base + "/out")
