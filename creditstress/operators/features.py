@@ -42,15 +42,17 @@ def application_features(applications: DataFrame) -> DataFrame:
     return applications.select(*[F.col(src).alias(dst) for src, dst in APPLICATION_RENAMES])
 
 
-def attach_history(apps: DataFrame, history: DataFrame) -> DataFrame:
+def attach_history(apps: DataFrame, history: DataFrame, on: list[str] | None = None) -> DataFrame:
     """Left-join each application to its borrower's history and fill defaults.
 
     Applications without repayments keep a clean history (zero counts and a
     completion ratio of 1); repayments without an application are dropped.
-    The history has one row per borrower, so the join never multiplies rows.
+    The history has one row per borrower, or per values of ``on``, so the join
+    never multiplies rows.
     """
-    hist = history.select("customer_id", *[name for name, _, _ in HISTORY_DEFAULTS])
-    joined = apps.join(hist, "customer_id", "left")
+    keys = on or ["customer_id"]
+    hist = history.select(*keys, *[name for name, _, _ in HISTORY_DEFAULTS])
+    joined = apps.join(hist, keys, "left")
     return joined.withColumns(
         {name: F.coalesce(F.col(name), F.lit(value).cast(dtype)) for name, value, dtype in HISTORY_DEFAULTS}
     )

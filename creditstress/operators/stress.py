@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditstress.functions import scoring
+from creditstress.functions.numeric import exact_sum
 from creditstress.policy import DEFAULT_STRESS, StressPolicy
 from creditstress.schemas import SCENARIOS, STRESS_COLUMNS
 
@@ -121,6 +122,55 @@ def stress_test_results(
     return apply_stress(pairs, policy).select(*STRESS_COLUMNS)
 
 
+def macro_multiplier(
+    reference_unemployment: float = 0.04,
+    reference_interest: float = 0.03,
+    unemployment_sensitivity: float = 9.0,
+    interest_sensitivity: float = 6.0,
+) -> Column:
+    """PD multiplier of a scenario from its rates: 1 at the reference rates, growing with both, never below 0."""
+    unemployment = unemployment_sensitivity * (F.col("unemployment_rate") - reference_unemployment)
+    interest = interest_sensitivity * (F.col("interest_rate") - reference_interest)
+    multiplier = F.round(1 + unemployment + interest, 4)
+    return F.when(multiplier < 0, 0.0).otherwise(multiplier)
+
+
+def macro_linked_losses(features: DataFrame, scenarios: DataFrame, multiplier: Column) -> DataFrame:
+    """Portfolio loss of every scenario under a multiplier derived from its rates."""
+    linked = scenarios.withColumn("pd_multiplier", multiplier)
+    losses = stress_test_results(features, linked).groupBy("scenario_name").agg(
+        F.round(exact_sum("expected_loss", 2), 2).alias("total_expected_loss")
+    )
+    return linked.join(losses, "scenario_name", "left").select(
+        "scenario_name", "unemployment_rate", "inflation_rate", "interest_rate", "pd_multiplier", "total_expected_loss"
+    )
+
+
+def loss_change_attribution(
+    features: DataFrame, scenarios: DataFrame, baseline: str = "baseline", policy: StressPolicy = DEFAULT_STRESS
+) -> DataFrame:
+    """What drives each scenario's loss away from the baseline's: default probability, severity, or both together.
+
+    The baseline's rates follow from the same row, so nothing is joined. Without
+    a baseline there is nothing to compare with, and no rows.
+    """
+    rows = scenarios.where(F.col("scenario_name") == baseline).select("pd_multiplier").limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError(f"scenarios occur more than once: {baseline}")
+    results = stress_test_results(features, scenarios if rows else scenarios.limit(0), policy)
+    multiplier = F.lit(rows[0]["pd_multiplier"] if rows else None).cast("double")
+    compared = results.select(
+        "scenario_name", "risk_segment", F.col("stressed_pd").alias("p"), F.col("stressed_lgd").alias("g"), F.col("ead").cast("double").alias("e"),
+        scoring.stressed_pd(F.col("base_pd"), multiplier, policy).alias("p0"), scoring.stressed_lgd(F.col("lgd"), F.lit(baseline), policy).alias("g0"),
+    )
+    whole = F.col("p").isNotNull() & F.col("g").isNotNull() & F.col("p0").isNotNull() & F.col("g0").isNotNull()
+    parts = {
+        "baseline_loss": "p0 * g0 * e", "pd_effect": "(p - p0) * g0 * e", "lgd_effect": "p0 * (g - g0) * e",
+        "joint_effect": "(p - p0) * (g - g0) * e", "scenario_loss": "p * g * e",
+    }
+    return compared.groupBy("scenario_name", "risk_segment").agg(*[F.sum(F.when(whole, F.expr(term))).alias(name) for name, term in parts.items()])
+
+
 def scenario_losses(
     features: DataFrame,
     scenarios: DataFrame,

@@ -169,22 +169,6 @@ def register_views(results: DataFrame) -> list[str]:
     return ["stress_test_results", *[name for name, _ in VIEWS]]
 
 
-def publish_reporting_tables(results: DataFrame, database: str = "default") -> list[str]:
-    """Save the results and the six reporting views as catalog tables.
-
-    Temp views live only in their session; these tables outlive it, so SQL
-    users in other sessions can query ``<database>.vw_...``. Each is a
-    snapshot of this run and is replaced by the next one.
-    """
-    spark = results.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    results.write.mode("overwrite").saveAsTable(f"`{database}`.stress_test_results")
-    stored = spark.table(f"`{database}`.stress_test_results")
-    for name, build in VIEWS:
-        build(stored).write.mode("overwrite").saveAsTable(f"`{database}`.{name}")
-    return [f"{database}.stress_test_results", *[f"{database}.{name}" for name, _ in VIEWS]]
-
-
 def reporting_views(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Publish the stress results and six views for SQL users; report their sizes."""
     out = _out(spark, "reporting_views", root, output_dir)

@@ -714,6 +714,101 @@ UNION ALL SELECT 'range', 'is_default_event', COUNT(*) FILTER (WHERE is_default_
 UNION ALL SELECT 'row_count', '*', CASE WHEN COUNT(*) = 0 THEN 1 ELSE 0 END FROM repayments"""
 
 
+INT_FIELDS = (2, 5, 8, 11, 13, 16, 18, 21)
+_FIELDS = (
+    "checking_account_status duration_months credit_history purpose credit_amount savings_account employment_since "
+    "installment_rate personal_status_sex other_debtors present_residence_since property age other_installment_plans "
+    "housing existing_credits job people_liable telephone foreign_worker risk_class"
+).split()
+_RECORDS = f"""records AS (
+  SELECT source_file, line_no, {", ".join(f"{_INT_TOKEN.format(i=i) if i in INT_FIELDS else f't[{i}]'} AS {n}" for i, n in enumerate(_FIELDS, 1))}
+  FROM (SELECT *, regexp_extract_all(record, '\\S+') AS t FROM credit_lines) WHERE len(t) > 0)"""
+
+CODED_CREDIT_FILE_SQL = f"WITH {_RECORDS}\nSELECT * FROM records"
+
+CODED_FIELD_CONTRACT_SQL = "WITH lines AS (SELECT regexp_extract_all(record, '\\S+') AS t FROM credit_lines)\n" + "\nUNION ALL ".join(
+    f"""SELECT {i} AS position, '{n}' AS field_name, COUNT(*) FILTER (WHERE len(t) < {i}) AS missing_values,
+    COUNT(*) FILTER (WHERE {i in INT_FIELDS} AND len(t) >= {i} AND {_INT_TOKEN.format(i=i)} IS NULL) AS uncastable_values,
+    COUNT(*) FILTER (WHERE len(t) >= {i} AND {
+        f"{_INT_TOKEN.format(i=i)} NOT IN (1, 2)" if n == "risk_class" else "FALSE" if i in INT_FIELDS
+        else f"t[{i}] NOT IN (SELECT code FROM category_codes WHERE field = '{n}')"}) AS unknown_values
+    FROM lines WHERE len(t) > 0"""
+    for i, n in enumerate(_FIELDS, 1)
+)
+
+ATTRIBUTE_INFORMATION_VALUE_SQL = f"""WITH {_RECORDS},
+cells AS ({" UNION ALL ".join(f"SELECT '{n}' AS field, upper({n}) AS code, risk_class FROM records WHERE risk_class IN (1, 2)"
+                              for i, n in enumerate(_FIELDS, 1) if i not in INT_FIELDS)}),
+c AS (SELECT field, code, COUNT(*) FILTER (WHERE risk_class = 1) AS g, COUNT(*) FILTER (WHERE risk_class = 2) AS b
+      FROM cells WHERE code IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, CAST(g AS DOUBLE) / NULLIF(SUM(g) OVER f, 0) AS gs, CAST(b AS DOUBLE) / NULLIF(SUM(b) OVER f, 0) AS bs
+      FROM c WINDOW f AS (PARTITION BY field)),
+w AS (SELECT *, CASE WHEN g > 0 AND b > 0 THEN ln(gs / bs) END AS woe FROM s)
+SELECT w.field, w.code, k.label, g AS good_count, b AS bad_count, CAST(b AS DOUBLE) / (g + b) AS bad_rate,
+       woe AS weight_of_evidence, SUM((gs - bs) * woe) OVER (PARTITION BY w.field) AS information_value
+FROM w LEFT JOIN category_codes k ON k.field = w.field AND k.code = w.code"""
+
+_LINKED = f"""linked AS (
+  SELECT * REPLACE (greatest({r4("1 + 9.0::DOUBLE * (unemployment_rate - 0.04::DOUBLE) + 6.0::DOUBLE * (interest_rate - 0.03::DOUBLE)")}, 0.0)
+                    * CASE WHEN unemployment_rate + interest_rate IS NOT NULL THEN 1 END AS pd_multiplier) FROM scenarios)"""
+MACRO_LINKED_MULTIPLIERS_SQL = f"""WITH {_LINKED}, {_stress_ctes(scenarios="linked")}
+SELECT l.*, (SELECT {LOSS} FROM stress s WHERE s.scenario_name = l.scenario_name) AS total_expected_loss FROM linked l"""
+
+LOSS_CHANGE_ATTRIBUTION_SQL = f"""WITH {_stress_ctes()},
+b AS (SELECT *, {r4("CASE WHEN base_pd * m > 1 THEN 1.0 ELSE base_pd * m END")} AS p0, lgd AS g0
+      FROM stress, (SELECT pd_multiplier AS m FROM scenarios WHERE scenario_name = 'baseline')),
+x AS (SELECT *, stressed_pd AS p, stressed_lgd AS g, (stressed_pd + stressed_lgd + p0 + g0 + ead) IS NOT NULL AS whole FROM b)
+SELECT scenario_name, risk_segment, SUM(p0 * g0 * ead) FILTER (WHERE whole) AS baseline_loss,
+       SUM((p - p0) * g0 * ead) FILTER (WHERE whole) AS pd_effect, SUM(p0 * (g - g0) * ead) FILTER (WHERE whole) AS lgd_effect,
+       SUM((p - p0) * (g - g0) * ead) FILTER (WHERE whole) AS joint_effect, SUM(p * g * ead) FILTER (WHERE whole) AS scenario_loss
+FROM x GROUP BY ALL"""
+
+_ALL_BORROWERS = """applicants AS (
+  SELECT * FROM applications UNION ALL BY NAME
+  SELECT DISTINCT customer_id FROM loans WHERE customer_id NOT IN (SELECT customer_id FROM applications))"""
+LOAN_BOOK_STRESS_SQL = f"""WITH {_ALL_BORROWERS}, {_features_ctes("applicants")},
+borrowers AS (SELECT customer_id, MAX(base_pd) AS base_pd, MAX(lgd) AS lgd FROM features GROUP BY 1),
+lent AS (SELECT customer_id, loan_index, MAX(principal) AS ead FROM loan_principals GROUP BY ALL),
+book AS (SELECT DISTINCT customer_id, loan_index FROM loans),
+s AS (SELECT s.scenario_name, b.base_pd, l.ead, s.pd_multiplier,
+             {r4("CASE WHEN base_pd * pd_multiplier > 1 THEN 1.0 ELSE base_pd * pd_multiplier END")} AS stressed_pd,
+             {r4(f"lgd + CAST({DEFAULT_ADDON_CASE} AS DOUBLE)")} AS stressed_lgd
+      FROM book JOIN borrowers b USING (customer_id) LEFT JOIN lent l USING (customer_id, loan_index), scenarios s),
+stress AS (SELECT *, {r2("(stressed_pd * stressed_lgd) * CAST(ead AS DOUBLE)")} AS expected_loss,
+                  CASE WHEN base_pd >= 0.15 THEN 'High Risk' WHEN base_pd >= 0.08 THEN 'Medium Risk' ELSE 'Low Risk' END AS risk_segment
+           FROM s)
+SELECT scenario_name, risk_segment, COUNT(*) AS loan_count, COUNT(*) FILTER (WHERE ead IS NULL) AS loans_without_principal,
+       {EXP} AS total_exposure, {LOSS} AS total_expected_loss, {RATE} AS expected_loss_rate
+FROM stress GROUP BY scenario_name, risk_segment"""
+
+ARREARS_AGING_SQL = f"""WITH {_CURRENT_LEDGER},
+months AS (SELECT last_day(CAST(m AS DATE)) AS month_end FROM range(DATE '2021-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(m)),
+o AS (SELECT month_end, customer_id, loan_id, due_date,
+             scheduled_amount - CASE WHEN paid_date <= month_end THEN paid_amount ELSE 0 END AS open
+      FROM current_ledger, months
+      WHERE loan_id IS NOT NULL AND due_date < month_end AND scheduled_amount IS NOT NULL),
+l AS (SELECT month_end, customer_id, loan_id, month_end - MIN(due_date) AS days, SUM(open) AS open FROM o WHERE open > 0 GROUP BY month_end, customer_id, loan_id)
+SELECT month_end, CASE WHEN days <= 15 THEN '1-15' WHEN days <= 59 THEN '16-59' WHEN days <= 89 THEN '60-89' ELSE '90+' END AS age_bucket,
+       COUNT(*) AS loan_count, CAST(SUM(open) AS BIGINT) AS overdue_amount
+FROM l GROUP BY 1, 2"""
+
+PD_BACKTEST_SQL = "\nUNION ALL\n".join(
+    f"""SELECT DATE '{day}' AS cutoff_date, risk_segment, COUNT(*) AS borrower_rows, AVG(base_pd) AS mean_base_pd,
+       COUNT(*) FILTER (WHERE defaulted = 1) AS default_count, AVG(CASE WHEN defaulted = 1 THEN 1.0 ELSE 0.0 END) AS default_rate
+FROM (WITH known AS (SELECT * FROM repayments WHERE received_at < TIMESTAMPTZ '{day} 00:00:00+00'), {_features_ctes(ledger="known")}
+      SELECT * FROM features)
+JOIN (SELECT customer_id, MAX(is_default_event) AS defaulted FROM repayments
+      WHERE due_date >= DATE '{day}' AND due_date < DATE '{day}' + INTERVAL 1 YEAR GROUP BY 1) USING (customer_id)
+GROUP BY risk_segment"""
+    for day in (f"{2022 + i // 4}-{1 + 3 * (i % 4):02d}-01" for i in range(12))
+)
+
+REFRESHED_REPORTING_VIEWS_SQL = f"""WITH refreshed AS ({REPORTING_VIEWS_SQL}),
+reference AS (SELECT * FROM scenarios WHERE scenario_name IN ('baseline', 'mild_stress', 'severe_stress')),
+first AS ({REPORTING_VIEWS_SQL.replace("CROSS JOIN scenarios s", "CROSS JOIN reference s")})
+SELECT view_name, first.row_count AS first_row_count, refreshed.row_count FROM first JOIN refreshed USING (view_name)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -782,4 +877,13 @@ def oracle_queries() -> dict[str, str]:
         "loss_by_duration_band": LOSS_BY_DURATION_BAND_SQL,
         "cure_rates": CURE_RATES_SQL,
         "contract_check": CONTRACT_CHECK_SQL,
+        "coded_credit_file": CODED_CREDIT_FILE_SQL,
+        "coded_field_contract": CODED_FIELD_CONTRACT_SQL,
+        "attribute_information_value": ATTRIBUTE_INFORMATION_VALUE_SQL,
+        "macro_linked_multipliers": MACRO_LINKED_MULTIPLIERS_SQL,
+        "loss_change_attribution": LOSS_CHANGE_ATTRIBUTION_SQL,
+        "loan_book_stress": LOAN_BOOK_STRESS_SQL,
+        "arrears_aging": ARREARS_AGING_SQL,
+        "pd_backtest": PD_BACKTEST_SQL,
+        "refreshed_reporting_views": REFRESHED_REPORTING_VIEWS_SQL,
     }

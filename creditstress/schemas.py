@@ -74,10 +74,19 @@ CATEGORY_CODES = _struct(
     ("label", _STR),
 )
 
+LOAN_PRINCIPALS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("loan_index", T.IntegerType()),
+        T.StructField("principal", T.IntegerType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "applications": APPLICATIONS,
     "repayments": REPAYMENTS,
     "loans": LOANS,
+    "loan_principals": LOAN_PRINCIPALS,
     "scenarios": SCENARIOS,
     "credit_lines": CREDIT_LINES,
     "category_codes": CATEGORY_CODES,

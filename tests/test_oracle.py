@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from creditstress.plans import analysis, jobs, ledger, models, reports
+from creditstress.plans import analysis, jobs, ledger, models, portfolio, reports, views
 from creditstress.streaming import ledger as streams
 from creditstress.plans.oracle import oracle_queries
 from tests.compare import duckdb_rows, first_difference, normalise, same_multiset
 
-MODULES = (reports, ledger, analysis, jobs, streams, models)
+MODULES = (reports, ledger, analysis, jobs, streams, models, portfolio, views)
 
 # Jobs whose row order is defined, with the columns that define it.
 ORDERED = {

@@ -84,13 +84,20 @@ def test_reporting_views_are_queryable(spark, sf0001):
         assert spark.sql(f"SELECT COUNT(*) FROM {name}").first()[0] == n
 
 
-def test_published_reporting_tables_match_views(spark, sf0001):
+def test_views_follow_the_saved_results(spark, sf0001):
     from creditstress.operators import reports as rpt
     from creditstress.plans import reports as report_jobs
+    from creditstress.plans import views
+
+    path, database = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/results", "credit_views"
+    results = report_jobs.stress_test_results(spark, sf0001, output_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    views.save_results(results.where("scenario_name = 'baseline'"), path, database)
+    names = views.define_views(spark, database)
+    for run in (results.where("scenario_name = 'baseline'"), results):
+        views.save_results(run, path, database)
+        for name in names:
+            expected = getattr(rpt, name.rpartition(".")[2])(run)
+            shown = spark.table(name)
+            assert shown.columns == expected.columns and shown.dtypes == expected.dtypes
+            assert same_multiset(shown.collect(), expected.collect()), name
 
-    res = report_jobs.stress_test_results(spark, sf0001, output_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    names = jobs.publish_reporting_tables(res, database="credit_reports")
-    assert len(names) == 7
-    got = spark.table("credit_reports.vw_portfolio_risk_summary").collect()
-    assert sorted(got) == sorted(rpt.vw_portfolio_risk_summary(res).collect())
-    assert spark.table("credit_reports.stress_test_results").count() == res.count()
