@@ -17,10 +17,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from creditstress.plans import analysis, jobs, ledger, models, reports
+from creditstress.plans import analysis, jobs, ledger, models, portfolio, reports, views
 from creditstress.streaming import ledger as streams
 
-JOB_MODULES = (reports, ledger, analysis, jobs, models, streams)
+JOB_MODULES = (reports, ledger, analysis, jobs, models, streams, portfolio, views)
 
 
 def _is_job(module, name: str, fn) -> bool:

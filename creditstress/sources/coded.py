@@ -9,7 +9,7 @@ written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditstress.functions.text import int_token, tokens
@@ -29,17 +29,23 @@ def risk_label(risk_class: Column) -> Column:
 def read_coded_text(spark: SparkSession, path: str) -> DataFrame:
     """Read coded text files as (source_file, line_no, record).
 
-    Each file is read whole (a landing file holds a few thousand lines) and
-    split into lines, so ``line_no`` is the exact 1-based position in its file
-    however the files are distributed over tasks.
+    Large files are read in splits by several tasks. Lines are numbered inside
+    their split, from the count of lines in the file's earlier splits on, so
+    ``line_no`` is the exact 1-based position in the file.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("_body"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.regexp_replace("value", r"\r$", "").alias("record"),
     )
-    return files.select(
-        "source_file", F.posexplode(F.split("_body", r"\r?\n")).alias("_pos", "record")
-    ).select("source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "record")
+    split = ["source_file", "_split"]
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy(*split).agg(F.count(F.lit(1)).alias("_lines")).select(
+        *split, F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = F.row_number().over(Window.partitionBy(*split).orderBy("_at"))
+    return lines.join(before, split).select("source_file", (F.col("_before") + inside).alias("line_no"), "record")
 
 
 def parse_coded_lines(lines: DataFrame, record: str = "record") -> DataFrame:

@@ -180,3 +180,18 @@ def test_failing_on_findings_is_opt_in(spark):
         quality.fail_on(report)
     assert quality.fail_on(report, tolerance=1) is report
     assert quality.fail_on(report, checks=("null_count",)) is report
+
+
+def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(1, 3001)]
+    (tmp_path / "a.txt").write_bytes("\r\n".join(lines).encode() + b"\r\n")
+    (tmp_path / "b.txt").write_text("only\n\nlast")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_coded_text(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        found = {(r.source_file.rsplit("/", 1)[1], r.line_no): r.record for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {("a.txt", i): line for i, line in enumerate(lines, 1)} | {("b.txt", 1): "only", ("b.txt", 2): "", ("b.txt", 3): "last"}
