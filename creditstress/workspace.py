@@ -47,7 +47,8 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    # Spark adds a folder of the session's own to a checkpoint folder set in code; outputs go beside it.
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
     return base.rstrip("/") + "/creditstress-output"
 
 
