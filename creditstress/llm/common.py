@@ -29,6 +29,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def many(df: DataFrame) -> DataFrame:
+    """``df`` marked as a table that grows with the data: a join with it is planned for any size, never as a broadcast."""
+    return df.hint("merge")
+
+
 def set_aside(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` with columns that would clash with ``names`` renamed to ``<name>_input``.
 

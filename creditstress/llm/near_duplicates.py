@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditstress.llm.common import stored
+from creditstress.llm.common import many, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -37,6 +37,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def word_hashes(words: Sequence[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+
+
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
     """Hash of every shingle in text order, equal shingles told apart by their occurrence number."""
     width = min(SHINGLE_WORDS, len(words))
@@ -79,10 +83,8 @@ def sketches(words: np.ndarray, count: int = SKETCHES, shingles: int = SKETCH_SH
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def text_sketches(texts: pd.Series) -> pd.Series:
-    split = [(text or "").split() for text in texts]
-    hashes = pd.util.hash_array(np.array([word for words in split for word in words], dtype=object), categorize=False)
-    ends = np.cumsum([len(words) for words in split])
-    return pd.Series([sketches(part) for part in np.split(hashes, ends[:-1])] if split else [], dtype=object)
+    # One text at a time: the words of a whole batch as Python strings would take many times its size.
+    return texts.map(lambda text: sketches(word_hashes((text or "").split())))
 
 
 def banded_distance(longer: Sequence, shorter: Sequence, band: int) -> int | None:
@@ -169,7 +171,8 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     """
     held = sketched.select("text_id", F.explode("sketches").alias("sketch"))
     ends = held.groupBy("sketch").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first < last")
-    ended = held.join(ends, "sketch").select("text_id", F.explode(F.array("first", "last")).alias("end")).where("text_id != end")
+    # Stored first, so that the join is one of its own and Spark can split a sketch that many texts share.
+    ended = held.join(stored(ends, "shared-sketches"), "sketch").select("text_id", F.explode(F.array("first", "last")).alias("end")).where("text_id != end")
     return ended.select(F.greatest("text_id", "end").alias("a"), F.least("text_id", "end").alias("b")).distinct()
 
 
@@ -184,14 +187,18 @@ def classes_of(links: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
+    def spread(df: DataFrame) -> DataFrame:
+        """Rows dealt out anew, so that a join by their key stands alone and Spark can split its largest keys."""
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     links, before = stored(links.select("a", "b"), "links"), None
     while before != (now := state(links)):
         before = now
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        outer = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        outer = both.join(spread(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = outer.groupBy("a").agg(F.min("b").alias("least"))
-        inner = outer.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least).where("a != b")
+        inner = outer.join(spread(least), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least).where("a != b")
         links = stored(inner.distinct(), "links")
     return links.select(F.col("a").alias("text_id"), F.col("b").alias("class_id"))
 
@@ -206,14 +213,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     empty table gives an empty result; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    digests = texts.select("doc_id", F.md5("text").alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
-    members = stored(digests.join(first, "digest").select("doc_id", "text_id"), "equal-texts")
+    digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    repeated = digests.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    first = stored(repeated.select("digest", "text_id"), "repeated-texts")
+    members = stored(digests.join(first, "digest", "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")), "equal-texts")
     distinct = members.where("doc_id = text_id").select("text_id").distinct()
     sketched = stored(texts.select(F.col("doc_id").alias("text_id"), text_sketches("text").alias("sketches")).join(distinct, "text_id"), "sketches")
     pairs = stored(candidate_pairs(sketched), "candidates")
     used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = stored(texts.join(used, "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
+    compared = stored(texts.join(many(used), "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
     sides = [compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     links = pairs.join(sides[0], "a").join(sides[1], "b").where(texts_alike("text_a", "text_b", F.lit(similarity)))
     classes = stored(classes_of(links), "classes")
@@ -224,4 +232,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     """The rows of ``docs`` whose doc_id is the smallest of its class, with all their columns; repeats of a row go."""
     classes = near_duplicate_classes(docs, similarity)
     dropped = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(many(dropped), "doc_id", "left_anti").select(docs.columns)
