@@ -23,7 +23,9 @@ ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/]|[.-]\d)"
 SOCIAL_SECURITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)"
+NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+INTERNATIONAL = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}"
+PHONE = rf"(?<![\w+])(?:{NORTH_AMERICAN}|{INTERNATIONAL})(?!\w)"
 PERSONAL = "|".join((MAIL, ADDRESS, DATE, SOCIAL_SECURITY, CARD, PHONE))
 
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
@@ -142,7 +144,7 @@ def pseudonym(value: Column, key: str) -> Column:
         return (
             F.when(whole(SOCIAL_SECURITY), let(permute_digits(digits, key, "social security"), lambda n: fill_in(value, n)))
             .when(whole(CARD), F.when(F.call_function("luhn_check", digits), card_pseudonym(value, digits, key)).otherwise(value))
-            .when(F.length(digits).between(7, 15), phone_pseudonym(value, digits, key))
+            .when(F.length(digits) >= 7, phone_pseudonym(value, digits, key))
             .otherwise(value)
         )
 

@@ -31,6 +31,13 @@ def test_values_keep_their_format_and_links(spark):
     assert octets and all(int(o) < 256 for o in octets.groups()) and "10.2.3.4" not in address
 
 
+def test_values_side_by_side_are_all_replaced(spark):
+    (text,) = replaced(spark, ["+1 (826) 555-4081 190.137.223.204 4087441028983991 +44 20 7946 0958 a@b.org"])
+    shape = r"\+1 \(\d{3}\) \d{3}-\d{4} \d+\.\d+\.\d+\.\d+ \d{16} \+44 \d\d \d{4} \d{4} user-\w+@example.org"
+    assert re.fullmatch(shape, text)
+    assert not [v for v in ("826", "190.137", "408744", "7946", "a@b") if v in text]
+
+
 def test_keys_matter_and_results_repeat(spark):
     texts = ["4087441028983991 a@b.org"]
     assert replaced(spark, texts) == replaced(spark, texts) != replaced(spark, texts, key="other")
