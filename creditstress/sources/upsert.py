@@ -38,11 +38,6 @@ def bucket_folders(spark: SparkSession, path: str) -> dict[int, tuple[int, str,
     return {r[BUCKET]: tuple(r["newest"]) for r in newest}
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether an upsert into the table at ``path`` has been completed."""
-    return bool(bucket_folders(spark, path))
-
-
 def read_buckets(spark: SparkSession, path: str, only: set[int] | None = None) -> DataFrame | None:
     """The table's current rows, or those of some buckets; None if no bucket is there."""
     folders = [f"{path}/{folder}/{BUCKET}={b}" for b, (_, folder, _) in bucket_folders(spark, path).items() if only is None or b in only]
