@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditstress.llm.common import amount_before, cell_count, set_aside, stored, unit_interval
+from creditstress.llm.common import amount_before, cell_count, many, set_aside, stored, unit_interval
 
 LEVELS = ("domain", "lang", "source")
 MAX_EPOCHS = 4
@@ -140,6 +140,6 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     keys = ["doc_id", *[n for n in levels if n in docs.columns]]
     times = stored(epochs.select(F.struct(*keys).alias("document"), "epochs").where("epochs != 1"), "mixture-epochs")
     apart = set_aside(docs, ["document", "epochs", "epoch"])
-    mixed = apart.withColumn("document", F.struct(*keys)).join(times, "document", "left")
+    mixed = apart.withColumn("document", F.struct(*keys)).join(many(times), "document", "left")
     repeated = mixed.withColumn("epoch", F.explode(F.array_repeat(F.lit(0), F.coalesce("epochs", F.lit(1)))))
     return repeated.select(*(F.col(a).alias(b) for a, b in zip(apart.columns, docs.columns)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditstress.llm.common import let, stored
+from creditstress.llm.common import let, many, stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -124,4 +124,4 @@ def keep_good_documents(docs: DataFrame, host: str = "source", rules: QualityRul
     judged = judge_documents(docs, host, rules)
     rejected = stored(judged.where(~F.col("kept")).select("doc_id", "text_hash").distinct(), "rejected-documents")
     same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"]) == rejected["text_hash"])
-    return docs.join(rejected, same, "left_anti")
+    return docs.join(many(rejected), same, "left_anti")
