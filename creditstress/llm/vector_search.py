@@ -16,15 +16,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from creditstress.llm.common import stored
 
 #: Vectors that the tree is fitted on, at most, and queries that the visits are calibrated on.
 SAMPLE_ROWS, CALIBRATION_QUERIES = 50_000, 200
-#: Children of a node, sample vectors in a leaf, and leaves at most.
-BRANCHES, LEAF_ROWS = 8, 100
+#: Children of a node, and sample vectors that a leaf must hold to be split for more leaves.
+BRANCHES, LEAF_ROWS = 4, 8
 #: Share of true neighbours that calibrated visits must find.
 RECALL = 0.97
 #: Groups of queries by distance to their first leaf, each with visits of its own.
@@ -46,13 +46,15 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(1)[:, None] - 2 * points @ centres.T + (centres**2).sum(1)
 
 
-def fit_tree(points: np.ndarray, seed: int = 0) -> tuple[Node, int]:
-    """Split the points by k-means until clusters are small; returns the root and the number of leaves."""
+def fit_tree(points: np.ndarray, wanted: int, seed: int = 0) -> tuple[Node, int]:
+    """Split the points by k-means into about ``wanted`` leaves; returns the root and the number of leaves."""
     random, leaves = np.random.default_rng(seed), 0
+    # Clusters stop being split at twice the mean size, and so end near it.
+    most = max(LEAF_ROWS, 2 * len(points) // wanted)
 
     def split(own: np.ndarray) -> Node:
         nonlocal leaves
-        different = np.unique(own, axis=0) if len(own) > LEAF_ROWS else own[:1]
+        different = np.unique(own, axis=0) if len(own) > most else own[:1]
         if len(different) < 2:
             leaves += 1
             return Node(leaf=leaves - 1)
@@ -112,35 +114,38 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
-def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products in double precision, summed in the same order wherever a vector stands."""
-    return np.einsum("qd,nd->qn", queries, vectors, optimize=False)
-
-
-def best(scores: np.ndarray, ids: np.ndarray, own: int, count: int) -> list[tuple[int, float]]:
-    """The ``count`` largest scores with their ids, without the query's own; ties go to the smaller id."""
-    scores = np.where(ids == own, -np.inf, scores)
-    if len(scores) > count:
-        near = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
-    else:
-        near = np.arange(len(scores))
-    near = near[np.lexsort((ids[near], -scores[near]))][:count]
-    return [(int(ids[i]), float(scores[i])) for i in near if scores[i] > -np.inf]
-
-
 FOUND = "query_id long, vec_id long, score double"
 
 
 def compare(queries: pd.DataFrame, vectors: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The nearest of a block of vectors for each query of a block."""
+    """The ``count`` nearest of a block of vectors for each query of a block, ties to the smaller id.
+
+    A query may bring a ``least`` score, below which it has enough neighbours.
+    Matrix products pick the candidates. Their scores are then summed anew, in
+    the same order for every pair, so that equal vectors tie wherever they stand.
+    """
     if not len(queries) or not len(vectors):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    ids, own = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    block, found = np.stack(vectors["vector"]).astype(float), []
-    for start in range(0, len(queries), 256):
-        scores = products(np.stack(queries["vector"].iloc[start : start + 256]).astype(float), block)
-        found += [(own[start + i], *hit) for i, row in enumerate(scores) for hit in best(row, ids, own[start + i], count)]
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+    ids, block, found = vectors["vec_id"].to_numpy(), np.stack(vectors["vector"]).astype(float), []
+    reach = np.sqrt((block**2).sum(1).max())
+    for start in range(0, len(queries), 512):
+        part = queries.iloc[start : start + 512]
+        own, asked = part["query_id"].to_numpy(), np.stack(part["vector"]).astype(float)
+        rough = asked @ block.T
+        # One more than asked for, as the query itself may be among them; the margin covers rounding.
+        last = max(0, len(ids) - count - 1)
+        least = np.partition(rough, last, axis=1)[:, last]
+        if "least" in part:
+            least = np.maximum(least, part["least"].to_numpy())
+        least = least - 1e-12 * reach * np.sqrt((asked**2).sum(1))
+        row, column = np.nonzero((rough >= least[:, None]) & (ids != own[:, None]))
+        scores = np.einsum("id,id->i", asked[row], block[column])
+        order = np.lexsort((ids[column], -scores, row))
+        row, column, scores = row[order], column[order], scores[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        near = place < count
+        found.append(pd.DataFrame({"query_id": own[row[near]], "vec_id": ids[column[near]], "score": scores[near]}))
+    return pd.concat(found)
 
 
 def top(found: DataFrame, count: int) -> DataFrame:
@@ -179,6 +184,29 @@ def calibrated_visits(root: Node, longest: float, queries: pd.DataFrame, truth:
     return bounds, np.maximum.accumulate(visits).astype(int)
 
 
+def visited(asked: DataFrame, filed: DataFrame, count: int) -> DataFrame:
+    """What queries find in the ``leaves`` they visit.
+
+    Leaves and the queries that visit them are cut into blocks, so that full or
+    popular leaves are spread over many tasks.
+    """
+    calls = asked.select("query_id", "vector", "least", F.explode("leaves").alias("leaf"))
+    sizes = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("vector_blocks"))
+    callers = calls.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("query_blocks"))
+    blocks = stored(sizes.join(callers, "leaf"), "leaf-blocks")
+
+    def dealt(rows: DataFrame, own: str, key: str, other: str) -> GroupedData:
+        """Each row goes to one of its own blocks, once for every block of the other side."""
+        one = F.pmod(F.xxhash64(F.lit(3), key), F.col(own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        columns = [c for c in rows.columns if c in (key, "vector", "leaf", "least")]
+        return rows.join(blocks, "leaf").select(*columns, one, every).groupBy("leaf", "vector_blocks", "query_blocks")
+
+    members = dealt(filed, "vector_blocks", "vec_id", "query_blocks")
+    queries = dealt(calls, "query_blocks", "query_id", "vector_blocks")
+    return queries.cogroup(members).applyInPandas(lambda q, v: compare(q, v, count), FOUND)
+
+
 def nearest_vectors(
     vectors: DataFrame, is_query: Column, count: int = 20, recall: float = RECALL, id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -192,10 +220,10 @@ def nearest_vectors(
     the id. Rows that repeat a vec_id and its vector count once.
     """
     rows = vectors.where(usable(F.col(vector))).select(
-        F.col(id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
+        F.col(id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
     rows = stored(rows.dropDuplicates(["vec_id"]), "vectors")
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     total, longest = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(norm), F.lit(0.0))).first()
     spark = vectors.sparkSession
     if not total:
@@ -203,11 +231,12 @@ def nearest_vectors(
     by_hash = F.xxhash64(F.lit(1), "vec_id")
     share = min(1.0, SAMPLE_ROWS / total) * 0.98 if total > SAMPLE_ROWS else 1.0
     taken = rows.where(F.shiftrightunsigned(by_hash, 11) < int(share * 2**53)).select("vector").limit(SAMPLE_ROWS).toPandas()
-    root, _ = fit_tree(lifted(np.stack(taken["vector"]), longest))
+    # With leaves as many as half the root of the rows, neither their number nor their size gets out of hand.
+    root, _ = fit_tree(lifted(np.stack(taken["vector"]).astype(float), longest), max(1, round(total**0.5 / 2)))
 
     @F.pandas_udf("long")
     def leaf(held: pd.Series) -> pd.Series:
-        return pd.Series(leaf_of(root, lifted(np.stack(held), longest)))
+        return pd.Series(leaf_of(root, lifted(np.stack(held).astype(float), longest)))
 
     tests = rows.orderBy(F.xxhash64(F.lit(2), "vec_id")).limit(CALIBRATION_QUERIES).select(F.col("vec_id").alias("query_id"), "vector").toPandas()
     truth = exact_neighbours(rows, tests, count).join(rows, "vec_id").select("query_id", "vector").toPandas()
@@ -223,24 +252,13 @@ def nearest_vectors(
 
         return asked.map(widened)
 
-    # Leaves and the queries that visit them are cut into blocks, so that full or popular leaves are spread.
     filed = stored(rows.withColumn("leaf", leaf("vector")), "filed-vectors")
-    asked = stored(
-        rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector", leaves_to_visit("vector").alias("leaves")), "visits"
-    )
-    sizes = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("vector_blocks"))
-    visited = asked.select("query_id", F.explode("leaves").alias("leaf"))
-    callers = visited.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("query_blocks"))
-    blocks = stored(sizes.join(callers, "leaf"), "leaf-blocks")
-
-    def dealt(rows: DataFrame, own: str, key: str, other: str) -> DataFrame:
-        """Each row goes to one of its own blocks, once for every block of the other side."""
-        one = F.pmod(F.xxhash64(F.lit(3), key), F.col(own)).cast("int").alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return rows.join(blocks, "leaf").select(key, "vector", "leaf", one, every)
-
-    keys = ["leaf", "vector_blocks", "query_blocks"]
-    members = dealt(filed, "vector_blocks", "vec_id", "query_blocks").groupBy(*keys)
-    queries = dealt(asked.withColumn("leaf", F.explode("leaves")), "query_blocks", "query_id", "vector_blocks").groupBy(*keys)
-    found = queries.cogroup(members).applyInPandas(lambda q, v: compare(q, v, count), FOUND)
-    return top(found, count).select("query_id", "rank", "vec_id", "score")
+    asked = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector", leaves_to_visit("vector").alias("leaves"))
+    asked = stored(asked.withColumn("soon", F.ceil(F.sqrt(F.size("leaves"))).cast("int")), "visits")
+    # The first leaves set the bar: of the others, only vectors that are nearer than what these gave can count.
+    soon = asked.select("query_id", "vector", F.slice("leaves", 1, F.col("soon")).alias("leaves"), F.lit(float("-inf")).alias("least"))
+    near = stored(top(visited(soon, filed, count), count), "near-vectors")
+    bar = near.where(F.col("rank") == count).select("query_id", F.col("score").alias("least"))
+    late = asked.select("query_id", "vector", F.slice("leaves", F.col("soon") + 1, F.size("leaves")).alias("leaves")).join(bar, "query_id", "left")
+    rest = visited(late.withColumn("least", F.coalesce("least", F.lit(float("-inf")))), filed, count)
+    return top(near.drop("rank").unionByName(rest), count).select("query_id", "rank", "vec_id", "score")
