@@ -79,6 +79,8 @@ class Vocabulary:
         for byte, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([byte])
         self.lengths = np.array([len(text) for text in self.texts])
+        self.letters = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.single = np.array([len(text.decode("utf-8", "ignore")) == 1 for text in self.texts]) & (self.lengths > 0)
         self.single[self.byte_ids] = False
         self._borders(order)
@@ -180,40 +182,30 @@ def packed(texts: np.ndarray, width: int) -> list[np.ndarray]:
     return [eight[start : start + len(texts)] for start in range(0, width, 8)]
 
 
-def lower_bounds(columns: list[np.ndarray], wanted: list[np.ndarray], after: bool) -> np.ndarray:
-    """Binary search of many keys at once: how many sorted rows are below each key, or not above it."""
-    low, high = np.zeros(len(wanted[0]), np.int64), np.full(len(wanted[0]), len(columns[0]), np.int64)
-    while (low < high).any():
-        middle = (low + high) // 2
-        row = np.minimum(middle, len(columns[0]) - 1)
-        below, equal = np.zeros(len(low), bool), np.ones(len(low), bool)
-        for column, key in zip(columns, wanted):
-            below |= equal & (column[row] < key)
-            equal &= column[row] == key
-        go = (below | equal if after else below) & (low < high)
-        low, high = np.where(go, middle + 1, low), np.where(go | (low >= high), high, middle)
-    return low
-
-
-def suffix_array(columns: list[np.ndarray]) -> np.ndarray:
-    """Positions ordered by the packed bytes that follow them: by the first eight, and where these are equal by the others."""
-    order = np.argsort(columns[0])
-    same = columns[0][order[1:]] == columns[0][order[:-1]]
-    tied = np.flatnonzero(np.append(False, same) | np.append(same, False))
-    among = order[tied]
-    order[tied] = among[np.lexsort([column[among] for column in columns[::-1]])]
-    return order
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row, each from its start on."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def piece_edges(buffer: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Start and piece of every occurrence of every piece in the buffer."""
+    """Start and piece of every occurrence of every piece in the buffer.
+
+    Suffixes are sorted by their first eight bytes. That finds all pieces of up
+    to eight bytes; the few places that may hold a longer one are compared with it.
+    """
     columns = packed(buffer, known.width)
-    suffixes = suffix_array(columns)
-    columns = [column[suffixes] for column in columns]
-    first, last = (lower_bounds(columns, keys, after) for keys, after in zip(known.keys, (False, True)))
+    suffixes = np.argsort(columns[0])
+    ordered = columns[0][suffixes]
+    low, high = known.keys
+    first, last = np.searchsorted(ordered, low[0], "left"), np.searchsorted(ordered, high[0], "right")
     counts = last - first
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return suffixes[np.repeat(first, counts) + within], np.repeat(known.reachable, counts)
+    starts, rows = suffixes[ranges(first, counts)], np.repeat(np.arange(len(counts)), counts)
+    longer = np.flatnonzero(known.lengths[known.reachable[rows]] > 8)
+    found = np.ones(len(rows), bool)
+    for column, least, most in zip(columns[1:], low[1:], high[1:]):
+        rest = column[starts[longer]]
+        found[longer] &= (least[rows[longer]] <= rest) & (rest <= most[rows[longer]])
+    return starts[found], known.reachable[rows[found]]
 
 
 def encode_units(units: list[bytes], known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -229,8 +221,7 @@ def encode_units(units: list[bytes], known: Vocabulary) -> tuple[np.ndarray, np.
     single = np.zeros(len(buffer) + 1, np.int64)
     np.maximum.at(single, starts, np.where(known.single[pieces], known.lengths[pieces], 0))
     unknown = single[heads] != ends - heads
-    spelled = np.repeat(heads[unknown], (ends - heads)[unknown])
-    spelled += np.arange(len(spelled)) - np.repeat(np.cumsum((ends - heads)[unknown]) - (ends - heads)[unknown], (ends - heads)[unknown])
+    spelled = ranges(heads[unknown], (ends - heads)[unknown])
     starts, pieces = np.concatenate([starts, spelled]), np.concatenate([pieces, known.byte_ids[buffer[spelled]]])
 
     begin_of = np.repeat(begins, sizes + 1)
@@ -294,11 +285,13 @@ def encode_texts(texts: Iterator[str | None], known: Vocabulary) -> tuple[np.nda
             own.append(result)
     tokens, count = np.concatenate(encoded), np.concatenate(counts)
     first = np.cumsum(count) - count
-    rows = [np.zeros(0, np.int32)]
-    for units in held:
-        size = count[units]
-        rows.append(tokens[np.repeat(first[units] - np.cumsum(size) + size, size) + np.arange(size.sum())])
-    return np.concatenate(rows), np.array([len(row) for row in rows[1:]], np.int64)
+    found, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(held), 256):
+        units = np.concatenate(held[start : start + 256])
+        found.append(tokens[ranges(first[units], count[units])])
+        total = np.append(0, np.cumsum(count[units]))
+        sizes.append(np.diff(total[np.append(0, np.cumsum(lengths[start : start + 256]))]))
+    return np.concatenate(found), np.concatenate(sizes)
 
 
 def encoded(text: Column, model: str) -> Column:
@@ -312,7 +305,8 @@ def encoded(text: Column, model: str) -> Column:
         tokens, counts = encode_texts((text.as_py() for text in texts), vocabulary(model))
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(tokens, pa.int32()))
 
-    return encode(text)
+    # Else Spark would encode once more for every further use of the tokens, such as decoding them.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(tokens: Column, model: str) -> Column:
@@ -320,9 +314,9 @@ def decoded(tokens: Column, model: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        texts = vocabulary(model).texts
-        found = (None if row is None else b"".join([texts[i] for i in row.tolist()]) for row in arrays(rows))
-        return pa.array([None if text is None else text[1:].decode("utf-8", "replace") for text in found], pa.string())
+        known = vocabulary(model)
+        found = (None if row is None else known.letters[ranges(known.begins[row], known.lengths[row])] for row in arrays(rows))
+        return pa.array([None if text is None else text[1:].tobytes().decode("utf-8", "replace") for text in found], pa.string())
 
     return decode(tokens)
 
