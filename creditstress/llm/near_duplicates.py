@@ -6,6 +6,10 @@ they stand in the text, make one sketch. Two texts share a sketch only if they
 hold the same shingles in the same order, so common sketches speak for a small
 edit distance rather than a similar vocabulary. Candidates that share a sketch
 are aligned word by word in a band, and those that are similar enough are linked.
+
+Many texts may share a sketch. All are first compared with two of them, which
+links most copies. Of the pairs that this leaves in different classes, those with
+a rare word in common are compared too; the others can't be similar enough.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 32, 2
 #: Hash values that a task holds at once while it sketches a very long text.
 BLOCK = 4_000_000
+#: Words are counted by hash in so many places, whatever the size of the vocabulary.
+COUNTED = 1 << 16
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -41,6 +47,18 @@ def word_hashes(words: Sequence[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 
 
+def told_apart(hashes: np.ndarray) -> np.ndarray:
+    """``hashes`` with repeats told apart by their occurrence number; the first of each stays."""
+    order = np.argsort(hashes, kind="stable")
+    first = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+    if first.all():
+        return hashes
+    at = np.arange(len(hashes))
+    occurrence = np.empty(len(hashes), np.uint64)
+    occurrence[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    return np.where(occurrence > 0, mixed(hashes + occurrence), hashes)
+
+
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
     """Hash of every shingle in text order, equal shingles told apart by their occurrence number."""
     width = min(SHINGLE_WORDS, len(words))
@@ -48,14 +66,7 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     hashes = np.zeros(count, np.uint64)
     for i in range(width):
         hashes = mixed(hashes + words[i : i + count])
-    order = np.argsort(hashes, kind="stable")
-    first = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
-    if not first.all():
-        at = np.arange(count)
-        occurrence = np.empty(count, np.uint64)
-        occurrence[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-        hashes = mixed(hashes + occurrence)
-    return hashes
+    return told_apart(hashes)
 
 
 def sketches(words: np.ndarray, count: int = SKETCHES, shingles: int = SKETCH_SHINGLES) -> np.ndarray:
@@ -162,20 +173,84 @@ def texts_alike(one: pd.Series, other: pd.Series, similarity: pd.Series) -> pd.S
     return pd.Series([alike(a.split(), b.split(), s) for a, b, s in zip(one, other, similarity)], dtype=bool)
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b), a > b, of ``text_id`` that share a sketch.
-
-    In each group of texts with a common sketch, every text is paired with the
-    group's smallest and largest id only. So a group gives at most two pairs
-    per text, and texts of one group are joined through these two.
-    """
+def shared_sketches(sketched: DataFrame) -> DataFrame:
+    """A row for each sketch of a text that others have too, with the ``first`` and ``last`` text_id that have it."""
     held = sketched.select("text_id", F.explode("sketches").alias("sketch"))
     ends = held.groupBy("sketch").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last")).where("first < last")
     # Stored first, so that the join is one of its own and Spark can split a sketch that many texts share.
-    ended = held.join(stored(ends, "shared-sketches"), "sketch").select("text_id", F.explode(F.array("first", "last")).alias("end")).where("text_id != end")
+    return held.join(stored(ends, "sketch-ends"), "sketch")
+
+
+def end_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, of each text with the first and the last one that share a sketch with it."""
+    ended = shared.select("text_id", F.explode(F.array("first", "last")).alias("end")).where("text_id != end")
     return ended.select(F.greatest("text_id", "end").alias("a"), F.least("text_id", "end").alias("b")).distinct()
 
 
+def rare_words(words: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """The rarest words of a text, given the hashes of its words: one more than an alignment may lose.
+
+    Two texts that are similar enough share all but so many words of the longer
+    one. Then the rarest word they share is among these of both, whatever ``counts`` says.
+    """
+    tokens = told_apart(words)
+    order = np.lexsort((tokens, counts[words % np.uint64(len(counts))]))
+    return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + 1]].view(np.int64)
+
+
+def word_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts have a word whose hash falls in each of ``COUNTED`` places."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def places(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: np.unique(word_hashes(text.split()) % np.uint64(COUNTED)).astype(np.int64))
+
+    counts = np.zeros(COUNTED, np.int64)
+    for place, count in texts.select(F.explode(places("text")).alias("place")).groupBy("place").count().collect():
+        counts[place] = count
+    return counts
+
+
+def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b), a > b, that share a sketch, are in different classes and may be similar enough.
+
+    The first and last text of each sketch are left out: they have been compared with all others.
+    """
+
+    def mixed_only(rows: DataFrame, key: str) -> DataFrame:
+        """Rows whose key occurs in several classes."""
+        several = rows.groupBy(key).agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+        return rows.join(stored(several.select(key), "mixed-keys"), key)
+
+    inner = shared.where("first < text_id and text_id < last").select("sketch", "text_id")
+    inner = inner.join(many(classes), "text_id", "left").withColumn("class_id", F.coalesce("class_id", "text_id"))
+    inner = stored(mixed_only(stored(inner, "inner-texts"), "sketch"), "mixed-sketches")
+    used = stored(texts.join(many(inner.select("text_id").distinct()), "text_id").dropDuplicates(["text_id"]), "mixed-texts")
+    counts = word_counts(used)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def rare(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: rare_words(word_hashes(text.split()), counts, similarity))
+
+    words = stored(used.select("text_id", rare("text").alias("words")), "rare-words")
+    keyed = inner.join(many(words), "text_id").select("text_id", "class_id", F.explode("words").alias("word"), "sketch")
+    keyed = stored(mixed_only(keyed.select("text_id", "class_id", F.xxhash64("sketch", "word").alias("key")), "key"), "common-words")
+    # The largest class of a key is compared with the others only, so copies that are linked already form no pairs.
+    largest = keyed.groupBy("key", "class_id").count().groupBy("key").agg(F.max_by("class_id", "count").alias("largest"))
+    others = keyed.join(many(largest), "key").where("class_id != largest").select("key", F.col("text_id").alias("other"), F.col("class_id").alias("other_class"))
+    pairs = keyed.join(stored(others, "other-classes"), "key").where("class_id != other_class")
+    return pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
+
+
+def linked(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs (a, b) of ``text_id`` whose texts are similar enough."""
+    pairs = stored(pairs, "candidates")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    compared = stored(texts.join(many(used), "text_id").dropDuplicates(["text_id"]), "compared-texts")
+    sides = [compared.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(texts_alike("text_a", "text_b", F.lit(similarity))).select("a", "b")
+
+
 def classes_of(links: DataFrame) -> DataFrame:
     """The smallest id connected to each linked id: columns ``text_id`` and ``class_id``.
 
@@ -219,12 +294,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = stored(digests.join(first, "digest", "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")), "equal-texts")
     distinct = members.where("doc_id = text_id").select("text_id").distinct()
     sketched = stored(texts.select(F.col("doc_id").alias("text_id"), text_sketches("text").alias("sketches")).join(distinct, "text_id"), "sketches")
-    pairs = stored(candidate_pairs(sketched), "candidates")
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = stored(texts.join(many(used), "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
-    sides = [compared.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    links = pairs.join(sides[0], "a").join(sides[1], "b").where(texts_alike("text_a", "text_b", F.lit(similarity)))
-    classes = stored(classes_of(links), "classes")
+    shared = stored(shared_sketches(sketched), "shared-sketches")
+    by_id = texts.withColumnRenamed("doc_id", "text_id")
+    classes = stored(classes_of(linked(end_pairs(shared), by_id, similarity)), "classes")
+    more = linked(remaining_pairs(shared, by_id, classes, similarity), by_id, similarity)
+    classes = stored(classes_of(classes.toDF("a", "b").union(more)), "classes")
     return members.join(classes, "text_id", "left").select("doc_id", F.coalesce("class_id", "text_id").alias("class_id"))
 
 

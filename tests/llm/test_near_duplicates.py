@@ -2,7 +2,9 @@
 
 import random
 
-from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes
+import numpy as np
+
+from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, sketches, word_hashes
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -52,6 +54,32 @@ def test_planted_copies_share_a_class_and_others_do_not(spark):
     assert found == {doc: first[f] for doc, f in family.items()}
 
 
+def test_copies_are_found_among_many_texts_with_the_same_passages(spark):
+    rng = random.Random(5)
+    passage = words(rng, 150)
+    texts = [passage + words(rng, 90) for _ in range(60)]
+    for i in range(20, 30):
+        # A near copy whose own words are all edited here and there, so that most common sketches are those of the passage.
+        texts[i + 10] = passage + [w if k % 4 else f"edited{k}" for k, w in enumerate(texts[i][150:])]
+    found = dict(near_duplicate_classes(spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)], SCHEMA)).collect())
+    assert found == {i: i - 10 if 30 <= i < 40 else i for i in range(60)}
+
+
+def test_similar_texts_share_a_rare_word():
+    rng = random.Random(9)
+    for _ in range(500):
+        one = [rng.randrange(50) for _ in range(rng.randint(1, 60))]
+        other = [x if rng.random() > 0.15 else rng.randrange(50) for x in one if rng.random() > 0.05] or one
+        counts = np.array([rng.randrange(5) for _ in range(16)])
+        rare = [set(rare_words(word_hashes([str(x) for x in text]), counts).tolist()) for text in (one, other)]
+        assert rare[0] & rare[1] or not alike(one, other)
+
+
+def test_a_repeated_passage_leaves_other_sketches_alone():
+    text = words(random.Random(2), 300)
+    assert len(set(sketches(word_hashes(text))) & set(sketches(word_hashes(text + text[:6])))) > 16
+
+
 def test_odd_rows(spark):
     rows = [(5, None, "x"), (3, "", "x"), (8, "a b", "x"), (9, "a b", "x"), (9, "a b", "x"), (10, "alone", "x"), (11, "same " * 40_000, "x"), (12, "same " * 39_000, "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
