@@ -23,10 +23,16 @@ ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/]|[.-]\d)"
 SOCIAL_SECURITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
+#: Ways to read a card number where other digits may stand next to it, the likeliest first; the last only where digits begin.
+CARD_READINGS = (
+    r"(?<!\w)(?=(\d{13,19}(?!\w)|\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\w)|\d{4}[ -]\d{6}[ -]\d{5}(?!\w)))",
+    r"(?<!\w)(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}(?!\w)))",
+    rf"(?<!\d[ -])(?=({CARD}))",
+)
 NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
 INTERNATIONAL = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}"
 PHONE = rf"(?<![\w+])(?:{NORTH_AMERICAN}|{INTERNATIONAL})(?!\w)"
-PERSONAL = "|".join((MAIL, ADDRESS, DATE, SOCIAL_SECURITY, CARD, PHONE))
+PERSONAL = "|".join((MAIL, ADDRESS, DATE, SOCIAL_SECURITY, PHONE))
 
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
 #: Dates are permuted among those of 1900 to 2099: 73,049 days, which is 17 times 4,297.
@@ -156,13 +162,31 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def personal_pattern(text: Column) -> Column:
+    """The pattern of all personal data in ``text``: card numbers by their digits, the rest by form.
+
+    Only a checksum tells where a card number ends among other digits. So every
+    reading is tried, and those that pass it become part of the pattern.
+    """
+
+    def cards(reading: str) -> Column:
+        valid = F.filter(F.regexp_extract_all(text, F.lit(reading), F.lit(1)), lambda v: F.call_function("luhn_check", F.regexp_replace(v, r"\D", "")))
+        return let(F.array_distinct(valid), lambda v: F.when(F.size(v) > 0, F.concat(F.lit(r"(?<!\w)(?:"), F.array_join(v, "|"), F.lit(r")(?!\w)"))))
+
+    shaped, long, other = map(cards, CARD_READINGS)
+    return F.concat_ws("|", shaped, long, F.lit(PERSONAL), other)
+
+
 def pseudonymised(text: Column, key: str) -> Column:
     """Text with its personal data replaced; null stays null."""
-    found = F.regexp_extract_all(text, F.lit(f"({PERSONAL})"), F.lit(1))
-    between = F.split(text, PERSONAL, -1)
-    pairs = F.arrays_zip(between.alias("text"), F.transform(found, lambda v: pseudonym(v, key)).alias("value"))
-    rebuilt = F.array_join(F.transform(pairs, lambda p: F.concat(p["text"], F.coalesce(p["value"], F.lit("")))), "")
-    return F.when(text.rlike(PERSONAL), rebuilt).otherwise(text)
+
+    def rebuilt(pattern: Column) -> Column:
+        found = F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1))
+        between = F.split(text, pattern, -1)
+        pairs = F.arrays_zip(between.alias("text"), F.transform(found, lambda v: pseudonym(v, key)).alias("value"))
+        return F.array_join(F.transform(pairs, lambda p: F.concat(p["text"], F.coalesce(p["value"], F.lit("")))), "")
+
+    return F.when(text.rlike(f"{PERSONAL}|{CARD}"), let(personal_pattern(text), rebuilt)).otherwise(text)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -38,6 +38,15 @@ def test_values_side_by_side_are_all_replaced(spark):
     assert not [v for v in ("826", "190.137", "408744", "7946", "a@b") if v in text]
 
 
+def test_numbers_next_to_other_digits_are_replaced(spark):
+    card, phone, other = "4111 1111 1111 1111", "286-555-5136", "286-555-5137"
+    texts = [f"{card} 12/25", f"{card} 123", "4111111111111111 123", f"{card} {phone}", f"{phone} {other}", f"{phone} {card}", f"1234 {card}", f"{card} {card} 07"]
+    for text, new in zip(texts, replaced(spark, texts)):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+        assert not [v for v in (card, card.replace(" ", ""), "1111 1111", phone, other) if v in new], new
+    assert replaced(spark, texts)[0].endswith(" 12/25")
+
+
 def test_keys_matter_and_results_repeat(spark):
     texts = ["4087441028983991 a@b.org"]
     assert replaced(spark, texts) == replaced(spark, texts) != replaced(spark, texts, key="other")
