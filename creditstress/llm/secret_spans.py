@@ -28,7 +28,7 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 #: Words that announce a credential, in lower case.
 CONTEXTS = ("password", "passwd", "passphrase", "passcode", "pwd", "secret", "token", "api_key", "apikey", "api key", "credential", "bearer")
 CREDENTIAL = re.compile(
-    rf"""(?:{"|".join(CONTEXTS)})s?["']?(?:\x20*[:=]\x20*|\x20is\x20(?=["']))(?:"([^"\n]{{6,200}})"|'([^'\n]{{6,200}})'|([^\s"',;<>]{{6,200}}))""",
+    rf"""(?:{"|".join(CONTEXTS)})s?["']?(?:\x20*[:=]\x20*|\x20is\x20(?=["']))(?:"([^"\n]{{6,}})"|'([^'\n]{{6,}})'|([^\s"',;<>]{{6,}}))""",
     re.IGNORECASE | re.ASCII,
 )
 
@@ -70,20 +70,31 @@ def character_bits(character: str) -> float:
     return math.log2(26) if character.isalpha() else math.log2(33)
 
 
-def guess_bits(value: str, ranks: dict[str, int]) -> float:
+def guess_bits(value: str, ranks: dict[str, int], enough: float = math.inf) -> float:
     """Bits of the cheapest guess of ``value``: the minimum over all ways to cut it into segments.
 
     ``ranks`` gives each known word (lower case) its place among the commonest.
-    A segment costs one bit for its kind besides its own bits.
+    A segment costs one bit for its kind besides its own bits. Guesses of ``enough``
+    bits are not followed further; if no cheaper one is left, the result is infinite.
     """
     lower = value.lower()
     longest = max(map(len, ranks), default=0)
     best = [0.0] + [math.inf] * len(value)
+    reached = 0
+    # Where the repeats of a unit began and end, by the unit's length and place.
+    repeats: dict[tuple[int, int], tuple[int, int]] = {}
     for start in range(len(value)):
+        if start > reached:
+            return math.inf
         so_far = best[start]
+        if so_far >= enough:
+            continue
 
         def offer(end: int, bits: float) -> None:
-            best[end] = min(best[end], so_far + bits)
+            nonlocal reached
+            if so_far + bits < min(best[end], enough):
+                best[end] = so_far + bits
+                reached = max(reached, end)
 
         offer(start + 1, character_bits(value[start]))
         for end in range(start + 2, min(len(value), start + longest) + 1):
@@ -93,16 +104,22 @@ def guess_bits(value: str, ranks: dict[str, int]) -> float:
             if DATE.match(value[start:end]):
                 offer(end, 1 + math.log2(365 * 100))
         end = start + 1
-        while end < len(value) and (lower[end - 1], lower[end]) in NEIGHBOURS:
+        while end < len(value) and (end - start) / 2 < enough and (lower[end - 1], lower[end]) in NEIGHBOURS:
             end += 1
             if end - start >= 3:
                 offer(end, 1 + math.log2(47) + (end - start) / 2)
         for unit in range(1, min(8, (len(value) - start) // 2) + 1):
+            first, last = repeats.get((unit, start % unit), (0, 0))
+            # Repeats counted from an earlier start are as cheap for every end.
+            if start < last and so_far >= best[first] + math.log2((start - first) / unit / 2 + 1):
+                continue
             end = start + unit
-            while value.startswith(value[start : start + unit], end):
-                end += unit
-                own = sum(map(character_bits, value[start : start + unit]))
-                offer(end, 1 + own + math.log2((end - start) // unit))
+            if value.startswith(value[start:end], end):
+                own = sum(map(character_bits, value[start:end]))
+                while value.startswith(value[start : start + unit], end):
+                    end += unit
+                    offer(end, 1 + own + math.log2((end - start) // unit))
+                repeats[unit, start % unit] = start, end
     return best[-1]
 
 
@@ -111,7 +128,10 @@ def secret_finder(words: Iterable[str] = PASSWORD_WORDS, bits: float = SECRET_BI
     ranks: dict[str, int] = {}
     for word in words:
         ranks.setdefault(word.lower(), len(ranks) + 1)
-    cost = lru_cache(100_000)(lambda value: guess_bits(value, ranks))
+    short_cost = lru_cache(100_000)(lambda value: guess_bits(value, ranks, bits))
+
+    def cost(value: str) -> float:
+        return short_cost(value) if len(value) <= 200 else guess_bits(value, ranks, bits)
 
     def find(text: str) -> list[tuple[str, int, int]]:
         spans = [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
