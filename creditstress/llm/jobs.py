@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditstress.llm.line_runs import drop_repeated_lines
 from creditstress.llm.mixture import mixture_epochs, token_count
 from creditstress.llm.near_duplicates import near_duplicate_classes
 from creditstress.llm.pieces import decoded, encode_documents, vocabulary_words
@@ -17,6 +18,7 @@ from creditstress.llm.pseudonyms import pseudonymise
 from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
 from creditstress.llm.shards import write_shards
+from creditstress.llm.token_alignment import aligned_tokens, link_counts, scored_alignments, stored_tokens
 from creditstress.llm.url_rules import PATTERN_RULES, judge_urls, site_rule
 from creditstress.llm.vector_search import nearest_vectors
 from creditstress.llm.warc import read_archives, write_archives
@@ -24,6 +26,8 @@ from creditstress.sources.tables import read_raw
 
 #: The SentencePiece model in the folder that the environment names.
 PIECE_MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
+#: The byte-level vocabulary in the same folder.
+BYTE_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 #: Session setting that holds the secret key of pseudonyms.
 PSEUDONYM_KEY = "creditstress.pseudonym.key"
@@ -126,3 +130,17 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into token ids, and decode these back into text."""
     encoded = encode_documents(read_raw(spark, root, "documents"), PIECE_MODEL)
     return encoded.withColumn("decoded", decoded(F.col("tokens"), PIECE_MODEL))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each line that several documents share in the last of them, and give a digest of what stays of each text."""
+    kept = drop_repeated_lines(read_raw(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two tokenizers over all documents and say how usual the links of each document are."""
+    tokens = stored_tokens(aligned_tokens(read_raw(spark, root, "documents"), BYTE_VOCABULARY, PIECE_MODEL))
+    return scored_alignments(tokens, link_counts(tokens)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps",
+    )
