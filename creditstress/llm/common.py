@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +89,14 @@ def unit_interval(*columns: Column | str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that their column ``text`` holds about ``size`` bytes: what a task makes of one stays small."""
+    for batch in batches:
+        start, held = 0, 0
+        for i, length in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
+            held += length or 0
+            if held >= size or i + 1 == batch.num_rows:
+                yield batch.slice(start, i + 1 - start)
+                start, held = i + 1, 0

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from creditstress.llm.line_runs import drop_repeated_lines
 from creditstress.llm.mixture import mixture_epochs, token_count
 from creditstress.llm.near_duplicates import near_duplicate_classes
-from creditstress.llm.pieces import decoded, encode_documents, vocabulary_words
+from creditstress.llm.pieces import encode_documents, vocabulary_words
 from creditstress.llm.pseudonyms import pseudonymise
 from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
 from creditstress.llm.shards import write_shards
-from creditstress.llm.token_alignment import aligned_tokens, link_counts, scored_alignments, stored_tokens
+from creditstress.llm.token_alignment import aligned_tokens, scored_alignments
 from creditstress.llm.url_rules import PATTERN_RULES, judge_urls, site_rule
 from creditstress.llm.vector_search import nearest_vectors
 from creditstress.llm.warc import read_archives, write_archives
@@ -128,8 +128,7 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into token ids, and decode these back into text."""
-    encoded = encode_documents(read_raw(spark, root, "documents"), PIECE_MODEL)
-    return encoded.withColumn("decoded", decoded(F.col("tokens"), PIECE_MODEL))
+    return encode_documents(read_raw(spark, root, "documents"), PIECE_MODEL, decode=True)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +139,6 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """Align the tokens of two tokenizers over all documents and say how usual the links of each document are."""
-    tokens = stored_tokens(aligned_tokens(read_raw(spark, root, "documents"), BYTE_VOCABULARY, PIECE_MODEL))
-    return scored_alignments(tokens, link_counts(tokens)).select(
+    return scored_alignments(aligned_tokens(read_raw(spark, root, "documents"), BYTE_VOCABULARY, PIECE_MODEL)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps",
     )

@@ -25,11 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditstress.llm.common import text_slices
+
 #: The sign for a space in pieces.
 SPACE = "▁"
 UNIT = re.compile(" +[^ ]*")
 #: Bytes of units that are indexed at once, about.
 INDEX_BYTES = 500_000
+#: Bytes of text that a task encodes at once, about.
+TEXT_BYTES = 4_000_000
 #: Stands between units; no byte of UTF-8.
 BORDER = 0xFF
 NEVER = np.iinfo(np.int32).max
@@ -294,33 +298,21 @@ def encode_texts(texts: Iterator[str | None], known: Vocabulary) -> tuple[np.nda
     return np.concatenate(found), np.concatenate(sizes)
 
 
-def encoded(text: Column, model: str) -> Column:
-    """Token ids of a text column under the byte-pair model in the file ``model``; none for null and empty texts.
-
-    Every executor reads the model by that path.
-    """
-
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens, counts = encode_texts((text.as_py() for text in texts), vocabulary(model))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(tokens, pa.int32()))
-
-    # Else Spark would encode once more for every further use of the tokens, such as decoding them.
-    return encode.asNondeterministic()(text)
-
-
 def decoded(tokens: Column, model: str) -> Column:
     """The text of an array of token ids; null for null. It equals the encoded text unless that held the sign ``▁``."""
 
     @F.arrow_udf(T.StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        known = vocabulary(model)
-        found = (None if row is None else known.letters[ranges(known.begins[row], known.lengths[row])] for row in arrays(rows))
-        return pa.array([None if text is None else text[1:].tobytes().decode("utf-8", "replace") for text in found], pa.string())
+        return decode_rows(rows, vocabulary(model))
 
     return decode(tokens)
 
 
+def decode_rows(rows: pa.ListArray, known: Vocabulary) -> pa.Array:
+    found = (None if row is None else known.letters[ranges(known.begins[row], known.lengths[row])] for row in arrays(rows))
+    return pa.array([None if text is None else text[1:].tobytes().decode("utf-8", "replace") for text in found], pa.string())
+
+
 def arrays(rows: pa.ListArray) -> Iterator[np.ndarray | None]:
     """The rows of a list array without nulls inside, as numpy arrays."""
     values, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
@@ -328,11 +320,23 @@ def arrays(rows: pa.ListArray) -> Iterator[np.ndarray | None]:
         yield values[offsets[i] : offsets[i + 1]] if valid else None
 
 
-def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, ``tokens`` and ``n_tokens``.
+def encode_documents(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, ``tokens`` and ``n_tokens``; with ``decode`` also the text that the tokens stand for.
 
-    The whole text is encoded. Null and empty texts have no tokens; repeated
-    rows are all returned; other columns are ignored.
+    The byte-pair model is in the file ``model``, which every executor reads by
+    that path. The whole text is encoded. Null and empty texts have no tokens;
+    repeated rows are all returned; other columns are ignored.
     """
-    tokens = docs.select("doc_id", encoded(F.col("text"), model).alias("tokens"))
-    return tokens.withColumn("n_tokens", F.size("tokens").cast("long"))
+    docs = docs.select("doc_id", "text")
+    kind = T.StructType([docs.schema["doc_id"]]).add("tokens", T.ArrayType(T.IntegerType())).add("n_tokens", T.LongType())
+    kind = kind.add("decoded", T.StringType()) if decode else kind
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary(model)
+        for batch in text_slices(batches, TEXT_BYTES):
+            tokens, counts = encode_texts((text.as_py() for text in batch.column("text")), known)
+            rows = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(tokens, pa.int32()))
+            columns = [batch.column("doc_id"), rows, pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, decode_rows(rows, known)] if decode else columns, kind.names)
+
+    return docs.mapInArrow(encode, kind)

@@ -20,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditstress.llm.common import fresh_folder
-from creditstress.llm.pieces import SPACE, arrays, processor, ranges
+from creditstress.llm.common import stored, text_slices
+from creditstress.llm.pieces import SPACE, processor, ranges
 
 #: How byte-level vocabularies cut a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,10 +33,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = re.compile(r"\s{1000}")
 #: Bytes of text that are aligned at once, about.
 BLOCK_BYTES = 1_000_000
-ALIGNED = T.StructType()
-for name in ("tokens_a", "tokens_b", "sizes_a", "sizes_b"):
-    ALIGNED = ALIGNED.add(name, T.ArrayType(T.IntegerType(), False))
-ALIGNED = ALIGNED.add("n_overlaps", T.LongType())
+INTEGERS = T.ArrayType(T.IntegerType())
+LINK = T.StructType().add("a", T.IntegerType()).add("b", T.IntegerType()).add("times", T.IntegerType())
 
 
 class Tokenizer:
@@ -47,6 +45,13 @@ class Tokenizer:
         self.lengths = np.array([len(text) for text in texts])
 
 
+@lru_cache(2)
+def exact_tokenizer(path: str) -> tokenizers.Tokenizer:
+    known = tokenizers.Tokenizer.from_file(path)
+    known.encode_special_tokens = True
+    return known
+
+
 @lru_cache(2)
 def byte_tokenizer(path: str) -> Tokenizer:
     """The byte-level vocabulary in a JSON file of the ``tokenizers`` library. Special tokens in a text are plain text."""
@@ -62,11 +67,11 @@ def byte_tokenizer(path: str) -> Tokenizer:
     for text, i in ranks.items():
         texts[i] = text
     fast = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-    exact = tokenizers.Tokenizer.from_file(path)
-    exact.encode_special_tokens = True
 
     def encode(text: str) -> list[int]:
-        return exact.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else fast.encode_ordinary(text)
+        if LONG_SPACE.search(text):
+            return exact_tokenizer(path).encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
 
     return Tokenizer(encode, texts)
 
@@ -103,29 +108,56 @@ def groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return in_a, in_b, last - seen_b[last], seen_b[last] - 1
 
 
-def blocks(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> Iterator[tuple[list, list]]:
-    """Token ids of A and B for each text, in blocks of about ``BLOCK_BYTES``; none where the text doesn't come back whole."""
-    found, size = ([], []), 0
-    for text in texts:
-        text = text.as_py()
-        ids = ([], [])
-        if text:
-            ids = (a.encode(" " + text), b.encode(text))
-            whole = (" " + text).encode()
-            if any(b"".join(map(known.texts.__getitem__, own)) != whole for known, own in zip((a, b), ids)):
-                ids = ([], [])
-            size += len(whole)
-        for rows, own in zip(found, ids):
-            rows.append(np.array(own, np.int32))
-        if size >= BLOCK_BYTES:
-            yield found
-            found, size = ([], []), 0
-    yield found
+def encode(text: str | None, a: Tokenizer, b: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of A and B; none if one of them doesn't give the text back whole."""
+    if text:
+        ids, whole = (a.encode(" " + text), b.encode(text)), (" " + text).encode()
+        if all(b"".join(map(known.texts.__getitem__, own)) == whole for known, own in zip((a, b), ids)):
+            return np.array(ids[0], np.int32), np.array(ids[1], np.int32)
+    return np.zeros(0, np.int32), np.zeros(0, np.int32)
 
 
-def lists(values: list[np.ndarray], sizes: list[np.ndarray]) -> pa.ListArray:
-    flat = np.concatenate([np.zeros(0, np.int32), *values]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32()), pa.array(flat))
+DIGITS = np.array([str(i) for i in range(100_000)], "S5").view(np.uint8).reshape(-1, 5)
+
+
+def written_groups(tokens_a: np.ndarray, tokens_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> bytes:
+    """The groups of a text as ``a1,a2|b1;a3|b2,b3``."""
+    begins = np.cumsum(sizes_a + sizes_b) - sizes_a - sizes_b
+    written = np.zeros((len(tokens_a) + len(tokens_b), 6), np.uint8)
+    written[:, 5] = ord(",")
+    for tokens, sizes, start, end in ((tokens_a, sizes_a, begins, "|"), (tokens_b, sizes_b, begins + sizes_a, ";")):
+        written[ranges(start, sizes), :5] = DIGITS[tokens]
+        written[start + sizes - 1, 5] = ord(end)
+    return written.tobytes().translate(None, b"\x00")[:-1]
+
+
+def lists(rows: list[np.ndarray]) -> pa.ListArray:
+    flat = pa.array(np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), flat)
+
+
+def align_batch(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> list[pa.Array]:
+    """The columns of ``aligned_tokens`` for some texts. They are aligned in one go: both sides end where a text ends."""
+    rows = [encode(text.as_py(), a, b) for text in texts]
+    ids = [np.concatenate([np.zeros(0, np.int32), *own]) for own in zip(*rows)]
+    in_a, in_b, first, second = groups(*(np.cumsum(side.lengths[own]) for side, own in zip((a, b), ids)))
+    last = np.cumsum([len(own) for own, _ in rows])
+    border = np.searchsorted(np.cumsum(in_a), last, "right")[:-1]
+    sizes = list(zip(np.split(in_a, border), np.split(in_b, border)))
+    links, digests = [], []
+    for tokens, in_group in zip(rows, sizes):
+        # Of the tokens that overlap in a group, the last ones of both sides end together, and no others.
+        ends = [own[np.cumsum(size) - 1] for own, size in zip(tokens, in_group)]
+        codes, times = np.unique(ends[0].astype(np.int64) << 32 | ends[1], return_counts=True)
+        links.append((codes >> 32, codes & 0xFFFFFFFF, times))
+        digests.append(hashlib.sha256(written_groups(*tokens, *in_group)).hexdigest() if len(tokens[0]) else "")
+    parts = [lists(list(part)) for part in zip(*links)]
+    counts = [[len(own) for own, _ in rows], [len(own) for _, own in rows], [len(size) for size, _ in sizes]]
+    overlaps = np.diff(np.searchsorted(first, last, "left"), prepend=0)
+    return [
+        *map(lists, map(list, zip(*rows))), *map(lists, map(list, zip(*sizes))), *(pa.array(count, pa.int64()) for count in (*counts, overlaps)),
+        pa.ListArray.from_arrays(parts[0].offsets, pa.StructArray.from_arrays([part.values for part in parts], LINK.names)), pa.array(digests),
+    ]
 
 
 def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
@@ -133,106 +165,54 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> D
 
     ``tokens_a`` are the ids of a space and the text under the byte-level
     vocabulary, ``tokens_b`` those of the text under the SentencePiece model.
-    ``sizes_a`` and ``sizes_b`` say how many of them each group has in turn,
-    ``n_overlaps`` how many pairs of tokens share bytes. Null and empty texts have no
-    tokens, nor have those that one of the two can't give back whole. Every
-    executor reads both files by their paths. Other columns are ignored.
+    ``sizes_a`` and ``sizes_b`` say how many of them each group has in turn. ``n_a``, ``n_b`` and
+    ``n_groups`` count tokens and groups, ``n_overlaps`` pairs of tokens that share bytes. ``links``
+    has the ids of tokens that end together, and how many ``times`` they do.
+    ``groups_sha256`` is a digest of all groups, see ``written_groups``.
+
+    Null and empty texts have no tokens and an empty digest, as have those that
+    one of the two can't give back whole. Every executor reads both files by
+    their paths. Other columns are ignored.
     """
-
-    @F.arrow_udf(ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
+    docs = docs.select("doc_id", "text")
+    kind = T.StructType([docs.schema["doc_id"]])
+    for name in ("tokens_a", "tokens_b", "sizes_a", "sizes_b"):
+        kind = kind.add(name, INTEGERS)
+    for name in ("n_a", "n_b", "n_groups", "n_overlaps"):
+        kind = kind.add(name, T.LongType())
+    kind = kind.add("links", T.ArrayType(LINK)).add("groups_sha256", T.StringType())
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = (byte_tokenizer(byte_vocabulary), piece_tokenizer(piece_model))
-        tokens, counts, sizes, in_text, overlaps = ([], []), ([], []), ([], []), [], []
-        for block in blocks(texts, *sides):
-            ids = [np.concatenate([np.zeros(0, np.int32), *rows]) for rows in block]
-            ends = [np.cumsum(side.lengths[own]) for side, own in zip(sides, ids)]
-            *in_group, first, _ = groups(*ends)
-            last = [np.cumsum([len(own) for own in rows]) for rows in block]
-            # Texts end where both sides do, so no group crosses from one into the next.
-            border = np.searchsorted(np.cumsum(in_group[0]), last[0], "right")
-            in_text.append(np.diff(border, prepend=0))
-            overlaps.append(np.diff(np.searchsorted(first, last[0], "left"), prepend=0))
-            for i in range(2):
-                tokens[i].append(ids[i])
-                counts[i].append(np.diff(last[i], prepend=0))
-                sizes[i].append(in_group[i])
-        columns = [lists(tokens[0], counts[0]), lists(tokens[1], counts[1]), lists(sizes[0], in_text), lists(sizes[1], in_text)]
-        return pa.StructArray.from_arrays([*columns, pa.array(np.concatenate(overlaps), pa.int64())], ALIGNED.names)
-
-    # Else Spark would encode once for each column of the result.
-    found = docs.select("doc_id", aligned.asNondeterministic()(F.col("text")).alias("aligned"))
-    return found.select("doc_id", "aligned.*")
-
-
-def stored_tokens(tokens: DataFrame) -> DataFrame:
-    """``aligned_tokens`` written to the shared checkpoint folder, so that texts are encoded once for all that follows."""
-    path = fresh_folder(tokens.sparkSession, "aligned-tokens")
-    tokens.write.option("compression", "zstd").parquet(path)
-    return tokens.sparkSession.read.schema(tokens.schema).parquet(path)
-
-
-def link_codes(tokens_a: np.ndarray, tokens_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
-    """The ids of both ends of each link as one number. In a group, only the last tokens of both sides end together."""
-    return tokens_a[np.cumsum(sizes_a) - 1].astype(np.int64) << 32 | tokens_b[np.cumsum(sizes_b) - 1]
-
-
-def link_counts(tokens: DataFrame) -> DataFrame:
+        for batch in text_slices(batches, BLOCK_BYTES):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *align_batch(batch.column("text"), *sides)], kind.names)
+
+    return docs.mapInArrow(align, kind)
+
+
+def link_counts(aligned: DataFrame) -> DataFrame:
     """How often the ids ``a`` and ``b`` are linked in all documents, and whether no other ``a`` is linked to ``b`` more often.
 
     Of two tokens that end together, one ends with the other's bytes. So there are
     at most as many rows as both vocabularies have bytes, however large the corpus.
     """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, counts = np.unique(link_codes(*(column.flatten().to_numpy() for column in batch.columns)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts, pa.int64())], ["code", "n"])
-
-    columns = ("tokens_a", "tokens_b", "sizes_a", "sizes_b")
-    pairs = tokens.select(*columns).mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    pairs = pairs.select(F.shiftright("code", 32).cast("int").alias("a"), F.col("code").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n")
-    most = pairs.groupBy("b").agg(F.max("n").alias("most"))
-    return pairs.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
-
-
-DIGITS = np.array([str(i) for i in range(100_000)], "S5").view(np.uint8).reshape(-1, 5)
-
-
-def written_groups(tokens_a: np.ndarray, tokens_b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> bytes:
-    """The groups of a text as ``a1,a2|b1;a3|b2,b3``."""
-    if not len(sizes_a):
-        return b""
-    begins = np.cumsum(sizes_a + sizes_b) - sizes_a - sizes_b
-    written = np.zeros((len(tokens_a) + len(tokens_b), 6), np.uint8)
-    written[:, 5] = ord(",")
-    for tokens, sizes, start, end in ((tokens_a, sizes_a, begins, "|"), (tokens_b, sizes_b, begins + sizes_a, ";")):
-        written[ranges(start, sizes), :5] = DIGITS[tokens]
-        written[start + sizes - 1, 5] = ord(end)
-    return written.tobytes().translate(None, b"\x00")[:-1]
+    pairs = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.sum("times").alias("n"))
+    most = Window.partitionBy("b")
+    return pairs.select("a", "b", "n", (F.col("n") == F.max("n").over(most)).alias("best"))
 
 
-def scored_alignments(tokens: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per row of ``aligned_tokens``: its numbers of tokens, groups and links, how its links stand in ``link_counts``, and a digest.
+def scored_alignments(aligned: DataFrame) -> DataFrame:
+    """The rows of ``aligned_tokens``, without tokens and groups, and how their links stand in the whole corpus.
 
-    ``n_best`` counts the links to the token of A that the token of B is linked to
-    most often in the corpus (or as often as to another), ``count_sum`` adds up the counts of all links.
+    ``n_links`` counts a row's links, ``n_best`` those to the token of A that the
+    token of B is linked to most often in the corpus (or as often as to
+    another). ``count_sum`` adds up the ``link_counts`` of all its links.
     """
-    # Bounded by the vocabularies, see link_counts.
-    found = counts.select(F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long")).alias("code"), "n", "best").toArrow().sort_by("code")
-    codes, count, best = (found[name].to_numpy() for name in ("code", "n", "best"))
-    kind = T.StructType().add("n_links", T.LongType()).add("n_best", T.LongType()).add("count_sum", T.LongType()).add("groups_sha256", T.StringType())
-
-    @F.arrow_udf(kind)
-    def scored(*columns: pa.Array) -> pa.Array:
-        rows = []
-        for row in zip(*map(arrays, columns)):
-            at = np.searchsorted(codes, link_codes(*row))
-            digest = hashlib.sha256(written_groups(*row)).hexdigest() if len(row[0]) else ""
-            rows.append((len(at), int(best[at].sum()), int(count[at].sum()), digest))
-        return pa.array([dict(zip(kind.names, row)) for row in rows], pa.struct([(n, pa.string() if n == "groups_sha256" else pa.int64()) for n in kind.names]))
-
-    columns = ("tokens_a", "tokens_b", "sizes_a", "sizes_b")
-    numbers = [F.size(column).cast("long").alias(name) for column, name in (("tokens_a", "n_a"), ("tokens_b", "n_b"), ("sizes_a", "n_groups"))]
-    return tokens.select("doc_id", *numbers, "n_overlaps", scored.asNondeterministic()(*columns).alias("scored")).select(
-        "doc_id", "n_a", "n_b", "n_groups", "scored.*", "n_overlaps",
-    )
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_overlaps", "groups_sha256"]
+    rows = stored(aligned.select(F.monotonically_increasing_id().alias("row"), *columns, "links"), "aligned-documents")
+    counts = stored(link_counts(rows), "link-counts")
+    # Small enough for every executor: link_counts says why.
+    links = rows.select("row", F.inline("links")).join(F.broadcast(counts), ["a", "b"])
+    sums = {"n_links": F.col("times"), "n_best": F.when(F.col("best"), F.col("times")).otherwise(0), "count_sum": F.col("times") * F.col("n")}
+    scores = links.groupBy("row").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    return rows.join(scores, "row", "left").select(*columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in sums))

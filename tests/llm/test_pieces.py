@@ -38,9 +38,11 @@ def test_equals_the_library_on_words_and_oddities():
 def test_documents_come_back_whole(spark):
     rows = [(1, "Grüße,\n\n  Welt ", 0), (2, None, 0), (3, "", 0), (4, "long text " * 30_000, 0), (4, "long text " * 30_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens int")
-    found = encode_documents(docs, MODEL).withColumn("text", decoded("tokens", MODEL)).collect()
-    assert sorted((r.doc_id, r.text) for r in found) == sorted((i, text or "") for i, text, _ in rows)
+    found = encode_documents(docs, MODEL, decode=True).collect()
+    assert sorted((r.doc_id, r.decoded) for r in found) == sorted((i, text or "") for i, text, _ in rows)
     assert all(r.n_tokens == len(r.tokens) for r in found)
+    again = encode_documents(docs, MODEL).withColumn("text", decoded("tokens", MODEL)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, again)) == sorted((r.doc_id, r.decoded) for r in found)
     assert encode_documents(docs.limit(0), MODEL).count() == 0
 
 

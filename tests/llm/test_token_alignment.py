@@ -8,11 +8,10 @@ from itertools import accumulate
 import numpy as np
 import pytest
 import sentencepiece
-import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditstress.llm.token_alignment import aligned_tokens, byte_tokenizer, groups, link_counts, scored_alignments, stored_tokens
+from creditstress.llm.token_alignment import aligned_tokens, byte_tokenizer, exact_tokenizer, groups, scored_alignments
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 A, B = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -36,16 +35,13 @@ def test_groups_and_overlaps_equal_plain_search(a, b):
 @settings(max_examples=200, deadline=None)
 @given(st.one_of(st.text(max_size=60), st.text("etaoin shr\n\t'.0", max_size=90)))
 def test_byte_tokens_equal_the_library(text):
-    exact = tokenizers.Tokenizer.from_file(A)
-    exact.encode_special_tokens = True
     text = text.encode("utf-8", "ignore").decode()
-    assert byte_tokenizer(A).encode(text) == exact.encode(text, add_special_tokens=False).ids
+    assert byte_tokenizer(A).encode(text) == exact_tokenizer(A).encode(text, add_special_tokens=False).ids
 
 
 def expected(rows):
     """Per text, tokens are cut where both sides end."""
-    exact, pieces = tokenizers.Tokenizer.from_file(A), sentencepiece.SentencePieceProcessor(model_file=B)
-    exact.encode_special_tokens = True
+    exact, pieces = exact_tokenizer(A), sentencepiece.SentencePieceProcessor(model_file=B)
     found, counts = [], Counter()
     for doc, text, _ in rows:
         if not text or "▁" in text:
@@ -77,8 +73,14 @@ def test_documents_equal_plain_python(spark):
     texts = ["the internationalization of Grüße", "the the the", None, "", "a▁b", "<|endoftext|> <s> 日本語 😀\x00", " " * 3000 + "x", "word " * 40_000, " "]
     rows = [(i, text, 1) for i, text in enumerate(texts)] + [(0, texts[0], 1), (None, texts[1], 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens_a int")
-    tokens = stored_tokens(aligned_tokens(docs, A, B))
-    found = scored_alignments(tokens, link_counts(tokens))
-    assert sorted((tuple(r)[:8] for r in found.collect()), key=str) == expected(rows)
-    nothing = stored_tokens(aligned_tokens(docs.limit(0), A, B))
-    assert scored_alignments(nothing, link_counts(nothing)).count() == 0
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    found = scored_alignments(aligned_tokens(docs, A, B)).select(columns)
+    assert sorted(map(tuple, found.collect()), key=str) == expected(rows)
+    assert scored_alignments(aligned_tokens(docs.limit(0), A, B)).count() == 0
+
+
+@needs_files
+def test_tokens_and_groups_stand_for_the_text(spark):
+    row = aligned_tokens(spark.createDataFrame([(1, "unbelievable Grüße")], "doc_id long, text string"), A, B).first()
+    assert b"".join(byte_tokenizer(A).texts[i] for i in row.tokens_a).decode() == " unbelievable Grüße"
+    assert (sum(row.sizes_a), sum(row.sizes_b)) == (len(row.tokens_a), len(row.tokens_b)) == (row.n_a, row.n_b)
