@@ -9,7 +9,9 @@ are aligned word by word in a band, and those that are similar enough are linked
 
 Many texts may share a sketch. All are first compared with two of them, which
 links most copies. Of the pairs that this leaves in different classes, those with
-a rare word in common are compared too; the others can't be similar enough.
+several rare words in common are compared too; the others can't be similar enough.
+Whenever candidates lie in two classes, the likeliest ones are compared first: one link
+merges the classes, and the rest needn't be compared at all.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 32, 2
 #: Hash values that a task holds at once while it sketches a very long text.
 BLOCK = 4_000_000
+#: Similar texts share so many of their rarest words.
+SHARED_WORDS = 3
+#: Times that only the likeliest candidates of two classes are compared, before all that are left.
+TURNS = 2
 #: Words are counted by hash in so many places, whatever the size of the vocabulary.
 COUNTED = 1 << 16
 
@@ -182,20 +188,22 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
 
 
 def end_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b), a > b, of each text with the first and the last one that share a sketch with it."""
+    """Pairs (a, b), a > b, of each text with the first and the last one that share a sketch with it, and ``shared``: how often they do."""
     ended = shared.select("text_id", F.explode(F.array("first", "last")).alias("end")).where("text_id != end")
-    return ended.select(F.greatest("text_id", "end").alias("a"), F.least("text_id", "end").alias("b")).distinct()
+    pairs = ended.select(F.greatest("text_id", "end").alias("a"), F.least("text_id", "end").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def rare_words(words: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """The rarest words of a text, given the hashes of its words: one more than an alignment may lose.
+    """The rarest words of a text, given the hashes of its words: ``SHARED_WORDS`` more than an alignment may lose.
 
     Two texts that are similar enough share all but so many words of the longer
-    one. Then the rarest word they share is among these of both, whatever ``counts`` says.
+    one. Then the rarest words they share are among these of both, whatever
+    ``counts`` says. Texts of fewer words are filled up with the same ones.
     """
-    tokens = told_apart(words)
-    order = np.lexsort((tokens, counts[words % np.uint64(len(counts))]))
-    return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + 1]].view(np.int64)
+    tokens = told_apart(np.append(words, np.arange(SHARED_WORDS - len(words), dtype=np.uint64)) if len(words) < SHARED_WORDS else words)
+    order = np.lexsort((tokens, counts[tokens % np.uint64(len(counts))]))
+    return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + SHARED_WORDS]].view(np.int64)
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
@@ -212,7 +220,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b), a > b, that share a sketch, are in different classes and may be similar enough.
+    """Pairs (a, b), a > b, that share a sketch, are in different classes and may be similar enough; ``shared`` counts common rare words.
 
     The first and last text of each sketch are left out: they have been compared with all others.
     """
@@ -234,12 +242,13 @@ def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, sim
 
     words = stored(used.select("text_id", rare("text").alias("words")), "rare-words")
     keyed = inner.join(many(words), "text_id").select("text_id", "class_id", F.explode("words").alias("word"), "sketch")
-    keyed = stored(mixed_only(keyed.select("text_id", "class_id", F.xxhash64("sketch", "word").alias("key")), "key"), "common-words")
+    keyed = stored(mixed_only(keyed.select("text_id", "class_id", "word", F.xxhash64("sketch", "word").alias("key")), "key"), "common-words")
     # The largest class of a key is compared with the others only, so copies that are linked already form no pairs.
     largest = keyed.groupBy("key", "class_id").count().groupBy("key").agg(F.max_by("class_id", "count").alias("largest"))
     others = keyed.join(many(largest), "key").where("class_id != largest").select("key", F.col("text_id").alias("other"), F.col("class_id").alias("other_class"))
     pairs = keyed.join(stored(others, "other-classes"), "key").where("class_id != other_class")
-    return pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b")).distinct()
+    pairs = pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"), "word").distinct()
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= SHARED_WORDS)
 
 
 def linked(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -278,6 +287,22 @@ def classes_of(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("text_id"), F.col("b").alias("class_id"))
 
 
+def merged_classes(candidates: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The ``classes`` (text_id, class_id) after all ``candidates`` (a, b, shared) have been compared that aren't in one class anyway."""
+    candidates = stored(candidates, "candidates")
+    for turn in range(TURNS + 1):
+        for side in "ab":
+            own = classes.select(F.col("text_id").alias(side), F.col("class_id").alias(f"class_{side}"))
+            candidates = candidates.drop(f"class_{side}").join(many(own), side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
+        candidates = stored(candidates.where("class_a != class_b"), "open-candidates")
+        chosen = candidates
+        if turn < TURNS:
+            between = (F.greatest("class_a", "class_b"), F.least("class_a", "class_b"))
+            chosen = candidates.groupBy(*between).agg(F.max(F.struct("shared", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        classes = stored(classes_of(classes.toDF("a", "b").union(linked(chosen.select("a", "b"), texts, similarity))), "classes")
+    return classes
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates of every row of ``docs`` (doc_id, text): columns doc_id and class_id.
 
@@ -296,14 +321,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sketched = stored(texts.select(F.col("doc_id").alias("text_id"), text_sketches("text").alias("sketches")).join(distinct, "text_id"), "sketches")
     shared = stored(shared_sketches(sketched), "shared-sketches")
     by_id = texts.withColumnRenamed("doc_id", "text_id")
-    classes = stored(classes_of(linked(end_pairs(shared), by_id, similarity)), "classes")
-    more = linked(remaining_pairs(shared, by_id, classes, similarity), by_id, similarity)
-    classes = stored(classes_of(classes.toDF("a", "b").union(more)), "classes")
+    none = shared.select("text_id", F.col("text_id").alias("class_id")).limit(0)
+    classes = merged_classes(end_pairs(shared), none, by_id, similarity)
+    classes = merged_classes(remaining_pairs(shared, by_id, classes, similarity), classes, by_id, similarity)
     return members.join(classes, "text_id", "left").select("doc_id", F.coalesce("class_id", "text_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its class, with all their columns; repeats of a row go."""
-    classes = near_duplicate_classes(docs, similarity)
-    dropped = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(many(dropped), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each class of near-duplicates, with all its columns.
+
+    The row with the smallest doc_id stays; of rows that share it, or of a class
+    without ids, one of them. So repeats of a row go. Rows that share an id
+    but not their text are told apart.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = numbered.select(F.col("_row").alias("doc_id"), "text")
+    classes = near_duplicate_classes(texts, similarity).withColumnsRenamed({"doc_id": "_row", "class_id": "_class"})
+    ranked = numbered.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("_order"))
+    kept = ranked.join(many(classes), "_row").groupBy("_class").agg(F.min("_order").alias("_first")).select("_first._row")
+    return numbered.join(many(stored(kept, "kept-documents")), "_row", "left_semi").select(docs.columns)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, sketches, word_hashes
+from creditstress.llm.near_duplicates import SHARED_WORDS, alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, sketches, word_hashes
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -65,14 +65,14 @@ def test_copies_are_found_among_many_texts_with_the_same_passages(spark):
     assert found == {i: i - 10 if 30 <= i < 40 else i for i in range(60)}
 
 
-def test_similar_texts_share_a_rare_word():
+def test_similar_texts_share_rare_words():
     rng = random.Random(9)
     for _ in range(500):
         one = [rng.randrange(50) for _ in range(rng.randint(1, 60))]
         other = [x if rng.random() > 0.15 else rng.randrange(50) for x in one if rng.random() > 0.05] or one
         counts = np.array([rng.randrange(5) for _ in range(16)])
         rare = [set(rare_words(word_hashes([str(x) for x in text]), counts).tolist()) for text in (one, other)]
-        assert rare[0] & rare[1] or not alike(one, other)
+        assert len(rare[0] & rare[1]) >= SHARED_WORDS or not alike(one, other)
 
 
 def test_a_repeated_passage_leaves_other_sketches_alone():
@@ -87,6 +87,9 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 8, 10, 11]
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+    shared_ids = [(1, "one two three", "x"), (1, "a text of its own", "x"), (1, "a text of its own", "y"), (None, "one two three", "x"), (None, "no id", "x"), (None, "no id", "x")]
+    kept = drop_near_duplicates(spark.createDataFrame(shared_ids, SCHEMA))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "no id"), (1, "a text of its own"), (1, "one two three")]
 
 
 def test_classes_follow_long_chains(spark):
