@@ -14,7 +14,7 @@ from creditstress.llm.line_runs import drop_repeated_lines
 from creditstress.llm.mixture import mixture_epochs, token_count
 from creditstress.llm.near_duplicates import near_duplicate_classes
 from creditstress.llm.pieces import encode_documents, vocabulary_words
-from creditstress.llm.pseudonyms import pseudonymise
+from creditstress.llm.pseudonyms import pseudonymise, session_key
 from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
 from creditstress.llm.shards import write_shards
@@ -29,9 +29,6 @@ PIECE_MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.m
 #: The byte-level vocabulary in the same folder.
 BYTE_VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
-#: Session setting that holds the secret key of pseudonyms.
-PSEUDONYM_KEY = "creditstress.pseudonym.key"
-
 SITE_RULES = (
     site_rule("allow", "com/"),
     site_rule("block", "example.com/en/"),
@@ -106,8 +103,8 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the personal data in all documents by pseudonyms under the session's key."""
-    return pseudonymise(read_raw(spark, root, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+    """Replace the personal data in all documents by pseudonyms under the session's key, or a new one if it has none."""
+    return pseudonymise(read_raw(spark, root, "documents"), session_key(spark))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -10,13 +10,17 @@ become a keyed name.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditstress.llm.common import let
 
+#: Session setting that holds the secret key.
+PSEUDONYM_KEY = "creditstress.pseudonym.key"
+
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?![\w]|\.\d)"
@@ -30,7 +34,9 @@ CARD_READINGS = (
     rf"(?<!\d[ -])(?=({CARD}))",
 )
 NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-INTERNATIONAL = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}"
+#: The digit groups of an international number after its first.
+MORE_GROUPS = r"(?:[ -]?\d{2,4}){1,3}"
+INTERNATIONAL = rf"\+\d{{1,3}}[ -]?(?:\(\d{{1,4}}\)[ -]?)?\d{{2,4}}{MORE_GROUPS}"
 PHONE = rf"(?<![\w+])(?:{NORTH_AMERICAN}|{INTERNATIONAL})(?!\w)"
 PERSONAL = "|".join((MAIL, ADDRESS, DATE, SOCIAL_SECURITY, PHONE))
 
@@ -40,7 +46,7 @@ FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 ROUNDS = 10
 
 
-def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
+def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: Column, kind: str) -> Column:
     """Permute the pairs of a number below ``left_size`` and one below ``right_size``; a struct (left, right).
 
     In turn, each part is shifted by a keyed hash of the other. Every round can
@@ -48,7 +54,7 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
     """
 
     def shift(half: Column, turn: Column, size: Column) -> Column:
-        digest = F.sha2(F.concat_ws(":", F.lit(key), F.lit(kind), turn.cast("string"), half.cast("string")), 256)
+        digest = F.sha2(F.concat_ws(":", key, F.lit(kind), turn.cast("string"), half.cast("string")), 256)
         return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % size
 
     def turn(parts: Column, i: Column) -> Column:
@@ -60,7 +66,7 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
 
 
-def permute_digits(digits: Column, key: str, kind: str) -> Column:
+def permute_digits(digits: Column, key: Column, kind: str) -> Column:
     """Permute strings of 2 to 18 digits among those of the same length."""
 
     def permuted(value: Column) -> Column:
@@ -87,7 +93,7 @@ def fill_in(form: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), character), "")
 
 
-def card_pseudonym(value: Column, digits: Column, key: str) -> Column:
+def card_pseudonym(value: Column, digits: Column, key: Column) -> Column:
     """All digits but the last are permuted; the last is chosen so that the checksum holds again."""
 
     def checked(start: Column) -> Column:
@@ -98,14 +104,14 @@ def card_pseudonym(value: Column, digits: Column, key: str) -> Column:
     return let(new, lambda n: fill_in(value, n))
 
 
-def phone_pseudonym(value: Column, digits: Column, key: str) -> Column:
+def phone_pseudonym(value: Column, digits: Column, key: Column) -> Column:
     """The last ten digits are permuted, or all but one of a shorter number; a country code before them stays."""
     moved = F.least(F.lit(10), F.greatest(F.length(digits) - F.when(value.startswith("+"), 1).otherwise(0), F.lit(2)))
     new = F.concat(F.left(digits, F.length(digits) - moved), permute_digits(F.right(digits, moved), key, "phone"))
     return let(new, lambda n: fill_in(value, n))
 
 
-def address_pseudonym(value: Column, key: str) -> Column:
+def address_pseudonym(value: Column, key: Column) -> Column:
     """The 32 bits of the address are permuted."""
 
     def permuted(o: Column) -> Column:
@@ -116,7 +122,7 @@ def address_pseudonym(value: Column, key: str) -> Column:
     return let(F.split(value, r"\.").cast("array<long>"), permuted)
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
+def date_pseudonym(value: Column, key: Column) -> Column:
     """Valid dates from 1900 to 2099 are permuted among themselves and written as before; others stay."""
     left_size, right_size = map(F.lit, DAY_PARTS)
 
@@ -135,12 +141,12 @@ def date_pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(*days, value)
 
 
-def mail_pseudonym(value: Column, key: str) -> Column:
+def mail_pseudonym(value: Column, key: Column) -> Column:
     """A keyed name at a reserved domain; addresses that differ in case only are one."""
-    return F.concat(F.lit("user-"), F.left(F.sha2(F.concat_ws(":", F.lit(key), F.lit("mail"), F.lower(value)), 256), F.lit(16)), F.lit("@example.org"))
+    return F.concat(F.lit("user-"), F.left(F.sha2(F.concat_ws(":", key, F.lit("mail"), F.lower(value)), 256), F.lit(16)), F.lit("@example.org"))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one found value, or the value itself if it fails the checks of its kind."""
 
     def whole(pattern: str) -> Column:
@@ -173,11 +179,16 @@ def personal_pattern(text: Column) -> Column:
         valid = F.filter(F.regexp_extract_all(text, F.lit(reading), F.lit(1)), lambda v: F.call_function("luhn_check", F.regexp_replace(v, r"\D", "")))
         return let(F.array_distinct(valid), lambda v: F.when(F.size(v) > 0, F.concat(F.lit(r"(?<!\w)(?:"), F.array_join(v, "|"), F.lit(r")(?!\w)"))))
 
+    def joined(shaped: Column) -> Column:
+        # An international number ends where a card number begins.
+        groups = F.concat(F.lit("(?:[ -]?(?!"), shaped, F.lit(r")\d{2,4}){1,3}"))
+        return F.concat_ws("|", shaped, long, F.coalesce(F.replace(F.lit(PERSONAL), F.lit(MORE_GROUPS), groups), F.lit(PERSONAL)), other)
+
     shaped, long, other = map(cards, CARD_READINGS)
-    return F.concat_ws("|", shaped, long, F.lit(PERSONAL), other)
+    return let(shaped, joined)
 
 
-def pseudonymised(text: Column, key: str) -> Column:
+def pseudonymised(text: Column, key: Column) -> Column:
     """Text with its personal data replaced; null stays null."""
 
     def rebuilt(pattern: Column) -> Column:
@@ -189,14 +200,24 @@ def pseudonymised(text: Column, key: str) -> Column:
     return F.when(text.rlike(f"{PERSONAL}|{CARD}"), let(personal_pattern(text), rebuilt)).otherwise(text)
 
 
+def session_key(spark: SparkSession) -> str:
+    """The secret key that the session sets in ``PSEUDONYM_KEY``, or a new one that nobody knows."""
+    return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced under ``key``.
 
     All rows and other columns stay; ``n_chars``, if there is one, follows the
     new text. Whoever holds the key can compute the pseudonym of a value, so keep
-    it secret, and use one key for all documents that should stay linked.
+    it secret, and use one key for all documents that should stay linked. It
+    comes from a table of its own, so plans and logs don't show it.
     """
-    changed = docs.withColumn("text", pseudonymised(docs["text"], key))
+    if not key:
+        raise ValueError("the key of pseudonyms is empty")
+    secret = docs.sparkSession.createDataFrame([(key,)], "key string").scalar()
+    keyed = docs.withColumn("_pseudonym_key", secret)
+    changed = keyed.withColumn("text", pseudonymised(keyed["text"], keyed["_pseudonym_key"])).drop("_pseudonym_key")
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed

@@ -2,9 +2,10 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from creditstress.llm.pseudonyms import date_pseudonym, permute_digits, pseudonymise
+from creditstress.llm.pseudonyms import PSEUDONYM_KEY, date_pseudonym, permute_digits, pseudonymise, session_key
 
 
 def replaced(spark, texts, key="k"):
@@ -40,7 +41,7 @@ def test_values_side_by_side_are_all_replaced(spark):
 
 def test_numbers_next_to_other_digits_are_replaced(spark):
     card, phone, other = "4111 1111 1111 1111", "286-555-5136", "286-555-5137"
-    texts = [f"{card} 12/25", f"{card} 123", "4111111111111111 123", f"{card} {phone}", f"{phone} {other}", f"{phone} {card}", f"1234 {card}", f"{card} {card} 07"]
+    texts = [f"{card} 12/25", f"{card} 123", "4111111111111111 123", f"{card} {phone}", f"{phone} {other}", f"{phone} {card}", f"1234 {card}", f"{card} {card} 07", f"+44 20 7946 0958 {card}", f"+49 30 {card}"]
     for text, new in zip(texts, replaced(spark, texts)):
         assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
         assert not [v for v in (card, card.replace(" ", ""), "1111 1111", phone, other) if v in new], new
@@ -52,6 +53,25 @@ def test_keys_matter_and_results_repeat(spark):
     assert replaced(spark, texts) == replaced(spark, texts) != replaced(spark, texts, key="other")
 
 
+def test_plans_do_not_show_the_key(spark, capsys):
+    docs = pseudonymise(spark.createDataFrame([(1, "a@b.org")], "doc_id long, text string"), "a-very-secret-key")
+    assert docs.columns == ["doc_id", "text"]
+    docs.collect()
+    docs.explain("extended")
+    assert "a-very-secret-key" not in capsys.readouterr().out
+    with pytest.raises(ValueError):
+        pseudonymise(docs, "")
+
+
+def test_sessions_without_a_key_get_a_new_one(spark):
+    assert len(session_key(spark)) >= 32 and session_key(spark) != session_key(spark)
+    spark.conf.set(PSEUDONYM_KEY, "own")
+    try:
+        assert session_key(spark) == "own"
+    finally:
+        spark.conf.unset(PSEUDONYM_KEY)
+
+
 def test_invalid_values_and_plain_texts_stay(spark):
     texts = ["4087441028983992", "2021-13-40 and 300.1.1.1", "000-12-3456", "chapter 12 of 345", "", None, "1.2.3.4.5", "a" * 200_000, "9" * 100_000]
     assert replaced(spark, texts) == texts
@@ -60,13 +80,13 @@ def test_invalid_values_and_plain_texts_stay(spark):
 def test_digits_are_permuted(spark):
     for size in (2, 3):
         every = spark.range(10**size).select(F.lpad(F.col("id").cast("string"), size, "0").alias("n"))
-        results = {r[0] for r in every.select(permute_digits(F.col("n"), "k", "t")).collect()}
+        results = {r[0] for r in every.select(permute_digits(F.col("n"), F.lit("k"), "t")).collect()}
         assert len(results) == 10**size and all(len(n) == size for n in results)
 
 
 def test_dates_are_permuted_among_real_dates(spark):
     days = spark.range(73_049).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("day"))
-    moved = days.select("day", date_pseudonym(F.col("day"), "k").alias("new"))
+    moved = days.select("day", date_pseudonym(F.col("day"), F.lit("k")).alias("new"))
     count, least, most = moved.agg(F.count_distinct("new"), F.min("new"), F.max("new")).first()
     assert (count, least, most) == (73_049, "1900-01-01", "2099-12-31")
     one, other = replaced(spark, ["born 1980-02-29", "born 29.02.1980"])
