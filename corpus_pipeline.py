@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditstress.llm.common import stored
-from creditstress.llm.jobs import PIECE_MODEL, PSEUDONYM_KEY
+from creditstress.llm.jobs import PIECE_MODEL
 from creditstress.llm.mixture import mix_documents
 from creditstress.llm.near_duplicates import drop_near_duplicates
 from creditstress.llm.pieces import encode_documents
-from creditstress.llm.pseudonyms import pseudonymise
+from creditstress.llm.pseudonyms import pseudonymise, session_key
 from creditstress.llm.quality import keep_good_documents
 from creditstress.sources.tables import read_raw
 
@@ -32,7 +32,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def linked_pseudonyms(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by pseudonyms that are the same in all documents."""
-    return pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "unset"))
+    return pseudonymise(docs, session_key(spark))
 
 
 def training_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
