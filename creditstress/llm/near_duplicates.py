@@ -9,9 +9,9 @@ are aligned word by word in a band, and those that are similar enough are linked
 
 Many texts may share a sketch. All are first compared with two of them, which
 links most copies. Of the pairs that this leaves in different classes, those with
-several rare words in common are compared too; the others can't be similar enough.
-Whenever candidates lie in two classes, the likeliest ones are compared first: one link
-merges the classes, and the rest needn't be compared at all.
+a rare word in common are compared too; the others can't be similar enough. Each class
+is compared with its likeliest partner first: a link merges the two, and other
+candidates between them needn't be compared at all.
 """
 
 from __future__ import annotations
@@ -35,10 +35,6 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_SHINGLES = 32, 2
 #: Hash values that a task holds at once while it sketches a very long text.
 BLOCK = 4_000_000
-#: Similar texts share so many of their rarest words.
-SHARED_WORDS = 3
-#: Times that only the likeliest candidates of two classes are compared, before all that are left.
-TURNS = 2
 #: Words are counted by hash in so many places, whatever the size of the vocabulary.
 COUNTED = 1 << 16
 
@@ -195,15 +191,14 @@ def end_pairs(shared: DataFrame) -> DataFrame:
 
 
 def rare_words(words: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
-    """The rarest words of a text, given the hashes of its words: ``SHARED_WORDS`` more than an alignment may lose.
+    """The rarest words of a text, given the hashes of its words: one more than an alignment may lose.
 
     Two texts that are similar enough share all but so many words of the longer
-    one. Then the rarest words they share are among these of both, whatever
-    ``counts`` says. Texts of fewer words are filled up with the same ones.
+    one. Then the rarest word they share is among these of both, whatever ``counts`` says.
     """
-    tokens = told_apart(np.append(words, np.arange(SHARED_WORDS - len(words), dtype=np.uint64)) if len(words) < SHARED_WORDS else words)
-    order = np.lexsort((tokens, counts[tokens % np.uint64(len(counts))]))
-    return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + SHARED_WORDS]].view(np.int64)
+    tokens = told_apart(words)
+    order = np.lexsort((tokens, counts[words % np.uint64(len(counts))]))
+    return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + 1]].view(np.int64)
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
@@ -220,7 +215,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b), a > b, that share a sketch, are in different classes and may be similar enough; ``shared`` counts common rare words.
+    """Pairs (a, b), a > b, that share a sketch, are in different classes and may be similar enough; ``shared`` says how much they have in common.
 
     The first and last text of each sketch are left out: they have been compared with all others.
     """
@@ -242,13 +237,13 @@ def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, sim
 
     words = stored(used.select("text_id", rare("text").alias("words")), "rare-words")
     keyed = inner.join(many(words), "text_id").select("text_id", "class_id", F.explode("words").alias("word"), "sketch")
-    keyed = stored(mixed_only(keyed.select("text_id", "class_id", "word", F.xxhash64("sketch", "word").alias("key")), "key"), "common-words")
+    keyed = stored(mixed_only(keyed.select("text_id", "class_id", F.xxhash64("sketch", "word").alias("key")), "key"), "common-words")
     # The largest class of a key is compared with the others only, so copies that are linked already form no pairs.
     largest = keyed.groupBy("key", "class_id").count().groupBy("key").agg(F.max_by("class_id", "count").alias("largest"))
     others = keyed.join(many(largest), "key").where("class_id != largest").select("key", F.col("text_id").alias("other"), F.col("class_id").alias("other_class"))
     pairs = keyed.join(stored(others, "other-classes"), "key").where("class_id != other_class")
-    pairs = pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"), "word").distinct()
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= SHARED_WORDS)
+    pairs = pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def linked(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -289,17 +284,17 @@ def classes_of(links: DataFrame) -> DataFrame:
 
 def merged_classes(candidates: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The ``classes`` (text_id, class_id) after all ``candidates`` (a, b, shared) have been compared that aren't in one class anyway."""
-    candidates = stored(candidates, "candidates")
-    for turn in range(TURNS + 1):
+    for likeliest in (True, False):
         for side in "ab":
             own = classes.select(F.col("text_id").alias(side), F.col("class_id").alias(f"class_{side}"))
             candidates = candidates.drop(f"class_{side}").join(many(own), side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
         candidates = stored(candidates.where("class_a != class_b"), "open-candidates")
-        chosen = candidates
-        if turn < TURNS:
-            between = (F.greatest("class_a", "class_b"), F.least("class_a", "class_b"))
-            chosen = candidates.groupBy(*between).agg(F.max(F.struct("shared", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        classes = stored(classes_of(classes.toDF("a", "b").union(linked(chosen.select("a", "b"), texts, similarity))), "classes")
+        chosen = candidates.select("a", "b")
+        if likeliest:
+            partners = candidates.select(F.explode(F.array("class_a", "class_b")).alias("class"), F.struct("shared", "a", "b").alias("pair"))
+            chosen = stored(partners.groupBy("class").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct(), "likeliest")
+            candidates = candidates.join(many(chosen), ["a", "b"], "left_anti")
+        classes = stored(classes_of(classes.toDF("a", "b").union(linked(chosen, texts, similarity))), "classes")
     return classes
 
 
