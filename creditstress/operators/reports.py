@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditstress.functions.numeric import r2, r4, scaled, unscaled
+from creditstress.functions.numeric import exact_sum, r2, r4, scaled, unscaled
 from creditstress.policy import DEFAULT_REPORTS, ReportPolicy
 
 
@@ -411,3 +411,24 @@ def stress_totals_reconciliation(results: DataFrame) -> DataFrame:
         F.col("action_exposure").alias("action_exposure_sum"),
         balanced.alias("balanced"),
     )
+
+
+DRILL_DOWN = ("scenario_name", "risk_segment", "loan_purpose", "housing")
+
+
+def loss_rollup(results: DataFrame) -> DataFrame:
+    """Loss totals at every level of a drill-down from scenario to risk segment, loan purpose and housing.
+
+    ``level`` says how many of these columns a row is grouped by. It tells a
+    subtotal from a group whose purpose or housing is null.
+    """
+    loss = exact_sum("expected_loss", 2)
+    grouped = results.rollup(*DRILL_DOWN).agg(
+        # Each column that is rolled up sets a bit.
+        (len(DRILL_DOWN) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        F.count(F.lit(1)).alias("customer_count"),
+        F.sum("ead").cast("long").alias("total_exposure"),
+        F.round(loss, 2).alias("total_expected_loss"),
+        F.round(F.try_divide(loss, F.sum("ead").cast("double")), 4).alias("expected_loss_rate"),
+    )
+    return grouped.where("level > 0").select("level", *DRILL_DOWN, "customer_count", "total_exposure", "total_expected_loss", "expected_loss_rate")

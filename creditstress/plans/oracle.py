@@ -809,6 +809,72 @@ first AS ({REPORTING_VIEWS_SQL.replace("CROSS JOIN scenarios s", "CROSS JOIN ref
 SELECT view_name, first.row_count AS first_row_count, refreshed.row_count FROM first JOIN refreshed USING (view_name)"""
 
 
+LOSS_ROLLUP_SQL = " UNION ALL ".join(
+    f"""
+SELECT * FROM (WITH {_stress_ctes()}
+SELECT {level} AS level, {", ".join(c if i < level else f"NULL::VARCHAR AS {c}" for i, c in enumerate(("scenario_name", "risk_segment", "loan_purpose", "housing")))},
+       COUNT(*) AS customer_count, CAST(SUM(ead) AS BIGINT) AS total_exposure,
+       {r2("SUM(CAST(expected_loss AS DECIMAL(38,2)))")} AS total_expected_loss,
+       {r4("CAST(SUM(CAST(expected_loss AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(CAST(SUM(ead) AS DOUBLE), 0)")} AS expected_loss_rate
+FROM stress GROUP BY {", ".join(("scenario_name", "risk_segment", "loan_purpose", "housing")[:level])})"""
+    for level in (1, 2, 3, 4)
+)
+
+_LATEST_VALUES = """
+latest AS (
+  SELECT repayment_id, MAX(customer_id) AS customer_id, MAX(due_date) AS due_date, MAX(paid_date) AS paid_date,
+         MAX(scheduled_amount) AS scheduled_amount, MAX(paid_amount) AS paid_amount
+  FROM (SELECT *, MAX(received_at) OVER (PARTITION BY repayment_id) AS newest FROM repayments) WHERE received_at = newest GROUP BY repayment_id
+)"""
+
+PAYMENT_WATERFALL_SQL = f"""
+WITH {_LATEST_VALUES},
+pay AS (
+  SELECT customer_id, repayment_id, paid_date, SUM(paid_amount) OVER w AS upto, SUM(paid_amount) OVER w - paid_amount AS before
+  FROM latest WHERE paid_date IS NOT NULL AND paid_amount > 0 WINDOW w AS (PARTITION BY customer_id ORDER BY paid_date, repayment_id)
+),
+inst AS (
+  SELECT customer_id, repayment_id, due_date, SUM(scheduled_amount) OVER w AS upto, SUM(scheduled_amount) OVER w - scheduled_amount AS before
+  FROM latest WHERE due_date IS NOT NULL AND scheduled_amount > 0 WINDOW w AS (PARTITION BY customer_id ORDER BY due_date, repayment_id)
+),
+owed AS (SELECT customer_id, MAX(upto) AS total FROM inst GROUP BY customer_id)
+SELECT p.customer_id, p.repayment_id AS payment_id, i.repayment_id AS installment_id, paid_date, due_date,
+       CAST(LEAST(p.upto, i.upto) - GREATEST(p.before, i.before) AS BIGINT) AS allocated_amount
+FROM pay p JOIN inst i ON p.customer_id = i.customer_id AND p.before < i.upto AND i.before < p.upto
+UNION ALL
+SELECT p.customer_id, p.repayment_id, NULL, paid_date, NULL, CAST(p.upto - GREATEST(p.before, COALESCE(total, 0)) AS BIGINT)
+FROM pay p LEFT JOIN owed o ON p.customer_id = o.customer_id WHERE p.upto > COALESCE(total, 0)"""
+
+ORIGINATION_TRAINING_SET_SQL = f"""
+WITH book AS (SELECT DISTINCT * FROM loans WHERE start_date IS NOT NULL),
+known AS ({_history_select("b.customer_id, b.start_date", source="(SELECT DISTINCT customer_id, start_date FROM book) b JOIN repayments r ON r.customer_id = b.customer_id AND r.received_at < b.start_date")}),
+outcome AS (SELECT customer_id, loan_id, MAX(is_default_event) AS defaulted FROM repayments WHERE loan_id IS NOT NULL GROUP BY ALL)
+SELECT b.customer_id, b.loan_index, b.start_date, b.installments, COALESCE(total_installments, 0) AS total_installments,
+       COALESCE(late_payment_count, 0) AS late_payment_count, COALESCE(default_event_count, 0) AS default_event_count,
+       COALESCE(avg_days_past_due, 0) AS avg_days_past_due, COALESCE(max_days_past_due, 0) AS max_days_past_due,
+       COALESCE(late_payment_ratio, 0) AS late_payment_ratio, COALESCE(repayment_completion_ratio, 1) AS repayment_completion_ratio, defaulted
+FROM book b LEFT JOIN known k ON k.customer_id = b.customer_id AND k.start_date = b.start_date
+LEFT JOIN outcome o ON o.customer_id = b.customer_id
+  AND o.loan_id = 'L' || CASE WHEN b.customer_id < 10000 THEN LPAD(CAST(b.customer_id AS VARCHAR), 5, '0') ELSE CAST(b.customer_id AS VARCHAR) END || '_' || b.loan_index"""
+
+PEAK_OPEN_LOANS_SQL = """
+WITH lent AS (SELECT customer_id, loan_index, MAX(principal) AS principal FROM loan_principals GROUP BY ALL),
+book AS (
+  SELECT b.customer_id, start_date AS first_day, start_date + 30 * installments AS last_day, COALESCE(principal, 0) AS principal
+  FROM (SELECT DISTINCT * FROM loans WHERE start_date IS NOT NULL AND installments >= 1) b
+  LEFT JOIN lent l ON l.customer_id = b.customer_id AND l.loan_index = b.loan_index
+),
+days AS (SELECT DISTINCT customer_id, first_day AS day FROM book UNION SELECT customer_id, last_day + 1 FROM book),
+open AS (
+  SELECT d.customer_id, d.day, COUNT(*) AS loans, SUM(principal) AS principal
+  FROM days d JOIN book b ON b.customer_id = d.customer_id AND d.day BETWEEN first_day AND last_day GROUP BY ALL
+),
+peak AS (SELECT customer_id, MAX(loans) AS peak_loans, MAX(principal) AS peak_principal FROM open GROUP BY customer_id)
+SELECT p.customer_id, peak_loans, MIN(day) FILTER (WHERE loans = peak_loans) AS peak_loans_date,
+       CAST(peak_principal AS BIGINT) AS peak_principal, MIN(day) FILTER (WHERE principal = peak_principal) AS peak_principal_date
+FROM peak p JOIN open o ON o.customer_id = p.customer_id GROUP BY ALL"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -886,4 +952,8 @@ def oracle_queries() -> dict[str, str]:
         "arrears_aging": ARREARS_AGING_SQL,
         "pd_backtest": PD_BACKTEST_SQL,
         "refreshed_reporting_views": REFRESHED_REPORTING_VIEWS_SQL,
+        "loss_rollup": LOSS_ROLLUP_SQL,
+        "payment_waterfall": PAYMENT_WATERFALL_SQL,
+        "origination_training_set": ORIGINATION_TRAINING_SET_SQL,
+        "peak_open_loans": PEAK_OPEN_LOANS_SQL,
     }

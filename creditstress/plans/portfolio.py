@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditstress.operators import loan_book, scorecard, stress
-from creditstress.plans.common import features, table
+from creditstress.operators import loan_book, loss_distribution as distribution, payments, reports, scorecard, stress, timelines
+from creditstress.plans.common import features, results, table
 from creditstress.sources.sinks import write_csv, write_parquet
 from creditstress.workspace import job_dir
 
@@ -57,3 +57,28 @@ def arrears_aging(spark: SparkSession, root: str) -> DataFrame:
 def pd_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Compare base PD at each quarter start with the defaults of the following year."""
     return loan_book.pd_backtest(table(spark, root, "applications"), table(spark, root, "repayments"))
+
+
+def loss_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How large portfolio losses can get under each scenario: mean, spread, median and high quantiles."""
+    return distribution.loss_distribution(results(spark, root))
+
+
+def loss_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Expected loss from the scenario down to housing, with all subtotals in one table."""
+    return reports.loss_rollup(results(spark, root))
+
+
+def payment_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Settle each borrower's installments oldest first from all of that borrower's payments."""
+    return payments.payment_waterfall(table(spark, root, "repayments"))
+
+
+def origination_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Loans with what was known of their borrowers when they started, and how they turned out."""
+    return timelines.origination_training_set(table(spark, root, "loans"), table(spark, root, "repayments"))
+
+
+def peak_open_loans(spark: SparkSession, root: str) -> DataFrame:
+    """How many loans, and how much principal, each borrower had open at the peak."""
+    return timelines.peak_open_loans(table(spark, root, "loans"), table(spark, root, "loan_principals"))
