@@ -37,6 +37,8 @@ SKETCHES, SKETCH_SHINGLES = 32, 2
 BLOCK = 4_000_000
 #: Words are counted by hash in so many places, whatever the size of the vocabulary.
 COUNTED = 1 << 16
+PARITIES = 256
+MARKS = T.StructType().add("rare", T.ArrayType(T.LongType())).add("size", T.IntegerType()).add("parity", T.ArrayType(T.LongType()))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -201,6 +203,12 @@ def rare_words(words: np.ndarray, counts: np.ndarray, similarity: float = SIMILA
     return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + 1]].view(np.int64)
 
 
+def word_parity(words: np.ndarray) -> np.ndarray:
+    """Whether the number of a text's words in each of ``PARITIES`` places is odd, 64 places in an integer."""
+    odd = np.bincount((words % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def word_counts(texts: DataFrame) -> np.ndarray:
     """How many texts have a word whose hash falls in each of ``COUNTED`` places."""
 
@@ -215,9 +223,10 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b), a > b, that share a sketch, are in different classes and may be similar enough; ``shared`` says how much they have in common.
+    """Pairs (a, b), a > b, in different classes that may be similar enough; ``shared`` counts the rare words they have in common.
 
-    The first and last text of each sketch are left out: they have been compared with all others.
+    Texts are taken that share a sketch with another class. The first and last
+    text of each sketch are left out: they have been compared with all others.
     """
 
     def mixed_only(rows: DataFrame, key: str) -> DataFrame:
@@ -231,18 +240,30 @@ def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, sim
     used = stored(texts.join(many(inner.select("text_id").distinct()), "text_id").dropDuplicates(["text_id"]), "mixed-texts")
     counts = word_counts(used)
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def rare(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: rare_words(word_hashes(text.split()), counts, similarity))
-
-    words = stored(used.select("text_id", rare("text").alias("words")), "rare-words")
-    keyed = inner.join(many(words), "text_id").select("text_id", "class_id", F.explode("words").alias("word"), "sketch")
-    keyed = stored(mixed_only(keyed.select("text_id", "class_id", F.xxhash64("sketch", "word").alias("key")), "key"), "common-words")
+    @F.pandas_udf(MARKS)
+    def marks(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for text in texts:
+            words = word_hashes(text.split())
+            found.append((rare_words(words, counts, similarity), len(words), word_parity(words)))
+        return pd.DataFrame(found, columns=MARKS.names)
+
+    words = stored(used.select("text_id", marks("text").alias("marks")).select("text_id", "marks.*"), "rare-words")
+    keyed = inner.select("text_id", "class_id").distinct().join(many(words), "text_id")
+    keyed = keyed.select("text_id", "class_id", "size", "parity", F.explode("rare").alias("key"))
+    keyed = stored(mixed_only(keyed, "key"), "common-words")
     # The largest class of a key is compared with the others only, so copies that are linked already form no pairs.
     largest = keyed.groupBy("key", "class_id").count().groupBy("key").agg(F.max_by("class_id", "count").alias("largest"))
-    others = keyed.join(many(largest), "key").where("class_id != largest").select("key", F.col("text_id").alias("other"), F.col("class_id").alias("other_class"))
-    pairs = keyed.join(stored(others, "other-classes"), "key").where("class_id != other_class")
-    pairs = pairs.select(F.greatest("text_id", "other").alias("a"), F.least("text_id", "other").alias("b"))
+    others = keyed.join(many(largest), "key").where("class_id != largest").select(
+        "key", *(F.col(name).alias(f"other_{name}") for name in ("text_id", "class_id", "size", "parity")),
+    )
+    longer = F.greatest("size", "other_size")
+    edits = F.floor((1 - similarity) * longer + 1e-9)
+    # An edit changes two of the parities at most, and the number of words by one.
+    changed = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITIES // 64))
+    possible = (F.col("class_id") != F.col("other_class_id")) & (longer - F.least("size", "other_size") <= edits) & (changed <= 2 * edits)
+    pairs = keyed.join(stored(others, "other-classes"), "key").where(possible)
+    pairs = pairs.select(F.greatest("text_id", "other_text_id").alias("a"), F.least("text_id", "other_text_id").alias("b"))
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 

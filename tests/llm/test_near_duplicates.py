@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, sketches, word_hashes
+from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, sketches, word_hashes, word_parity
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -73,6 +73,9 @@ def test_similar_texts_share_a_rare_word():
         counts = np.array([rng.randrange(5) for _ in range(16)])
         rare = [set(rare_words(word_hashes([str(x) for x in text]), counts).tolist()) for text in (one, other)]
         assert rare[0] & rare[1] or not alike(one, other)
+        parity = [word_parity(word_hashes([str(x) for x in text])) for text in (one, other)]
+        changed = int(np.bitwise_count(parity[0] ^ parity[1]).sum())
+        assert changed <= 2 * int(0.2 * max(len(one), len(other)) + 1e-9) or not alike(one, other)
 
 
 def test_a_repeated_passage_leaves_other_sketches_alone():
