@@ -74,7 +74,7 @@ def test_similar_texts_share_a_rare_word():
         rare = [set(rare_words(word_hashes([str(x) for x in text]), counts).tolist()) for text in (one, other)]
         assert rare[0] & rare[1] or not alike(one, other)
         parity = [word_parity(word_hashes([str(x) for x in text])) for text in (one, other)]
-        changed = int(np.bitwise_count(parity[0] ^ parity[1]).sum())
+        changed = int(np.bitwise_count((parity[0] ^ parity[1]).view(np.uint64)).sum())
         assert changed <= 2 * int(0.2 * max(len(one), len(other)) + 1e-9) or not alike(one, other)
 
 
