@@ -19,21 +19,25 @@ FIRST_MONTH, LAST_MONTH = dt.date(2021, 1, 31), dt.date(2026, 12, 31)
 CUTOFFS = tuple(dt.date(2022 + i // 4, 1 + 3 * (i % 4), 1) for i in range(12))
 
 
-def loan_stress_results(
-    applications: DataFrame, loans: DataFrame, principals: DataFrame, repayments: DataFrame, scenarios: DataFrame
-) -> DataFrame:
-    """Every loan under every scenario, with the amount lent as its exposure.
+def borrower_scores(applications: DataFrame, borrowers: DataFrame, repayments: DataFrame) -> DataFrame:
+    """The greatest base PD and LGD among the applications of each borrower.
 
-    A loan takes the greatest base PD and LGD among its borrower's applications.
-    Borrowers without one are scored as applicants of whom nothing is known but
-    their repayments.
+    Those of ``borrowers`` (customer_id) without an application are scored as
+    applicants of whom nothing is known but their repayments.
     """
-    book = loans.select("customer_id", "loan_index").distinct()
-    unknown = book.select("customer_id").distinct().join(applications, "customer_id", "left_anti")
+    unknown = borrowers.select("customer_id").distinct().join(applications, "customer_id", "left_anti")
     applicants = applications.unionByName(unknown, allowMissingColumns=True)
-    borrowers = customer_credit_features(applicants, repayments).groupBy("customer_id").agg(
+    return customer_credit_features(applicants, repayments).groupBy("customer_id").agg(
         F.max("base_pd").alias("base_pd"), F.max("lgd").alias("lgd")
     )
+
+
+def loan_stress_results(
+    applications: DataFrame, loans: DataFrame, principals: DataFrame, repayments: DataFrame, scenarios: DataFrame
+) -> DataFrame:
+    """Every loan under every scenario, with the amount lent as its exposure and the scores of its borrower."""
+    book = loans.select("customer_id", "loan_index").distinct()
+    borrowers = borrower_scores(applications, book, repayments)
     lent = principals.groupBy("customer_id", "loan_index").agg(F.max("principal").alias("ead"))
     scored = book.join(lent, ["customer_id", "loan_index"], "left").join(borrowers, "customer_id", "left")
     return apply_stress(expand_scenarios(scored.withColumn("risk_segment", scoring.risk_segment()), scenarios))

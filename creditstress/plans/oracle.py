@@ -875,6 +875,34 @@ SELECT p.customer_id, peak_loans, MIN(day) FILTER (WHERE loans = peak_loans) AS
 FROM peak p JOIN open o ON o.customer_id = p.customer_id GROUP BY ALL"""
 
 
+TIME_TO_DEFAULT_CURVES_SQL = f"""
+WITH applicants AS (
+  SELECT * FROM applications UNION ALL BY NAME
+  SELECT DISTINCT customer_id FROM repayments WHERE customer_id NOT IN (SELECT customer_id FROM applications)
+), {_features_ctes("applicants")},
+latest AS (
+  SELECT repayment_id, MAX(customer_id) AS customer_id, MAX(loan_id) AS loan_id, MAX(installment_no) AS installment_no, MAX(is_default_event) AS is_default
+  FROM (SELECT *, MAX(received_at) OVER (PARTITION BY repayment_id) AS newest FROM repayments) WHERE received_at = newest GROUP BY repayment_id
+),
+ended AS (
+  SELECT customer_id, loan_id, MIN(installment_no) FILTER (WHERE is_default = 1) AS failed, MAX(installment_no) AS last_seen
+  FROM latest WHERE loan_id IS NOT NULL GROUP BY ALL
+),
+loan AS (
+  SELECT CASE WHEN pd >= 0.15 THEN 'High Risk' WHEN pd >= 0.08 THEN 'Medium Risk' ELSE 'Low Risk' END AS risk_segment,
+         COALESCE(failed, last_seen) AS installment_no, failed IS NOT NULL AS defaulted
+  FROM ended JOIN (SELECT customer_id, MAX(base_pd) AS pd FROM features GROUP BY 1) USING (customer_id)
+),
+times AS (
+  SELECT t.risk_segment, t.installment_no, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE defaulted AND l.installment_no = t.installment_no) AS default_count
+  FROM (SELECT DISTINCT risk_segment, installment_no FROM loan) t JOIN loan l ON l.risk_segment = t.risk_segment AND l.installment_no >= t.installment_no
+  GROUP BY ALL
+)
+SELECT risk_segment, installment_no, at_risk, default_count,
+       PRODUCT(1 - default_count / at_risk) OVER (PARTITION BY risk_segment ORDER BY installment_no) AS survival_rate
+FROM times"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -955,5 +983,6 @@ def oracle_queries() -> dict[str, str]:
         "loss_rollup": LOSS_ROLLUP_SQL,
         "payment_waterfall": PAYMENT_WATERFALL_SQL,
         "origination_training_set": ORIGINATION_TRAINING_SET_SQL,
+        "time_to_default_curves": TIME_TO_DEFAULT_CURVES_SQL,
         "peak_open_loans": PEAK_OPEN_LOANS_SQL,
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditstress.operators import loan_book, loss_distribution as distribution, payments, reports, scorecard, stress, timelines
+from creditstress.operators import loan_book, loss_distribution as distribution, payments, reports, scorecard, stress, survival, timelines
 from creditstress.plans.common import features, results, table
 from creditstress.sources.sinks import write_csv, write_parquet
 from creditstress.workspace import job_dir
@@ -82,3 +82,8 @@ def origination_training_set(spark: SparkSession, root: str) -> DataFrame:
 def peak_open_loans(spark: SparkSession, root: str) -> DataFrame:
     """How many loans, and how much principal, each borrower had open at the peak."""
     return timelines.peak_open_loans(table(spark, root, "loans"), table(spark, root, "loan_principals"))
+
+
+def time_to_default_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Survival curves of loans per risk segment; loans that end undefaulted count while they last."""
+    return survival.time_to_default_curves(table(spark, root, "applications"), table(spark, root, "repayments"))
