@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditstress.functions import scoring
+from creditstress.functions.ledger import loan_key
 from creditstress.functions.numeric import exact_avg, exact_sum, r2, r4
 from creditstress.operators.features import application_features, attach_history, customer_credit_features, score
 from creditstress.operators.history import with_history_ratios
 from creditstress.operators.ledger import latest_records
+from creditstress.operators.payments import latest_values
 from creditstress.operators.stress import apply_stress, expand_scenarios
 
 FIRST_MONTH, LAST_MONTH = dt.date(2021, 1, 31), dt.date(2026, 12, 31)
@@ -116,3 +118,73 @@ def pd_backtest(applications: DataFrame, repayments: DataFrame) -> DataFrame:
         defaults.alias("default_count"),
         (defaults / F.count(F.lit(1))).alias("default_rate"),
     )
+
+
+def loan_arrears(repayments: DataFrame, day: dt.date) -> DataFrame:
+    """Loans with something overdue at the end of ``day``, and how many days its oldest unpaid installment is."""
+    records = latest_values(repayments.select("repayment_id", "received_at", "customer_id", "loan_id", "due_date", "paid_date", "scheduled_amount", "paid_amount"))
+    paid = F.when(F.col("paid_date") <= F.lit(day), F.col("paid_amount")).otherwise(0)
+    overdue = records.where(F.col("loan_id").isNotNull() & (F.col("due_date") < F.lit(day)) & (F.col("scheduled_amount") > paid))
+    return overdue.groupBy("customer_id", "loan_id").agg(F.datediff(F.lit(day), F.min("due_date")).alias("days_overdue"))
+
+
+def loan_staging(results: DataFrame, repayments: DataFrame, day: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
+    """Credit loss per scenario and impairment stage; ``results`` as from ``loan_stress_results``.
+
+    Loans 90 days or more overdue on ``day`` have defaulted: their loss is what
+    can't be recovered, however likely a default seemed. From 60 days on they are
+    significantly worse; all others perform.
+    """
+    age = F.col("days_overdue")
+    stage = F.when(age >= 90, "defaulted").when(age >= 60, "significantly worse").otherwise("performing")
+    staged = results.withColumn("loan_id", loan_key()).join(loan_arrears(repayments, day), ["customer_id", "loan_id"], "left").withColumn("stage", stage)
+    losses = staged.withColumn("credit_loss", F.when(F.col("stage") == "defaulted", r2(F.col("stressed_lgd") * F.col("ead"))).otherwise(F.col("expected_loss")))
+    loss = exact_sum("credit_loss", 2)
+    return losses.groupBy("scenario_name", "stage").agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.sum("ead").cast("long").alias("total_exposure"),
+        r2(loss).alias("expected_credit_loss"),
+        r4(F.try_divide(loss, F.sum("ead").cast("double"))).alias("coverage_ratio"),
+    )
+
+
+def lgd_backtest(applications: DataFrame, repayments: DataFrame, unknown_lgd: float = 0.45) -> DataFrame:
+    """Assumed loss given default next to what defaulted loans failed to pay back, by year of default.
+
+    A loan's exposure is what was due from its first default on. Borrowers without an
+    application count with ``unknown_lgd``.
+    """
+    columns = ("repayment_id", "received_at", "customer_id", "loan_id", "due_date", "scheduled_amount", "paid_amount", "is_default_event")
+    due = latest_values(repayments.select(*columns)).where(
+        F.col("loan_id").isNotNull() & F.col("due_date").isNotNull() & F.col("scheduled_amount").isNotNull()
+    )
+    # Summed per due date first, the window over a loan sees few rows.
+    days = due.groupBy("customer_id", "loan_id", "due_date").agg(
+        F.max("is_default_event").alias("defaulted"), F.sum("scheduled_amount").alias("owed"), F.sum("paid_amount").alias("paid")
+    )
+    first = F.min(F.when(F.col("defaulted") == 1, F.col("due_date"))).over(Window.partitionBy("customer_id", "loan_id"))
+    after = days.withColumn("default_date", first).where(F.col("due_date") >= F.col("default_date"))
+    loans = after.groupBy("customer_id", "loan_id", "default_date").agg(F.sum("owed").alias("owed"), F.sum("paid").alias("paid"))
+    assumed = applications.groupBy("customer_id").agg(F.max(scoring.lgd("Housing")).alias("assumed_lgd"))
+    joined = loans.join(assumed, "customer_id", "left").withColumn("assumed_lgd", F.coalesce("assumed_lgd", F.lit(unknown_lgd)))
+    return joined.groupBy(F.year("default_date").alias("default_year"), "assumed_lgd").agg(
+        F.count(F.lit(1)).alias("defaulted_loans"),
+        F.sum("owed").alias("exposure_at_default"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("long").alias("recovered_amount"),
+    ).withColumn("realised_lgd", 1 - F.try_divide(F.col("recovered_amount"), F.col("exposure_at_default")))
+
+
+def prepayment_rates(loans: DataFrame, payoffs: DataFrame) -> DataFrame:
+    """Share of the loans started in each month that were paid off between their start and their last due date.
+
+    A loan whose row was corrected counts once for each version of its terms.
+    """
+    keys = ["customer_id", "loan_index"]
+    book = loans.where(F.col("start_date").isNotNull() & (F.col("installments") >= 1)).distinct()
+    dates = payoffs.where(F.col("payoff_date").isNotNull()).groupBy(*keys).agg(F.collect_set("payoff_date").alias("payoffs"))
+    last = F.date_add("start_date", F.col("installments") * 30)
+    early = F.exists("payoffs", lambda day: (day >= F.col("start_date")) & (day < last))
+    prepaid = F.count_if(early)
+    return book.join(dates, keys, "left").groupBy(F.trunc("start_date", "month").alias("start_month")).agg(
+        F.count(F.lit(1)).alias("loan_count"), prepaid.alias("prepaid_count"), (prepaid / F.count(F.lit(1))).alias("prepayment_rate")
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditstress.functions import scoring
-from creditstress.operators import models
+from creditstress.operators import models, validation
 from creditstress.operators import reports as rpt
 from creditstress.operators.stress import stress_test_results
 from creditstress.plans.common import features, materialize, table
@@ -22,12 +23,27 @@ def pd_model_scores(spark: SparkSession, root: str, output_dir: str | None = Non
     batches can be scored with the same model.
     """
     out = output_dir or job_dir(spark, "pd_model_scores", root)
-    rows = models.labelled(materialize(features(spark, root)))
-    train, held = models.holdout_split(rows)
-    model = models.fit_pd_model(train)
+    model, held = _fitted(spark, root)
     model.write().overwrite().save(out + "/pd_model")
-    scored = models.predict_pd(model, held)
-    return scored.select("customer_id", "risk_label", "predicted_pd")
+    return models.predict_pd(model, held).select("customer_id", "risk_label", "predicted_pd")
+
+
+def _fitted(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
+    """The PD model, and the labelled feature rows that it wasn't trained on."""
+    train, held = models.holdout_split(models.labelled(materialize(features(spark, root))))
+    return models.fit_pd_model(train), held
+
+
+def pd_discrimination_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well the rule-based and the modelled PD rank held-out bad credits above good ones.
+
+    The rules are applied as if the label were unknown, since it is what they should foresee.
+    """
+    model, held = _fitted(spark, root)
+    scored = models.predict_pd(model, held).select(
+        (F.col("risk_label") == "bad").alias("bad"), scoring.base_pd(F.lit(None).cast("string")).alias("rule_pd"), "predicted_pd"
+    )
+    return validation.discrimination(scored, {"rule": "rule_pd", "model": "predicted_pd"})
 
 
 def model_pd_stress_summary(spark: SparkSession, root: str) -> DataFrame:

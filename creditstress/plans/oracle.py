@@ -766,17 +766,18 @@ FROM x GROUP BY ALL"""
 _ALL_BORROWERS = """applicants AS (
   SELECT * FROM applications UNION ALL BY NAME
   SELECT DISTINCT customer_id FROM loans WHERE customer_id NOT IN (SELECT customer_id FROM applications))"""
-LOAN_BOOK_STRESS_SQL = f"""WITH {_ALL_BORROWERS}, {_features_ctes("applicants")},
+_LOAN_STRESS = f"""WITH {_ALL_BORROWERS}, {_features_ctes("applicants")},
 borrowers AS (SELECT customer_id, MAX(base_pd) AS base_pd, MAX(lgd) AS lgd FROM features GROUP BY 1),
 lent AS (SELECT customer_id, loan_index, MAX(principal) AS ead FROM loan_principals GROUP BY ALL),
 book AS (SELECT DISTINCT customer_id, loan_index FROM loans),
-s AS (SELECT s.scenario_name, b.base_pd, l.ead, s.pd_multiplier,
+s AS (SELECT s.scenario_name, customer_id, loan_index, b.base_pd, l.ead, s.pd_multiplier,
              {r4("CASE WHEN base_pd * pd_multiplier > 1 THEN 1.0 ELSE base_pd * pd_multiplier END")} AS stressed_pd,
              {r4(f"lgd + CAST({DEFAULT_ADDON_CASE} AS DOUBLE)")} AS stressed_lgd
       FROM book JOIN borrowers b USING (customer_id) LEFT JOIN lent l USING (customer_id, loan_index), scenarios s),
 stress AS (SELECT *, {r2("(stressed_pd * stressed_lgd) * CAST(ead AS DOUBLE)")} AS expected_loss,
                   CASE WHEN base_pd >= 0.15 THEN 'High Risk' WHEN base_pd >= 0.08 THEN 'Medium Risk' ELSE 'Low Risk' END AS risk_segment
-           FROM s)
+           FROM s)"""
+LOAN_BOOK_STRESS_SQL = f"""{_LOAN_STRESS}
 SELECT scenario_name, risk_segment, COUNT(*) AS loan_count, COUNT(*) FILTER (WHERE ead IS NULL) AS loans_without_principal,
        {EXP} AS total_exposure, {LOSS} AS total_expected_loss, {RATE} AS expected_loss_rate
 FROM stress GROUP BY scenario_name, risk_segment"""
@@ -903,6 +904,78 @@ SELECT risk_segment, installment_no, at_risk, default_count,
 FROM times"""
 
 
+LOAN_STAGING_SQL = f"""{_LOAN_STRESS},
+latest AS (
+  SELECT repayment_id, MAX(customer_id) AS customer_id, MAX(loan_id) AS loan_id, MAX(due_date) AS due_date, MAX(paid_date) AS paid_date,
+         MAX(scheduled_amount) AS scheduled_amount, MAX(paid_amount) AS paid_amount
+  FROM (SELECT *, MAX(received_at) OVER (PARTITION BY repayment_id) AS newest FROM repayments) WHERE received_at = newest GROUP BY repayment_id
+),
+arrears AS (
+  SELECT customer_id, loan_id, DATE '2023-12-31' - MIN(due_date) AS days FROM latest
+  WHERE loan_id IS NOT NULL AND due_date < DATE '2023-12-31'
+    AND scheduled_amount - CASE WHEN paid_date <= DATE '2023-12-31' THEN paid_amount ELSE 0 END > 0
+  GROUP BY ALL
+),
+staged AS (
+  SELECT scenario_name, ead, CASE WHEN days >= 90 THEN 'defaulted' WHEN days >= 60 THEN 'significantly worse' ELSE 'performing' END AS stage,
+         CASE WHEN days >= 90 THEN {r2("stressed_lgd * CAST(ead AS DOUBLE)")} ELSE expected_loss END AS expected_loss
+  FROM stress s LEFT JOIN arrears a ON a.customer_id = s.customer_id AND a.loan_id = printf('L%05d_%d', s.customer_id, s.loan_index)
+)
+SELECT scenario_name, stage, COUNT(*) AS loan_count, {EXP} AS total_exposure, {LOSS} AS expected_credit_loss, {RATE} AS coverage_ratio
+FROM staged GROUP BY scenario_name, stage"""
+
+LGD_BACKTEST_SQL = f"""
+WITH {_features_ctes()},
+latest AS (
+  SELECT repayment_id, MAX(customer_id) AS customer_id, MAX(loan_id) AS loan_id, MAX(due_date) AS due_date,
+         MAX(scheduled_amount) AS owed, MAX(paid_amount) AS paid, MAX(is_default_event) AS is_default
+  FROM (SELECT *, MAX(received_at) OVER (PARTITION BY repayment_id) AS newest FROM repayments) WHERE received_at = newest GROUP BY repayment_id
+),
+due AS (SELECT * FROM latest WHERE loan_id IS NOT NULL AND due_date IS NOT NULL AND owed IS NOT NULL),
+failed AS (SELECT customer_id, loan_id, MIN(due_date) AS default_date FROM due WHERE is_default = 1 GROUP BY ALL),
+loan AS (
+  SELECT customer_id, loan_id, default_date, SUM(owed) AS owed, SUM(paid) AS paid
+  FROM failed JOIN due USING (customer_id, loan_id) WHERE due_date >= default_date GROUP BY ALL
+),
+assumed AS (SELECT customer_id, MAX(lgd) AS lgd FROM features GROUP BY ALL)
+SELECT CAST(year(default_date) AS INTEGER) AS default_year, COALESCE(lgd, 0.45) AS assumed_lgd, COUNT(*) AS defaulted_loans,
+       CAST(SUM(owed) AS BIGINT) AS exposure_at_default, CAST(SUM(paid) AS BIGINT) AS recovered_amount,
+       1 - CAST(SUM(paid) AS DOUBLE) / NULLIF(SUM(owed), 0) AS realised_lgd
+FROM loan LEFT JOIN assumed USING (customer_id) GROUP BY 1, 2"""
+
+PREPAYMENT_RATES_SQL = """
+WITH book AS (SELECT DISTINCT * FROM loans WHERE start_date IS NOT NULL AND installments >= 1),
+judged AS (
+  SELECT start_date, EXISTS (
+    SELECT 1 FROM loan_payoffs p WHERE p.customer_id = b.customer_id AND p.loan_index = b.loan_index
+      AND p.payoff_date >= start_date AND p.payoff_date < start_date + 30 * installments) AS early
+  FROM book b
+)
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS start_month, COUNT(*) AS loan_count,
+       COUNT(*) FILTER (WHERE early) AS prepaid_count, COUNT(*) FILTER (WHERE early) / COUNT(*) AS prepayment_rate
+FROM judged GROUP BY 1"""
+
+RECOVERED_LOAN_IDS_SQL = f"""
+WITH missing AS ({MISSING_INSTALLMENTS_SQL}),
+record AS (
+  SELECT repayment_id, MAX(customer_id) AS customer_id, MAX(installment_no) AS installment_no, MAX(due_date) AS due_date, MAX(loan_id) AS loan_id
+  FROM repayments GROUP BY repayment_id HAVING COUNT(*) > COUNT(loan_id)
+),
+near AS (
+  SELECT repayment_id, m.customer_id, m.loan_id, m.installment_no
+  FROM record r JOIN missing m ON m.customer_id = r.customer_id AND m.installment_no = r.installment_no AND abs(m.due_date - r.due_date) <= 15
+  WHERE r.loan_id IS NULL
+  QUALIFY abs(m.due_date - r.due_date) = MIN(abs(m.due_date - r.due_date)) OVER (PARTITION BY repayment_id)
+),
+claims AS (SELECT customer_id, loan_id, installment_no, COUNT(DISTINCT repayment_id) AS n FROM near GROUP BY ALL),
+found AS (SELECT repayment_id, MIN(loan_id) AS loan_id, COUNT(DISTINCT loan_id) AS loans, MAX(n) AS claims FROM near JOIN claims USING (customer_id, loan_id, installment_no) GROUP BY ALL)
+SELECT r.repayment_id, r.customer_id, r.installment_no, r.due_date,
+       COALESCE(r.loan_id, CASE WHEN loans = 1 AND claims = 1 THEN f.loan_id END) AS recovered_loan_id,
+       CASE WHEN r.loan_id IS NOT NULL THEN 'redelivered' WHEN loans = 1 AND claims = 1 THEN 'matched'
+            WHEN loans IS NOT NULL THEN 'ambiguous' ELSE 'unmatched' END AS status
+FROM record r LEFT JOIN found f USING (repayment_id)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL."""
     return {
@@ -985,4 +1058,8 @@ def oracle_queries() -> dict[str, str]:
         "origination_training_set": ORIGINATION_TRAINING_SET_SQL,
         "time_to_default_curves": TIME_TO_DEFAULT_CURVES_SQL,
         "peak_open_loans": PEAK_OPEN_LOANS_SQL,
+        "loan_staging": LOAN_STAGING_SQL,
+        "lgd_backtest": LGD_BACKTEST_SQL,
+        "prepayment_rates": PREPAYMENT_RATES_SQL,
+        "recovered_loan_ids": RECOVERED_LOAN_IDS_SQL,
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditstress.operators import loan_book, loss_distribution as distribution, payments, reports, scorecard, stress, survival, timelines
+from creditstress.operators import binning, loan_book, loss_distribution as distribution, matching, payments, reports, scorecard, stress, survival, timelines
 from creditstress.plans.common import features, results, table
 from creditstress.sources.sinks import write_csv, write_parquet
 from creditstress.workspace import job_dir
@@ -87,3 +87,29 @@ def peak_open_loans(spark: SparkSession, root: str) -> DataFrame:
 def time_to_default_curves(spark: SparkSession, root: str) -> DataFrame:
     """Survival curves of loans per risk segment; loans that end undefaulted count while they last."""
     return survival.time_to_default_curves(table(spark, root, "applications"), table(spark, root, "repayments"))
+
+
+def monotone_attribute_bins(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of age, credit amount and duration that tell good credits from bad ones best."""
+    return binning.monotone_bins(table(spark, root, "applications"))
+
+
+def recovered_loan_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Loans behind the ledger records that were delivered without a loan id."""
+    return matching.recovered_loan_ids(table(spark, root, "loans"), table(spark, root, "repayments"))
+
+
+def loan_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Expected credit loss per scenario and impairment stage at the reporting date."""
+    inputs = (table(spark, root, name) for name in ("applications", "loans", "loan_principals", "repayments", "scenarios"))
+    return loan_book.loan_staging(loan_book.loan_stress_results(*inputs), table(spark, root, "repayments"))
+
+
+def lgd_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Compare assumed loss given default with what defaulted loans failed to pay back."""
+    return loan_book.lgd_backtest(table(spark, root, "applications"), table(spark, root, "repayments"))
+
+
+def prepayment_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of loans that were paid off ahead of schedule, by month of their start."""
+    return loan_book.prepayment_rates(table(spark, root, "loans"), table(spark, root, "loan_payoffs"))

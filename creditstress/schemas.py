@@ -82,11 +82,19 @@ LOAN_PRINCIPALS = T.StructType(
     ]
 )
 
+LOAN_PAYOFFS = _struct(
+    ("customer_id", _LONG),
+    ("loan_index", _INT),
+    ("payoff_date", _DATE),
+    ("payoff_amount", _INT),
+)
+
 TABLES: dict[str, T.StructType] = {
     "applications": APPLICATIONS,
     "repayments": REPAYMENTS,
     "loans": LOANS,
     "loan_principals": LOAN_PRINCIPALS,
+    "loan_payoffs": LOAN_PAYOFFS,
     "scenarios": SCENARIOS,
     "credit_lines": CREDIT_LINES,
     "category_codes": CATEGORY_CODES,

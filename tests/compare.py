@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("applications", "credit_lines", "loans", "loan_principals", "repayments", "scenarios", "category_codes")
+TABLES = ("applications", "credit_lines", "loans", "loan_principals", "loan_payoffs", "repayments", "scenarios", "category_codes")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
