@@ -18,9 +18,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from creditstress.plans import analysis, jobs, ledger, models, portfolio, reports, views
-from creditstress.streaming import ledger as streams
+from creditstress.streaming import ledger as streams, overdue
 
-JOB_MODULES = (reports, ledger, analysis, jobs, models, streams, portfolio, views)
+JOB_MODULES = (reports, ledger, analysis, jobs, models, streams, overdue, portfolio, views)
 
 
 def _is_job(module, name: str, fn) -> bool:

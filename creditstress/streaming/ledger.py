@@ -66,7 +66,7 @@ def check_landed_files(spark: SparkSession, source: str, out: str) -> DataFrame:
     return now.join(read, "path", "left_anti")
 
 
-def _run(writer, spark: SparkSession, source: str, out: str) -> None:
+def run_to_end(writer, spark: SparkSession, source: str, out: str) -> None:
     """Process all files that have landed since the last run, and note them as read."""
     new = [tuple(r) for r in check_landed_files(spark, source, out).collect()]
     query = writer.option("checkpointLocation", out + "/_checkpoint").trigger(availableNow=True).start()
@@ -91,7 +91,7 @@ def land_repayments(spark: SparkSession, source: str, out: str, files_per_batch=
     """Append every landed row to the staged ledger exactly once."""
     stream = ledger_stream(spark, source, files_per_batch)
     staged = out + "/staged_repayments"
-    _run(stream.writeStream.format("parquet").option("path", staged), spark, source, out)
+    run_to_end(stream.writeStream.format("parquet").option("path", staged), spark, source, out)
     return spark.read.schema(REPAYMENTS).parquet(staged)
 
 
@@ -105,7 +105,7 @@ def stream_history(spark: SparkSession, source: str, out: str, files_per_batch=N
     """Per-borrower running repayment history; returns the current table."""
     agg = ledger_stream(spark, source, files_per_batch).groupBy("customer_id").agg(*history_measures())
     table = out + "/history"
-    _run(agg.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["customer_id"], buckets)), spark, source, out)
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["customer_id"], buckets)), spark, source, out)
     current = read_buckets(spark, table)
     if current is None:
         current = spark.createDataFrame([], REPAYMENTS).groupBy("customer_id").agg(*history_measures())
@@ -123,7 +123,7 @@ def stream_default_alerts(spark: SparkSession, source: str, out: str, files_per_
     flagged = ledger_stream(spark, source, files_per_batch).where(F.col("is_default_event") == 1)
     alerts = flagged.dropDuplicates(list(LEDGER_COLUMNS))
     sink = out + "/default_alerts"
-    _run(alerts.writeStream.format("parquet").option("path", sink), spark, source, out)
+    run_to_end(alerts.writeStream.format("parquet").option("path", sink), spark, source, out)
     return spark.read.schema(REPAYMENTS).parquet(sink)
 
 
@@ -146,7 +146,7 @@ def stream_daily_counts(spark: SparkSession, source: str, out: str, files_per_ba
 
     daily = counted(ledger_stream(spark, source, files_per_batch))
     # A few thousand days at most: one bucket.
-    _run(daily.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["received_day"], 1)), spark, source, out)
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["received_day"], 1)), spark, source, out)
     current = read_buckets(spark, table)
     return counted(spark.createDataFrame([], REPAYMENTS)) if current is None else current
 
@@ -183,7 +183,7 @@ def stream_upsert_repayments(
         ).parquet(f"{marks}/batch_id={batch_id}")
         batch.unpersist()
 
-    _run(ledger_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), spark, source, out)
+    run_to_end(ledger_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), spark, source, out)
     current = read_buckets(spark, table)
     return spark.createDataFrame([], REPAYMENTS) if current is None else current.select(*LEDGER_COLUMNS)
 
@@ -235,7 +235,7 @@ def stream_customer_features(
         batch.unpersist()
 
     agg = ledger_stream(spark, source, files_per_batch).groupBy(*key).agg(*history_measures())
-    _run(agg.writeStream.outputMode("update").foreachBatch(refresh), spark, source, out)
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(refresh), spark, source, out)
     current = read_buckets(spark, table)
     return score(attach_history(apps.limit(0), with_history_ratios(no_history))).select(*FEATURE_COLUMNS) if current is None else current.select(*FEATURE_COLUMNS)
 
