@@ -9,11 +9,11 @@ Sinks are chosen per job:
 * the landing copy and the default alerts use Spark's Parquet file sink,
   which commits each micro-batch exactly once;
 * per-borrower and per-day roll-ups keep running totals in the state store
-  and emit only changed groups (update mode), whose new totals replace the
-  old ones in a keyed table;
-* these tables, the staged ledger and the incremental features are keyed
-  upserts that rewrite only the hash buckets holding changed keys. Merging a
-  batch again changes nothing, so a batch that is replayed after a stop is safe.
+  and emit only changed groups (update mode), whose new totals take the place of
+  the old ones;
+* these tables, the staged ledger and the incremental features are appended to and
+  read as the newest rows of each key. Appending a batch again changes nothing, so a
+  batch that is replayed after a stop is safe.
 
 No watermark is set: rows may arrive in any order and none may be dropped
 for arriving late, so state is kept per key for the life of the stream.
@@ -30,8 +30,8 @@ from creditstress.operators.history import history_measures, with_history_ratios
 from creditstress.operators.ledger import LEDGER_COLUMNS, latest_records, utc_date
 from creditstress.plans.common import materialize
 from creditstress.schemas import APPLICATIONS, FEATURE_COLUMNS, HISTORY_MEASURES, REPAYMENTS
+from creditstress.sources.changes import append_changes, appended_rows, current_rows
 from creditstress.sources.tables import read_table
-from creditstress.sources.upsert import read_buckets, replace_rows, upsert
 from creditstress.workspace import job_dir
 
 
@@ -76,15 +76,9 @@ def run_to_end(writer, spark: SparkSession, source: str, out: str) -> None:
         files.coalesce(1).write.mode("append").parquet(out + "/landed_files")
 
 
-def _current_sink(path: str, keys: list[str], buckets: int):
+def _current_sink(path: str, keys: list[str]):
     """Keeps the newest totals of each group that a batch reports."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert(batch, path, keys, buckets, replace_rows(batch, keys))
-        batch.unpersist()
-
-    return write
+    return lambda batch, batch_id: append_changes(batch, path, keys)
 
 
 def land_repayments(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
@@ -101,15 +95,13 @@ def repayments_landing_stream(spark: SparkSession, root: str, output_dir: str |
     return land_repayments(spark, landing_glob(root), out)
 
 
-def stream_history(spark: SparkSession, source: str, out: str, files_per_batch=None, buckets: int = 16) -> DataFrame:
+def stream_history(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
     """Per-borrower running repayment history; returns the current table."""
     agg = ledger_stream(spark, source, files_per_batch).groupBy("customer_id").agg(*history_measures())
     table = out + "/history"
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["customer_id"], buckets)), spark, source, out)
-    current = read_buckets(spark, table)
-    if current is None:
-        current = spark.createDataFrame([], REPAYMENTS).groupBy("customer_id").agg(*history_measures())
-    return with_history_ratios(current).select("customer_id", *HISTORY_MEASURES)
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["customer_id"])), spark, source, out)
+    nothing = spark.createDataFrame([], REPAYMENTS).groupBy("customer_id").agg(*history_measures())
+    return with_history_ratios(current_rows(nothing, table, ["customer_id"])).select("customer_id", *HISTORY_MEASURES)
 
 
 def repayment_history_stream(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -145,10 +137,8 @@ def stream_daily_counts(spark: SparkSession, source: str, out: str, files_per_ba
         )
 
     daily = counted(ledger_stream(spark, source, files_per_batch))
-    # A few thousand days at most: one bucket.
-    run_to_end(daily.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["received_day"], 1)), spark, source, out)
-    current = read_buckets(spark, table)
-    return counted(spark.createDataFrame([], REPAYMENTS)) if current is None else current
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(_current_sink(table, ["received_day"])), spark, source, out)
+    return current_rows(counted(spark.createDataFrame([], REPAYMENTS)), table, ["received_day"])
 
 
 def daily_ledger_counts_stream(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -157,35 +147,27 @@ def daily_ledger_counts_stream(spark: SparkSession, root: str, output_dir: str |
     return stream_daily_counts(spark, landing_glob(root), out)
 
 
-def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return latest_records(stored.unionByName(incoming))
-
-
-def stream_upsert_repayments(
-    spark: SparkSession, source: str, out: str, buckets: int = 16, files_per_batch=None
-) -> DataFrame:
+def stream_upsert_repayments(spark: SparkSession, source: str, out: str, files_per_batch=None) -> DataFrame:
     """Merge landed batches into the staged ledger keyed by repayment id.
 
-    Each micro-batch is reduced to its latest version per id, merged with the
-    stored rows of the touched buckets (latest ``received_at`` wins, ties by
-    row content, so the outcome does not depend on how rows were batched),
-    and the batch's ``received_at`` high mark is recorded.
+    Each micro-batch is reduced to its latest version per id and appended. The staged
+    ledger is the latest of these (latest ``received_at`` wins, ties by row content, so the
+    outcome does not depend on how rows were batched, nor on a batch appended twice).
+    The batch's ``received_at`` high mark is recorded.
     """
     table = out + "/staged_repayments"
     marks = out + "/high_marks"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        incoming = latest_records(batch)
-        upsert(incoming, table, ["repayment_id"], buckets, _keep_latest)
+        latest_records(batch).write.mode("append").parquet(table)
         batch.agg(F.max("received_at").alias("received_at_high_mark"), F.count(F.lit(1)).alias("rows")).write.mode(
             "overwrite"
         ).parquet(f"{marks}/batch_id={batch_id}")
         batch.unpersist()
 
     run_to_end(ledger_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), spark, source, out)
-    current = read_buckets(spark, table)
-    return spark.createDataFrame([], REPAYMENTS) if current is None else current.select(*LEDGER_COLUMNS)
+    return latest_records(appended_rows(spark.createDataFrame([], REPAYMENTS), table)).select(*LEDGER_COLUMNS)
 
 
 def upsert_staged_repayments(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
@@ -199,7 +181,6 @@ def stream_customer_features(
     applications: DataFrame,
     source: str,
     out: str,
-    buckets: int = 16,
     files_per_batch=None,
 ) -> DataFrame:
     """Keep the scored features table current as ledger rows land and applications change.
@@ -214,30 +195,29 @@ def stream_customer_features(
     apps = application_features(applications.select(*[f.name for f in APPLICATIONS.fields]))
     no_history = spark.createDataFrame([], REPAYMENTS).groupBy(*key).agg(*history_measures())
 
+    def scored(some: DataFrame, history: DataFrame) -> DataFrame:
+        return score(attach_history(some, with_history_ratios(history))).select(*FEATURE_COLUMNS)
+
     def rescore(borrowers: DataFrame, history: DataFrame) -> None:
         """Replace the feature rows of some borrowers."""
-        touched = apps.join(borrowers, key, "left_semi")
-        rescored = score(attach_history(touched, with_history_ratios(history))).select(*FEATURE_COLUMNS)
-        upsert(rescored, table, key, buckets, replace_rows(borrowers, key), changed=borrowers)
+        append_changes(scored(apps.join(borrowers, key, "left_semi"), history), table, key, changed=borrowers)
 
     digests = apps.groupBy(*key).agg(F.sum(F.xxhash64(*apps.columns).cast("decimal(38,0)")).alias("digest"), F.count(F.lit(1)).alias("times"))
-    before = read_buckets(spark, known)
-    changed = digests if before is None else digests.exceptAll(before.select(*digests.columns)).unionByName(before.join(digests, key, "left_anti"))
-    changed = materialize(changed)
-    stored = read_buckets(spark, histories)
-    rescore(changed.select(*key), no_history if stored is None else stored)
-    upsert(digests.join(changed.select(*key), key, "left_semi"), known, key, buckets, replace_rows(changed, key), changed=changed)
+    before = current_rows(digests, known, key)
+    changed = materialize(digests.exceptAll(before).unionByName(before.join(digests, key, "left_anti")))
+    if not changed.isEmpty():
+        rescore(changed.select(*key), current_rows(no_history, histories, key))
+        append_changes(digests.join(changed.select(*key), key, "left_semi"), known, key, changed=changed)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        upsert(batch, histories, key, buckets, replace_rows(batch, key))
+        append_changes(batch, histories, key)
         rescore(batch.select(*key), batch)
         batch.unpersist()
 
     agg = ledger_stream(spark, source, files_per_batch).groupBy(*key).agg(*history_measures())
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(refresh), spark, source, out)
-    current = read_buckets(spark, table)
-    return score(attach_history(apps.limit(0), with_history_ratios(no_history))).select(*FEATURE_COLUMNS) if current is None else current.select(*FEATURE_COLUMNS)
+    return current_rows(scored(apps.limit(0), no_history), table, key)
 
 
 def incremental_customer_features(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditstress.operators.features import customer_credit_features
 from creditstress.operators.history import repayment_history
 from creditstress.operators.ledger import latest_records, utc_date
-from creditstress.sources import upsert
+from creditstress.sources.changes import append_changes, current_rows
 from creditstress.sources.tables import read_table
 from creditstress.streaming import ledger as streams
 from tests.compare import first_difference, same_multiset
@@ -99,8 +99,7 @@ def test_daily_counts_match_batch(spark, landing):
 def test_upsert_equals_latest_version_for_any_split(spark, landing, files_per_batch):
     ledger, root, source = landing
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = streams.stream_upsert_repayments(spark, _glob(source), out, buckets=4,
-                                           files_per_batch=files_per_batch).collect()
+    got = streams.stream_upsert_repayments(spark, _glob(source), out, files_per_batch=files_per_batch).collect()
     landed = spark.read.schema(ledger.schema).parquet(_glob(source))
     want = latest_records(landed).collect()
     assert same_multiset(got, want), first_difference(got, want)
@@ -112,7 +111,7 @@ def test_incremental_features_equal_full_rebuild(spark, landing, sf0001):
     ledger, root, source = landing
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     apps = read_table(spark, sf0001, "applications")
-    got = streams.stream_customer_features(spark, apps, _glob(source), out, buckets=4, files_per_batch=1).collect()
+    got = streams.stream_customer_features(spark, apps, _glob(source), out, files_per_batch=1).collect()
     landed = spark.read.schema(ledger.schema).parquet(_glob(source))
     want = customer_credit_features(apps, landed).collect()
     assert same_multiset(got, want), first_difference(got, want)
@@ -126,43 +125,34 @@ def test_features_follow_new_corrected_and_withdrawn_applications(spark, landing
     early = apps.where("customer_id % 7 != 0")
     corrected = apps.where("customer_id % 5 != 0").withColumn("Housing", F.when(F.col("customer_id") % 3 == 0, "own").otherwise(F.col("Housing")))
     for table in (early, corrected):
-        got = streams.stream_customer_features(spark, table, _glob(source), out, buckets=4).collect()
+        got = streams.stream_customer_features(spark, table, _glob(source), out).collect()
         want = customer_credit_features(table, landed).collect()
         assert same_multiset(got, want), first_difference(got, want)
 
 
-def test_a_stopped_upsert_leaves_the_table_as_it_was(spark):
+def test_newest_rows_of_each_key_count(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
     rows = lambda *pairs: spark.createDataFrame(list(pairs), "k long, v string")
-    keep = lambda df: upsert.replace_rows(df, ["k"])
-    first = rows(*[(i, "old") for i in range(50)])
-    upsert.upsert(first, path, ["k"], 8, keep(first))
-
-    def stops(stored, incoming):
-        """Writes some of the new bucket files and then fails."""
-        return stored.unionByName(incoming).withColumn("v", F.when(F.col("k") == 1, F.raise_error(F.lit("stopped"))).otherwise("half"))
-
-    change = rows((1, "new"), (2, "new"))
-    with pytest.raises(Exception, match="stopped"):
-        upsert.upsert(change, path, ["k"], 8, stops)
-    current = lambda: dict(upsert.read_buckets(spark, path).select("k", "v").collect())
-    assert current() == {i: "old" for i in range(50)}
+    current = lambda: sorted(tuple(r) for r in current_rows(rows(), path, ["k"]).collect())
+    assert current() == []
+    append_changes(rows((1, "old"), (1, "old"), (2, "old"), (3, "old")), path, ["k"])
+    assert current() == [(1, "old"), (1, "old"), (2, "old"), (3, "old")]
     for _ in range(2):  # a replayed batch changes nothing more
-        upsert.upsert(change, path, ["k"], 8, keep(change))
-        assert current() == {i: "new" if i in (1, 2) else "old" for i in range(50)}
-    gone = rows(*[(i, "") for i in range(50)])
-    upsert.upsert(gone.limit(0), path, ["k"], 8, keep(gone), changed=gone)
-    assert current() == {}
+        append_changes(rows((1, "new"), (1, "other")), path, ["k"], changed=rows((1, ""), (2, "")))
+        assert current() == [(1, "new"), (1, "other"), (3, "old")]
+    append_changes(rows((2, "back")), path, ["k"])
+    assert current() == [(1, "new"), (1, "other"), (2, "back"), (3, "old")]
 
 
-def test_only_touched_buckets_are_written(spark):
+def test_a_stopped_write_gives_way_to_its_repetition(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
-    first = spark.range(1000).withColumn("v", F.lit(0))
-    upsert.upsert(first, path, ["id"], 16, upsert.replace_rows(first, ["id"]))
-    one = first.where("id = 5").withColumn("v", F.lit(1))
-    upsert.upsert(one, path, ["id"], 16, upsert.replace_rows(one, ["id"]))
-    entries = [entry for entry, _, _ in upsert.bucket_folders(spark, path).values()]
-    assert sorted(entries) == [1] * 15 + [2]
+    first = spark.range(50).withColumn("v", F.lit("old"))
+    append_changes(first, path, ["id"])
+    stops = first.withColumn("v", F.when(F.col("id") == 40, F.raise_error(F.lit("stopped")).cast("string")).otherwise("half"))
+    with pytest.raises(Exception, match="stopped"):
+        append_changes(stops, path, ["id"])
+    append_changes(first.withColumn("v", F.lit("new")), path, ["id"])
+    assert {r.v for r in current_rows(first, path, ["id"]).collect()} == {"new"}
 
 
 def test_files_rewritten_in_place_are_an_error(spark, sf0001):
