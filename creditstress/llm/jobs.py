@@ -17,7 +17,7 @@ from creditstress.llm.pieces import encode_documents, vocabulary_words
 from creditstress.llm.pseudonyms import pseudonymise, session_key
 from creditstress.llm.quality import judge_documents
 from creditstress.llm.secret_spans import PASSWORD_WORDS, find_secrets
-from creditstress.llm.shards import write_shards
+from creditstress.llm.shards import read_shards, write_shards
 from creditstress.llm.token_alignment import aligned_tokens, scored_alignments
 from creditstress.llm.url_rules import PATTERN_RULES, judge_urls, site_rule
 from creditstress.llm.vector_search import nearest_vectors
@@ -57,13 +57,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents into 16 shards of the same mixture of sources and list the shards' rows."""
-    shards = spark.read.parquet(write_shards(read_raw(spark, root, "documents"), shards=16))
+    docs = read_raw(spark, root, "documents")
+    shards = read_shards(docs, write_shards(docs, shards=16))
     return shards.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        F.col("shard").cast("int").alias("shard"),
+        "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "source",

@@ -50,6 +50,10 @@ def interleaved_positions(docs: DataFrame, seed: int) -> DataFrame:
     return stored(ordered.select("unit", "copies", "bytes", "position"), "shard-positions")
 
 
+#: Columns that sharding adds, for good or for a while.
+NEW_COLUMNS = ["shard", "slot", "unit", "position", "copies", "bytes", "part"]
+
+
 def write_shards(docs: DataFrame, shards: int = 16, seed: int = 17, path: str | None = None) -> str:
     """Write all rows of ``docs`` into ``shards`` shards of the same mixture; returns the folder.
 
@@ -62,7 +66,7 @@ def write_shards(docs: DataFrame, shards: int = 16, seed: int = 17, path: str |
     session's checkpoints.
     """
     path = path or fresh_folder(docs.sparkSession, "shards")
-    docs = set_aside(docs, ["shard", "slot", "unit", "position", "copies", "bytes", "part"])
+    docs = set_aside(docs, NEW_COLUMNS)
     positions = interleaved_positions(docs, seed)
     rows, size = positions.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     files = 1 + size // (shards * FILE_BYTES)
@@ -84,3 +88,9 @@ def write_shards(docs: DataFrame, shards: int = 16, seed: int = 17, path: str |
         .parquet(path)
     )
     return path
+
+
+def read_shards(docs: DataFrame, path: str) -> DataFrame:
+    """All rows that ``write_shards`` wrote of ``docs``, with ``slot`` and ``shard``; no rows if ``docs`` was empty."""
+    schema = set_aside(docs, NEW_COLUMNS).schema.add("slot", "long").add("shard", "integer")
+    return docs.sparkSession.read.schema(schema).parquet(path)

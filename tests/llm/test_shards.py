@@ -1,15 +1,18 @@
 """Shards: every row once, even counts, and the same mixture everywhere."""
 
+import tempfile
+import zlib
 from collections import Counter, defaultdict
 
-from creditstress.llm.shards import write_shards
+from creditstress.llm.jobs import sharded_documents
+from creditstress.llm.shards import read_shards, write_shards
 
 SCHEMA = "doc_id long, text string, source string, shard string"
 
 
 def sharded(spark, rows, shards, **options):
     docs = spark.createDataFrame([(*row, "own") for row in rows], SCHEMA).repartition(5)
-    return spark.read.parquet(write_shards(docs, shards, **options)).collect() if rows else write_shards(docs, shards)
+    return read_shards(docs, write_shards(docs, shards, **options)).collect()
 
 
 def test_every_shard_has_the_mixture_of_the_whole(spark):
@@ -41,7 +44,19 @@ def test_repeated_rows_nulls_and_seeds(spark):
 
 
 def test_no_rows(spark):
-    import os
-
-    path = sharded(spark, [], 4).removeprefix("file:")
-    assert not [name for name in os.listdir(path) if name.startswith("shard=")]
+    assert sharded(spark, [], 4) == []
+
+
+def test_listed_shards_describe_every_document(spark):
+    """The job's columns against plain Python, for odd texts and for an empty table."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {1: "plain", 2: "\u00e4\u4e16\U0001f600", 3: "", 4: None, 5: "plain", 6: "long " * 30_000}
+    docs = spark.createDataFrame([(i, text, "s") for i, text in texts.items()], "doc_id long, text string, source string")
+    for name, rows in (("some", docs), ("none", docs.limit(0))):
+        rows.write.parquet(f"{root}/{name}/documents.parquet")
+    found = sharded_documents(spark, root + "/some").collect()
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in found} == {
+        i: (len((text or "").encode()) + 1, zlib.crc32((text or "").encode())) for i, text in texts.items()
+    }
+    assert {(r.law, r.slot, r.grown_shard) for r in found} == {("rows", 0, None)} and len({r.shard for r in found}) == len(texts)
+    assert sharded_documents(spark, root + "/none").collect() == []
