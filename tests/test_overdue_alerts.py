@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditstress.schemas import LOANS, REPAYMENTS
 from creditstress.sources.tables import read_table
+from creditstress.streaming import overdue
 from creditstress.streaming.overdue import stream_overdue_alerts
 from tests.compare import duckdb_rows, first_difference, same_multiset
 
@@ -59,3 +60,18 @@ def test_alerts_need_a_record_after_the_deadline(spark):
     assert land("b", 2, 5, "2023-03-02 23:59:59") == []
     assert land("c", 1, 0, "2023-03-03 00:00:00") == [(1, "2023-01-31")]
     assert land("d", 1, 5, "2023-05-01 00:00:00") == [(1, "2023-01-31")]
+
+
+def test_many_loans_share_a_group(spark, monkeypatch):
+    """Of 60 loans those with an even number are paid in time; installments of the second month stay open."""
+    monkeypatch.setattr(overdue, "GROUPS", 4)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sql("SELECT id, 1, DATE '2023-01-01', 2 FROM range(60)").toDF(*LOANS.names).write.parquet(root + "/loans")
+    rows = spark.sql(
+        "SELECT id repayment_id, id customer_id, printf('L%05d_1', id) loan_id, 1 installment_no, int(id % 2 = 0) paid_amount, TIMESTAMP '2023-02-01' received_at FROM range(60) "
+        "UNION ALL SELECT 99L, 99L, NULL, 1, 0, TIMESTAMP '2023-03-10'"
+    )
+    spark.createDataFrame([], REPAYMENTS).unionByName(rows, allowMissingColumns=True).coalesce(1).write.parquet(root + "/landing/a")
+    found = stream_overdue_alerts(spark, root + "/loans", root + "/landing/*/*.parquet", root + "/out")
+    assert sorted((r.customer_id, r.loan_id, r.installment_no) for r in found.collect()) == [(i, f"L{i:05d}_1", 1) for i in range(1, 60, 2)]
+    assert 0 < spark.read.format("statestore").load(root + "/out/_checkpoint").count() <= 4
