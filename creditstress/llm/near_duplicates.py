@@ -23,7 +23,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,12 @@ SKETCHES, SKETCH_SHINGLES = 32, 2
 BLOCK = 4_000_000
 #: Words are counted by hash in so many places, whatever the size of the vocabulary.
 COUNTED = 1 << 16
-PARITIES = 256
-MARKS = T.StructType().add("rare", T.ArrayType(T.LongType())).add("size", T.IntegerType()).add("parity", T.ArrayType(T.LongType()))
+#: Places for the parities of a text's words: few go with each of its rare words, many with each pair of texts.
+PARITIES, FINE_PARITIES = 256, 4096
+MARKS = (
+    T.StructType().add("rare", T.ArrayType(T.LongType())).add("size", T.IntegerType())
+    .add("parity", T.ArrayType(T.LongType())).add("fine", T.ArrayType(T.LongType()))
+)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -186,10 +190,10 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
 
 
 def end_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b), a > b, of each text with the first and the last one that share a sketch with it, and ``shared``: how often they do."""
+    """Pairs (a, b), a > b, of each text with the first and the last one that share a sketch with it, and ``weight``: how often they do."""
     ended = shared.select("text_id", F.explode(F.array("first", "last")).alias("end")).where("text_id != end")
     pairs = ended.select(F.greatest("text_id", "end").alias("a"), F.least("text_id", "end").alias("b"))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def rare_words(words: np.ndarray, counts: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
@@ -199,22 +203,33 @@ def rare_words(words: np.ndarray, counts: np.ndarray, similarity: float = SIMILA
     one. Then the rarest word they share is among these of both, whatever ``counts`` says.
     """
     tokens = told_apart(words)
-    order = np.lexsort((tokens, counts[words % np.uint64(len(counts))]))
+    order = np.lexsort((tokens, counts[tokens % np.uint64(len(counts))]))
     return tokens[order[: math.floor((1 - similarity) * len(words) + 1e-9) + 1]].view(np.int64)
 
 
-def word_parity(words: np.ndarray) -> np.ndarray:
-    """Whether the number of a text's words in each of ``PARITIES`` places is odd, 64 places in an integer."""
-    odd = np.bincount((words % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES).astype(np.uint8) & 1
+def word_parity(words: np.ndarray, places: int = PARITIES) -> np.ndarray:
+    """Whether the number of a text's words in each of ``places`` is odd, 64 places in an integer; repeats of a word have places of their own."""
+    odd = np.bincount((told_apart(words) % np.uint64(places)).astype(np.int64), minlength=places).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
+def spare_edits(size: Column, other_size: Column, parity: Column, other_parity: Column, places: int, similarity: float) -> Column:
+    """How many more parities two similar texts could differ in; below zero for texts that can't be similar enough.
+
+    A replaced word changes two parities at most, an inserted or deleted one a
+    single parity. At least as many are inserted or deleted as the sizes differ by.
+    """
+    longer = F.greatest(size, other_size)
+    changed = sum(F.bit_count(parity[i].bitwiseXOR(other_parity[i])) for i in range(places // 64))
+    return 2 * F.floor((1 - similarity) * longer + 1e-9) - (longer - F.least(size, other_size)) - changed
+
+
 def word_counts(texts: DataFrame) -> np.ndarray:
-    """How many texts have a word whose hash falls in each of ``COUNTED`` places."""
+    """How many texts have a word whose hash falls in each of ``COUNTED`` places; repeats of a word have places of their own."""
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def places(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: np.unique(word_hashes(text.split()) % np.uint64(COUNTED)).astype(np.int64))
+        return texts.map(lambda text: np.unique(told_apart(word_hashes(text.split())) % np.uint64(COUNTED)).astype(np.int64))
 
     counts = np.zeros(COUNTED, np.int64)
     for place, count in texts.select(F.explode(places("text")).alias("place")).groupBy("place").count().collect():
@@ -223,7 +238,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
 
 def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b), a > b, in different classes that may be similar enough; ``shared`` counts the rare words they have in common.
+    """Pairs (a, b), a > b, in different classes that may be similar enough; the greater ``weight``, the likelier they are.
 
     Texts are taken that share a sketch with another class. The first and last
     text of each sketch are left out: they have been compared with all others.
@@ -245,26 +260,31 @@ def remaining_pairs(shared: DataFrame, texts: DataFrame, classes: DataFrame, sim
         found = []
         for text in texts:
             words = word_hashes(text.split())
-            found.append((rare_words(words, counts, similarity), len(words), word_parity(words)))
+            found.append((rare_words(words, counts, similarity), len(words), word_parity(words), word_parity(words, FINE_PARITIES)))
         return pd.DataFrame(found, columns=MARKS.names)
 
     words = stored(used.select("text_id", marks("text").alias("marks")).select("text_id", "marks.*"), "rare-words")
-    keyed = inner.select("text_id", "class_id").distinct().join(many(words), "text_id")
-    keyed = keyed.select("text_id", "class_id", "size", "parity", F.explode("rare").alias("key"))
+    keyed = inner.select("text_id", "class_id").distinct().join(many(words.drop("fine")), "text_id")
+    keyed = keyed.select("text_id", "class_id", "size", "parity", F.posexplode("rare").alias("rank", "key"))
     keyed = stored(mixed_only(keyed, "key"), "common-words")
     # The largest class of a key is compared with the others only, so copies that are linked already form no pairs.
     largest = keyed.groupBy("key", "class_id").count().groupBy("key").agg(F.max_by("class_id", "count").alias("largest"))
     others = keyed.join(many(largest), "key").where("class_id != largest").select(
-        "key", *(F.col(name).alias(f"other_{name}") for name in ("text_id", "class_id", "size", "parity")),
+        "key", *(F.col(name).alias(f"other_{name}") for name in ("text_id", "class_id", "size", "parity", "rank")),
     )
-    longer = F.greatest("size", "other_size")
+    longer, shorter = F.greatest("size", "other_size"), F.least("size", "other_size")
     edits = F.floor((1 - similarity) * longer + 1e-9)
-    # An edit changes two of the parities at most, and the number of words by one.
-    changed = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITIES // 64))
-    possible = (F.col("class_id") != F.col("other_class_id")) & (longer - F.least("size", "other_size") <= edits) & (changed <= 2 * edits)
+    # The words before the first common one are all edited, and the shorter text has fewer to lose.
+    lost = F.when(F.col("size") <= F.col("other_size"), F.col("rank")).otherwise(F.col("other_rank"))
+    possible = (F.col("class_id") != F.col("other_class_id")) & (lost <= edits - (longer - shorter))
+    possible &= spare_edits(*map(F.col, ("size", "other_size", "parity", "other_parity")), PARITIES, similarity) >= 0
     pairs = keyed.join(stored(others, "other-classes"), "key").where(possible)
-    pairs = pairs.select(F.greatest("text_id", "other_text_id").alias("a"), F.least("text_id", "other_text_id").alias("b"))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    pairs = pairs.select(F.greatest("text_id", "other_text_id").alias("a"), F.least("text_id", "other_text_id").alias("b")).distinct()
+    for side in "ab":
+        own = words.select(F.col("text_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("fine").alias(f"fine_{side}"))
+        pairs = pairs.join(many(own), side)
+    weight = spare_edits(*map(F.col, ("size_a", "size_b", "fine_a", "fine_b")), FINE_PARITIES, similarity)
+    return pairs.select("a", "b", weight.alias("weight")).where("weight >= 0")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -304,7 +324,7 @@ def classes_of(links: DataFrame) -> DataFrame:
 
 
 def merged_classes(candidates: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The ``classes`` (text_id, class_id) after all ``candidates`` (a, b, shared) have been compared that aren't in one class anyway."""
+    """The ``classes`` (text_id, class_id) after all ``candidates`` (a, b, weight) have been compared that aren't in one class anyway."""
     for likeliest in (True, False):
         for side in "ab":
             own = classes.select(F.col("text_id").alias(side), F.col("class_id").alias(f"class_{side}"))
@@ -312,7 +332,7 @@ def merged_classes(candidates: DataFrame, classes: DataFrame, texts: DataFrame,
         candidates = stored(candidates.where("class_a != class_b"), "open-candidates")
         chosen = candidates.select("a", "b")
         if likeliest:
-            partners = candidates.select(F.explode(F.array("class_a", "class_b")).alias("class"), F.struct("shared", "a", "b").alias("pair"))
+            partners = candidates.select(F.explode(F.array("class_a", "class_b")).alias("class"), F.struct("weight", "a", "b").alias("pair"))
             chosen = stored(partners.groupBy("class").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b").distinct(), "likeliest")
             candidates = candidates.join(many(chosen), ["a", "b"], "left_anti")
         classes = stored(classes_of(classes.toDF("a", "b").union(linked(chosen, texts, similarity))), "classes")

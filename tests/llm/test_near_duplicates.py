@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, sketches, word_hashes, word_parity
+from creditstress.llm.near_duplicates import alike, banded_distance, classes_of, drop_near_duplicates, near_duplicate_classes, rare_words, remaining_pairs, sketches, word_hashes, word_parity
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -65,6 +65,18 @@ def test_copies_are_found_among_many_texts_with_the_same_passages(spark):
     assert found == {i: i - 10 if 30 <= i < 40 else i for i in range(60)}
 
 
+def test_only_similar_texts_are_compared_among_many_with_the_same_repeated_phrase(spark):
+    rng = random.Random(8)
+    phrase = ["all", "rights"] * 270
+    texts = [words(rng, 230) + phrase for _ in range(60)]
+    # A near copy that has a third of its own words edited.
+    texts.append([w if k % 3 or k >= 230 else f"edited{k}" for k, w in enumerate(texts[20])])
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "text_id long, text string")
+    shared = spark.createDataFrame([(7, i, -1, 99) for i in range(len(texts))], "sketch long, text_id long, first long, last long")
+    none = spark.createDataFrame([], "text_id long, class_id long")
+    assert [(r.a, r.b) for r in remaining_pairs(shared, rows, none).collect()] == [(60, 20)]
+
+
 def test_similar_texts_share_a_rare_word():
     rng = random.Random(9)
     for _ in range(500):
@@ -74,7 +86,7 @@ def test_similar_texts_share_a_rare_word():
         rare = [set(rare_words(word_hashes([str(x) for x in text]), counts).tolist()) for text in (one, other)]
         assert rare[0] & rare[1] or not alike(one, other)
         parity = [word_parity(word_hashes([str(x) for x in text])) for text in (one, other)]
-        changed = int(np.bitwise_count((parity[0] ^ parity[1]).view(np.uint64)).sum())
+        changed = int(np.bitwise_count((parity[0] ^ parity[1]).view(np.uint64)).sum()) + abs(len(one) - len(other))
         assert changed <= 2 * int(0.2 * max(len(one), len(other)) + 1e-9) or not alike(one, other)
 
 
