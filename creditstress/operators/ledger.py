recovered_loan_ids: move only the ledger rows in question

Symptom: to place the few records without a loan id, the job shuffled the whole ledger and the whole installment schedule, and worked out the missing installments three times.
Evidence: with 0.12 GB of loans and repayments it wrote 328 MB of shuffle data and read 746 MB, for 2,573 result rows.
Fix: the ids of records without a loan id are stored first. Only their deliveries are grouped, missing_installments looks only at the borrowers and installment numbers they name, and its answer is stored and used again. Spark broadcasts these lists only while they are below its size limit for broadcasts.
Effect: at 1 GB of input CPU 1224 -> 265 s, shuffle 4.02 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 605 -> 219 MB; at 6 GB of input CPU 5178 -> 902 s, shuffle 24.42 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 8.21 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 571 -> 772 MB; with hot keys, at 1 GB of input CPU 1246 -> 281 s, shuffle 4.02 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.35 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 605 -> 219 MB.

@@ -72,7 +72,7 @@ def installment_schedule(loans: DataFrame) -> DataFrame:
     )
 
 
-def missing_installments(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+def missing_installments(loans: DataFrame, repayments: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """Distinct scheduled installments with no ledger row of the same loan id and number.
 
     An anti join on (loan_id, installment_no); null loan ids match nothing.
@@ -80,10 +80,19 @@ def missing_installments(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     the installments of a shorter one with the same start are among its own.
     Repeated deliveries are reduced inside each map task, so they never pile up
     on one join key.
+
+    ``places`` limits the answer to installments with these ``customer_id`` and
+    ``installment_no``. Loan ids begin with their borrower's key, so the ledger is
+    limited to the same borrowers before it is moved, whatever ``customer_id`` its rows have.
     """
     longest = loans.groupBy("customer_id", "loan_index", "start_date").agg(F.max("installments").alias("installments"))
     sched = schedule_rows(longest).select("customer_id", "loan_id", "installment_no", "due_date")
     seen = repayments.select("loan_id", "installment_no").where(F.col("loan_id").isNotNull()).distinct()
+    if places is not None:
+        sched = sched.join(places, ["customer_id", "installment_no"], "left_semi")
+        wanted = places.select(L.loan_key_prefix().alias("_borrower"), F.col("installment_no").alias("_number"))
+        borrower = F.concat(F.substring_index("loan_id", "_", 1), F.lit("_"))
+        seen = seen.join(wanted, (borrower == F.col("_borrower")) & (F.col("installment_no") == F.col("_number")), "left_semi")
     return sched.join(seen, ["loan_id", "installment_no"], "left_anti").select(
         "customer_id", "loan_id", "installment_no", "due_date"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditstress.llm.common import stored
 from creditstress.operators.ledger import missing_installments
 
 
@@ -18,16 +19,22 @@ def recovered_loan_ids(loans: DataFrame, repayments: DataFrame, within_days: int
 
     Records meet due dates, not installments: those of a borrower with very many loans
     are summed per date first. Dates are compared only in the same or the next stretch of time.
+
+    Most of the ledger has loan ids. What lacks one is stored first, so that Spark knows how
+    little it is: it then groups only those records, and looks up only installments they could be.
     """
     columns = ("customer_id", "installment_no", "due_date", "loan_id")
-    records = repayments.groupBy("repayment_id").agg(F.count_if(F.col("loan_id").isNull()).alias("lacking"), *(F.max(c).alias(c) for c in columns)).where("lacking > 0")
+    lacking = stored(repayments.where(F.col("loan_id").isNull()).select(F.col("repayment_id").alias("_lacking")).distinct(), "lacking-loan-ids")
+    deliveries = repayments.join(lacking, F.col("repayment_id").eqNullSafe(F.col("_lacking")), "left_semi")
+    records = stored(deliveries.groupBy("repayment_id").agg(*(F.max(c).alias(c) for c in columns)), "records-in-question")
     place = ["customer_id", "installment_no"]
-    missing = missing_installments(loans, repayments).where(F.col("due_date").isNotNull()).distinct()
+    asked = records.where(F.col("loan_id").isNull() & F.col("due_date").isNotNull()).groupBy(*place, "due_date").agg(F.count(F.lit(1)).alias("records"))
+    missing = missing_installments(loans, repayments, places=asked.select(*place).distinct()).where(F.col("due_date").isNotNull())
+    missing = stored(missing.distinct(), "missing-installments")
 
     stretch = F.floor(F.unix_date("due_date") / (within_days + 1))
     dates = missing.groupBy(*place, "due_date").agg(F.min("loan_id").alias("least"), F.max("loan_id").alias("greatest"))
     dates = dates.withColumn("stretch", stretch).withColumnRenamed("due_date", "candidate_date")
-    asked = records.where(F.col("loan_id").isNull() & F.col("due_date").isNotNull()).groupBy(*place, "due_date").agg(F.count(F.lit(1)).alias("records"))
     near = asked.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))).join(dates, [*place, "stretch"])
     apart = F.abs(F.datediff("candidate_date", "due_date"))
     nearest = near.where(apart <= within_days).withColumn("_rank", F.rank().over(Window.partitionBy(*place, "due_date").orderBy(apart))).where("_rank = 1")
