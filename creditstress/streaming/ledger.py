upsert_staged_repayments: take the high mark while a batch is merged

Symptom: each landed batch was first copied into Spark's cache, and then gone through twice: once to merge it and once for its high mark.
Evidence: with 0.12 GB of repayments, filling the cache was a stage of its own with 16 of the job's task seconds, as many as the merge itself; the job took 441 CPU seconds per GB.
Fix: the high mark and the row count are observed in the pass that merges the batch, and the cache is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 584 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 2.76 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3573 -> 2510 s, shuffle 27.47 -> 27.47 GB, spill 10.22 -> 0.00 GB, read 45.02 -> 17.15 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 733 -> 671 s, shuffle 4.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 2.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -22,7 +22,7 @@ for arriving late, so state is kept per key for the life of the stream.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creditstress.operators.features import application_features, attach_history, score
@@ -153,18 +153,19 @@ def stream_upsert_repayments(spark: SparkSession, source: str, out: str, files_p
     Each micro-batch is reduced to its latest version per id and appended. The staged
     ledger is the latest of these (latest ``received_at`` wins, ties by row content, so the
     outcome does not depend on how rows were batched, nor on a batch appended twice).
-    The batch's ``received_at`` high mark is recorded.
+    The batch's ``received_at`` high mark is recorded. It is taken while the batch is
+    merged, so landed rows are read once and needn't be kept in memory. Its ``rows`` may
+    count some twice if Spark has to repeat finished tasks of a lost executor.
     """
     table = out + "/staged_repayments"
     marks = out + "/high_marks"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        latest_records(batch).write.mode("append").parquet(table)
-        batch.agg(F.max("received_at").alias("received_at_high_mark"), F.count(F.lit(1)).alias("rows")).write.mode(
-            "overwrite"
-        ).parquet(f"{marks}/batch_id={batch_id}")
-        batch.unpersist()
+        seen = Observation()
+        rows = batch.observe(seen, F.unix_micros(F.max("received_at")).alias("latest"), F.count(F.lit(1)).alias("rows"))
+        latest_records(rows).write.mode("append").parquet(table)
+        mark = spark.createDataFrame([(seen.get["latest"], seen.get["rows"])], "latest long, rows long")
+        mark.select(F.timestamp_micros("latest").alias("received_at_high_mark"), "rows").write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
 
     run_to_end(ledger_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge), spark, source, out)
     return latest_records(appended_rows(spark.createDataFrame([], REPAYMENTS), table)).select(*LEDGER_COLUMNS)

@@ -107,6 +107,23 @@ def test_upsert_equals_latest_version_for_any_split(spark, landing, files_per_ba
     assert marks.agg(F.max("received_at_high_mark")).first()[0] == landed.agg(F.max("received_at")).first()[0]
 
 
+def test_each_merged_batch_leaves_its_high_mark_in_one_pass(spark, sf0001, monkeypatch):
+    ledger = read_table(spark, sf0001, "repayments")
+    kept = []
+    monkeypatch.setattr(type(ledger), "persist", lambda batch, *level: kept.append(batch))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = [ledger, ledger.limit(0), ledger.limit(5).withColumn("received_at", F.lit(None).cast("timestamp"))]
+    for i, rows in enumerate(landed):
+        rows.coalesce(1).write.parquet(f"{root}/landing/part-{i}")
+        got = streams.stream_upsert_repayments(spark, _glob(f"{root}/landing"), f"{root}/out")
+    assert not kept  # for a second pass
+    latest = ledger.agg(F.max("received_at")).first()[0]
+    marks = spark.read.parquet(f"{root}/out/high_marks").orderBy("batch_id").select("received_at_high_mark", "rows")
+    assert [tuple(r) for r in marks.collect()] == [(latest, ledger.count()), (None, 0), (None, 5)]
+    assert marks.dtypes == [("received_at_high_mark", "timestamp"), ("rows", "bigint")]
+    assert same_multiset(got.collect(), latest_records(ledger).collect())
+
+
 def test_incremental_features_equal_full_rebuild(spark, landing, sf0001):
     ledger, root, source = landing
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
